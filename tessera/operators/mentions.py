@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import NON_WORD_CLASS, WORD_CLASS, collapse_ws
+from tessera.operators.words import SQL_WS
 
 # Maximal runs of word characters or of non-word characters, in text order.
 RUN_PATTERN = f"{WORD_CLASS}+|{NON_WORD_CLASS}+"
@@ -186,3 +187,28 @@ def month_series(by_month: DataFrame) -> DataFrame:
     return by_month.groupBy("industry").agg(
         F.sort_array(F.collect_list(F.struct("ym", "n"))).alias("series")
     )
+
+
+# DuckDB statements over a view ``blog_files`` stating what the operators return.
+INDUSTRY_DICTIONARY_SQL = """
+SELECT DISTINCT parts[4] AS industry FROM (SELECT string_split(file_name, '.') AS parts FROM blog_files)
+WHERE len(parts) >= 4 AND parts[4] <> ''
+"""
+
+_SQL_POST = "(?is)<date>(.*?)</date> <post>(.*?)</post>"
+
+BLOG_POSTS_SQL = f"""
+WITH found AS (
+  SELECT file_id,
+         regexp_extract_all(regexp_replace(content, '{SQL_WS}+', ' ', 'g'), '{_SQL_POST}', 1) AS dates,
+         regexp_extract_all(regexp_replace(content, '{SQL_WS}+', ' ', 'g'), '{_SQL_POST}', 2) AS posts
+  FROM blog_files
+), numbered AS (
+  SELECT file_id, dates, posts, unnest(generate_series(1, len(dates))) AS seq FROM found
+)
+SELECT file_id, CAST(seq AS INTEGER) AS seq, dates[seq] AS date_text,
+       CASE WHEN len(string_split(dates[seq], ',')) >= 3
+            THEN string_split(dates[seq], ',')[3] || '-' || string_split(dates[seq], ',')[2] END AS ym,
+       posts[seq] AS post
+FROM numbered
+"""

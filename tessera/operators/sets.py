@@ -108,7 +108,7 @@ def owners_per_element(records: DataFrame, tags: Sequence[str] = ("R", "S")) ->
 
 def _uniform(seed: int, *cols: Column) -> Column:
     """Deterministic uniform number in [0, 1) from a hash of ``seed`` and the columns."""
-    bits = F.xxhash64(F.lit(seed), *cols) & F.lit((1 << 53) - 1)
+    bits = F.xxhash64(F.lit(seed), *cols).bitwiseAND(F.lit((1 << 53) - 1))
     return bits.cast("double") / F.lit(float(1 << 53))
 
 

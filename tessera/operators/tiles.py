@@ -238,3 +238,50 @@ def signature(features: Column, n_features: int, chunk: int = CHUNK) -> Column:
 def byte_at(raster: Column, offset: Column) -> Column:
     """Unsigned value of the byte at 0-based ``offset`` of a binary column."""
     return F.conv(F.hex(F.substr(raster, offset + 1, F.lit(1))), 16, 10).cast("int")
+
+
+# DuckDB statements over views ``scenes`` and ``query_tiles`` stating what the operators return.
+SCENE_STATUS_SQL = """
+WITH meta AS (
+  SELECT scene_id, path, file_name, modified, height, width,
+         CASE WHEN raster IS NULL THEN 'no_raster'
+              WHEN height <= 0 OR width <= 0 OR height % 500 <> 0 OR width % 500 <> 0
+                   OR octet_length(raster) <> CAST(height AS BIGINT) * width * 4 THEN 'bad_size' END AS early
+  FROM scenes
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name, early IS NULL ORDER BY modified DESC, scene_id DESC) AS rk
+  FROM meta
+)
+SELECT scene_id, path, file_name, modified, height, width,
+       coalesce(early, CASE WHEN rk > 1 THEN 'superseded' END) AS reason
+FROM ranked
+"""
+
+SCENE_INGEST_SQL = f"""
+SELECT scene_id, file_name, height, width, CAST((height // 500) * (width // 500) AS INTEGER) AS n_tiles
+FROM ({SCENE_STATUS_SQL}) WHERE reason IS NULL
+"""
+
+SCENE_REJECTS_SQL = f"""
+SELECT scene_id, path, reason FROM ({SCENE_STATUS_SQL}) WHERE reason IS NOT NULL
+"""
+
+TILE_SPLIT_SQL = f"""
+SELECT file_name || '-' || CAST(n AS VARCHAR) AS tile, scene_id, CAST(n AS INTEGER) AS tile_no,
+       CAST(n // (width // 500) AS INTEGER) AS tile_row, CAST(n % (width // 500) AS INTEGER) AS tile_col
+FROM (SELECT scene_id, file_name, width, unnest(range(0, n_tiles)) AS n FROM ({SCENE_INGEST_SQL}))
+"""
+
+TILE_CORNER_PIXEL_SQL = f"""
+WITH located AS (
+  SELECT t.tile, q.priority, s.raster,
+         (CAST(t.tile_row AS BIGINT) * 500 * s.width + t.tile_col * 500) * 4 AS off
+  FROM ({TILE_SPLIT_SQL}) t JOIN query_tiles q ON q.tile = t.tile JOIN scenes s ON s.scene_id = t.scene_id
+)
+SELECT tile, priority,
+       CAST(('0x' || substr(hex(raster), CAST(2 * off + 1 AS BIGINT), 2)) AS INTEGER) AS r,
+       CAST(('0x' || substr(hex(raster), CAST(2 * off + 3 AS BIGINT), 2)) AS INTEGER) AS g,
+       CAST(('0x' || substr(hex(raster), CAST(2 * off + 5 AS BIGINT), 2)) AS INTEGER) AS b,
+       CAST(('0x' || substr(hex(raster), CAST(2 * off + 7 AS BIGINT), 2)) AS INTEGER) AS ir
+FROM located
+"""

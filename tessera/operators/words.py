@@ -69,21 +69,21 @@ def additive_buckets(words: DataFrame, column: str = "word") -> DataFrame:
 
 # DuckDB statements over a view ``text_lines`` stating what the operators return.
 # White space for RE2, which has no Unicode \s: Python's str.isspace() set.
-_WS = r"[\t\n\x0B\x0C\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_PUNCT = r"[!-/:-@\[-`{-~]"
+SQL_WS = r"[\t\n\x0B\x0C\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+SQL_PUNCT = r"[!-/:-@\[-`{-~]"
 
 CLEAN_TEXT_SQL = f"""
-SELECT line_id, regexp_replace(line, '{_PUNCT}', ' ', 'g') AS clean FROM text_lines
+SELECT line_id, regexp_replace(line, '{SQL_PUNCT}', ' ', 'g') AS clean FROM text_lines
 """
 
 COLLAPSE_WS_SQL = f"""
-SELECT line_id, regexp_replace(line, '{_WS}+', ' ', 'g') AS collapsed FROM text_lines
+SELECT line_id, regexp_replace(line, '{SQL_WS}+', ' ', 'g') AS collapsed FROM text_lines
 """
 
 LINE_TOKENS_SQL = f"""
 WITH pieces AS (
   SELECT line_id,
-         list_filter(regexp_split_to_array(lower(regexp_replace(line, '{_PUNCT}', ' ', 'g')), '{_WS}+'),
+         list_filter(regexp_split_to_array(lower(regexp_replace(line, '{SQL_PUNCT}', ' ', 'g')), '{SQL_WS}+'),
                      lambda w: w <> '') AS words
   FROM text_lines WHERE line IS NOT NULL
 )
@@ -92,20 +92,20 @@ SELECT line_id, CAST(generate_subscripts(words, 1) AS INTEGER) AS pos, unnest(wo
 
 WORD_COUNT_SQL = f"""
 SELECT word, count(*)::BIGINT AS n FROM (
-  SELECT unnest(regexp_split_to_array(lower(regexp_replace(line, '{_PUNCT}', ' ', 'g')), '{_WS}+')) AS word
+  SELECT unnest(regexp_split_to_array(lower(regexp_replace(line, '{SQL_PUNCT}', ' ', 'g')), '{SQL_WS}+')) AS word
   FROM text_lines
 ) WHERE word <> '' GROUP BY word
 """
 
 WORD_COUNT_UNCLEANED_SQL = f"""
 SELECT word, count(*)::BIGINT AS n FROM (
-  SELECT unnest(regexp_split_to_array(lower(line), '{_WS}+')) AS word FROM text_lines
+  SELECT unnest(regexp_split_to_array(lower(line), '{SQL_WS}+')) AS word FROM text_lines
 ) WHERE word <> '' GROUP BY word
 """
 
 TERM_FREQUENCY_SQL = f"""
 SELECT line_id, word, count(*)::BIGINT AS n FROM (
-  SELECT line_id, unnest(regexp_split_to_array(lower(regexp_replace(line, '{_PUNCT}', ' ', 'g')), '{_WS}+')) AS word
+  SELECT line_id, unnest(regexp_split_to_array(lower(regexp_replace(line, '{SQL_PUNCT}', ' ', 'g')), '{SQL_WS}+')) AS word
   FROM text_lines
 ) WHERE word <> '' GROUP BY line_id, word
 """
