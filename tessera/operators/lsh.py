@@ -23,9 +23,11 @@ BUCKETS = 128
 
 def band_texts(signature: Column, bands: int, width: int) -> Column:
     """Array of the ``bands`` consecutive ``width``-character pieces of a signature."""
-    return F.transform(
+    pieces = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.substr(signature, b * width + 1, F.lit(width))
     )
+    # A reference outside the lambda keeps the signature from being recomputed per band.
+    return F.when(F.length(signature) >= F.lit(bands * width), pieces)
 
 
 def postings(signatures: DataFrame, bands: int = 16, sig_len: int = 128, buckets: int = BUCKETS) -> DataFrame:

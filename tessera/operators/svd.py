@@ -106,7 +106,9 @@ def svd_embed(spark: SparkSession, df: DataFrame, id_col: str, z_col: str, k: in
         return F.struct((e["sigma"] > top * rcond).alias("keep"), (F.get(F.col("w"), j) / e["sigma"] * sign).alias("u"))
 
     entries = F.filter(F.transform(F.sequence(F.lit(0), F.lit(k_found - 1)), scaled), lambda e: e["keep"])
-    return raw.select(id_col, F.transform(entries, lambda e: e["u"]).alias("u"))
+    # ``w`` is referenced outside the lambda too, so it is computed once per row, not once per column.
+    u = F.when(F.size("w") == F.lit(k_found), F.transform(entries, lambda e: e["u"]))
+    return raw.select(id_col, u.alias("u"))
 
 
 def svd_embed_grouped(

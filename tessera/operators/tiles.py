@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,7 +73,9 @@ def scene_status(scenes: DataFrame, tile: int = TILE) -> DataFrame:
     early = F.when(F.col("n_bytes").isNull(), F.lit("no_raster")).when(
         ~_size_ok(F.col("height"), F.col("width"), F.col("n_bytes"), tile), F.lit("bad_size")
     )
-    meta = meta.select("*", early.alias("early"))
+    # The raster length costs a read of the raster column; it is read once and
+    # the small metadata rows are kept for both uses below.
+    meta = meta.select("*", early.alias("early")).persist(StorageLevel.MEMORY_AND_DISK)
     latest = (
         meta.where(F.col("early").isNull())
         .groupBy("file_name")
@@ -81,7 +84,8 @@ def scene_status(scenes: DataFrame, tile: int = TILE) -> DataFrame:
     )
     joined = meta.join(latest, meta["scene_id"] == latest["kept_id"], "left")
     reason = F.coalesce(F.col("early"), F.when(F.col("kept_id").isNull(), F.lit("superseded")))
-    return joined.select("scene_id", "path", "file_name", "modified", "height", "width", reason.alias("reason"))
+    status = joined.select("scene_id", "path", "file_name", "modified", "height", "width", reason.alias("reason"))
+    return status.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scene_rejects(status: DataFrame) -> DataFrame:
@@ -232,7 +236,11 @@ def signature(features: Column, n_features: int, chunk: int = CHUNK) -> Column:
         digest = F.md5(F.unhex(F.array_join(F.transform(values, as_hex), "")))
         return F.substring(digest, 17, 1)
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(n_chunks - 1)), char), "")
+    digest = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(n_chunks - 1)), char), "")
+    # Referencing ``features`` outside the lambda as well stops the optimizer
+    # from inlining the expression that defines it into the per-chunk lambda,
+    # where it would be evaluated once per chunk instead of once per tile.
+    return F.when(F.size(features) >= F.lit(n_chunks * chunk), digest)
 
 
 def byte_at(raster: Column, offset: Column) -> Column:
