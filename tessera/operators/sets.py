@@ -129,12 +129,11 @@ def random_tagged_sets(
     values = F.sequence(F.lit(0), F.lit(universe - 1))
 
     def draw(tag: str, keep: float) -> Column:
-        kept = F.filter(values, lambda x: _uniform(seed, F.lit(tag), F.col(trial_col), x) >= F.lit(1.0 - keep))
+        kept = F.filter(values, lambda x: _uniform(seed, F.lit(tag), F.col("trial"), x) >= F.lit(1.0 - keep))
         return F.struct(F.lit(tag).alias("tag"), kept.alias("elements"))
 
-    drawn = trials.select(
-        F.col(trial_col).alias("trial"), F.explode(F.array(draw("R", keep_left), draw("S", keep_right))).alias("d")
-    )
+    keyed = trials.select(F.col(trial_col).alias("trial"))
+    drawn = keyed.select("trial", F.explode(F.array(draw("R", keep_left), draw("S", keep_right))).alias("d"))
     return drawn.select("trial", "d.tag", "d.elements")
 
 
