@@ -119,20 +119,29 @@ def post_industry_mentions(posts: DataFrame, dictionary: DataFrame) -> DataFrame
     lower-case to the same term each count, so ``n`` is multiplied by them.
     """
     shapes = _term_shapes(dictionary)
-    runs = posts.select(
-        "file_id", "seq", "ym", F.regexp_extract_all(F.lower("post"), F.lit(RUN_PATTERN), 0).alias("runs")
+    # Runs a term can span, plus one: each start row carries only this window of
+    # the post, never the whole post, so long posts stay linear in size.  One
+    # number from the dictionary (subqueries are not allowed in lambdas).
+    longest = shapes.agg(F.max("n_runs")).first()[0]
+    reach = F.lit(int(longest or 0) + 1)
+    lowered = F.regexp_extract_all(F.lower("post"), F.lit(RUN_PATTERN), 0)
+    runs = posts.select("file_id", "seq", "ym", lowered.alias("runs"))
+    total = F.size("runs")
+    positions = F.when(total > 0, F.sequence(F.lit(1), total)).otherwise(F.array().cast("array<int>"))
+    windows = F.transform(
+        positions, lambda p: F.struct(p.alias("start"), F.slice(F.col("runs"), p, reach).alias("window"))
     )
-    starts = runs.select("file_id", "seq", "ym", "runs", F.posexplode("runs").alias("p", "run"))
+    starts = runs.select("file_id", "seq", "ym", total.alias("total"), F.inline(windows))
+    starts = starts.select("*", F.get(F.col("window"), 0).alias("run"))
     hits = starts.join(shapes, starts["run"] == shapes["first_run"])
-    start = F.col("p") + 1
+    start = F.col("start")
     last = start + F.col("n_runs") - 1
-    total = F.size("runs")
-    span = F.array_join(F.slice("runs", start, F.col("n_runs")), "")
+    span = F.array_join(F.slice("window", F.lit(1), F.col("n_runs")), "")
     matched = hits.where(
-        (last <= total)
+        (F.size("window") >= F.col("n_runs"))
         & (span == F.col("term"))
         & (F.col("starts_word") | (start > 1))
-        & (F.col("ends_word") | (last < total))
+        & (F.col("ends_word") | (last < F.col("total")))
     ).select("file_id", "seq", "ym", "term", "entries", "n_runs", start.alias("start"))
     per_post = matched.groupBy("file_id", "seq", "ym", "term").agg(
         F.collect_list("start").alias("starts"),
