@@ -87,9 +87,11 @@ def svd_embed(spark: SparkSession, df: DataFrame, id_col: str, z_col: str, k: in
         return z.select(id_col, F.array().cast("array<double>").alias("u"))
     basis = spark.createDataFrame([([v[:, j].tolist() for j in range(k_found)],)], "v array<array<double>>")
     with_basis = z.select(id_col, "z", basis.select("v").scalar().alias("_v"))
+    # Projections Z v_j (k numbers per row) are used twice: for the singular
+    # values and for U; keeping them avoids a second pass of n x d x k products.
     raw = with_basis.select(
         id_col, F.transform(F.col("_v"), lambda v: _dot(F.col("z"), v)).alias("w")
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     # Column norms (the singular values) and the sign of each column's largest entry.
     per_col = raw.select(F.posexplode("w").alias("j", "x")).groupBy("j").agg(
         F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("sigma"),

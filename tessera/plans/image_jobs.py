@@ -135,24 +135,36 @@ def tile_signature(spark: SparkSession, folder: str) -> DataFrame:
     return tile_features(spark, folder).select("tile", "signature")
 
 
-def _query_tiles_in(grid: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    """Query tiles that exist among the accepted tiles, with their place in the grid."""
-    queries = F.broadcast(query_tiles(spark, folder).select("tile", "priority"))
-    return grid.join(queries, "tile")
+# Query lists up to this many tiles are broadcast with their postings.
+BROADCAST_QUERIES = 100_000
+
+
+def _queries(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
+    """The query tiles and whether they are small enough to broadcast."""
+    queries = query_tiles(spark, folder).select("tile", "priority")
+    return queries, checked_broadcast(queries, BROADCAST_QUERIES) is not None
+
+
+def _query_tiles_in(grid: DataFrame, spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
+    """Query tiles that exist among the accepted tiles, with their place in the grid,
+    and whether they are few enough to broadcast."""
+    queries, small = _queries(spark, folder)
+    return grid.join(F.broadcast(queries) if small else queries, "tile"), small
 
 
 def feature_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Feature vector of each existing query tile; only scenes holding one are decoded."""
-    wanted = _query_tiles_in(tile_split(spark, folder), spark, folder)
+    wanted, small = _query_tiles_in(tile_split(spark, folder), spark, folder)
     features = tile_features(spark, folder, grid=wanted.select("tile", "scene_id", "tile_no"))
-    return features.join(wanted.select("tile", "priority"), "tile").select("tile", "priority", "features")
+    names = wanted.select("tile", "priority")
+    return features.join(F.broadcast(names) if small else names, "tile").select("tile", "priority", "features")
 
 
 def tile_corner_pixel(spark: SparkSession, folder: str, tile: int = t.TILE) -> DataFrame:
     """Band values of the top-left pixel of each existing query tile, read straight from the raster."""
-    wanted = _query_tiles_in(tile_split(spark, folder), spark, folder)
+    wanted, small = _query_tiles_in(tile_split(spark, folder), spark, folder)
     rasters = t.valid_rasters(scenes(spark, folder))
-    located = rasters.join(F.broadcast(wanted), "scene_id")
+    located = rasters.join(F.broadcast(wanted) if small else wanted, "scene_id")
     offset = (
         (F.col("tile_row") * tile).cast("bigint") * F.col("width") + F.col("tile_col") * tile
     ) * F.lit(4)
@@ -168,16 +180,6 @@ def tile_corner_pixel(spark: SparkSession, folder: str, tile: int = t.TILE) -> D
 
 # ---------------------------------------------------------------- LSH
 
-# Query lists up to this many tiles are broadcast with their postings.
-BROADCAST_QUERIES = 100_000
-
-
-def _queries(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
-    """The query tiles and whether they are small enough to broadcast."""
-    queries = query_tiles(spark, folder).select("tile", "priority")
-    return queries, checked_broadcast(queries, BROADCAST_QUERIES) is not None
-
-
 def _signatures(spark: SparkSession, folder: str, res: Resolution = DEFAULT) -> DataFrame:
     return tile_features(spark, folder, res).select("tile", "signature")
 
