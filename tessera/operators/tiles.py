@@ -157,6 +157,54 @@ def scene_pixels(rasters: DataFrame, tile: int = TILE) -> DataFrame:
     return rasters.mapInPandas(cut, PIXEL_SCHEMA)
 
 
+BLOCK_SCHEMA = T.StructType(
+    [
+        T.StructField("scene_id", T.LongType()),
+        T.StructField("tile_no", T.IntegerType()),
+        T.StructField("blocks", T.ArrayType(T.IntegerType())),
+    ]
+)
+
+
+def scene_block_sums(rasters: DataFrame, factor: int = FACTOR, tile: int = TILE) -> DataFrame:
+    """``scene_id, tile_no, blocks``: intensity block sums of every tile, straight from the raster.
+
+    The same numbers as :func:`block_sums` over :func:`pixel_intensity` of
+    :func:`scene_pixels`, computed in the task that read the raster: one strip
+    of tiles at a time is viewed as a NumPy array, turned into intensities
+    (the same double operations as :func:`intensity`) and summed per block.
+    A tile leaves the task as one row of ``(tile / factor)**2`` sums, so no
+    pixel row is materialised and nothing is shuffled.
+    """
+    g = tile // factor
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids, numbers, sums = [], [], []
+            for scene_id, height, width, raster in zip(batch["scene_id"], batch["height"], batch["width"], batch["raster"]):
+                image = np.frombuffer(raster, dtype=np.uint8).reshape(int(height), int(width), 4)
+                per_row = int(width) // tile
+                for tile_row in range(int(height) // tile):
+                    strip = image[tile_row * tile : (tile_row + 1) * tile].astype(np.int32)
+                    rgb = strip[..., 0] + strip[..., 1] + strip[..., 2]
+                    values = (rgb / 3.0 * (strip[..., 3] / 100.0)).astype(np.int32)
+                    # (block row, row in block, tile column, block column, column in block)
+                    blocks = values.reshape(g, factor, per_row, g, factor).sum(axis=(1, 4), dtype=np.int64)
+                    for tile_col in range(per_row):
+                        ids.append(scene_id)
+                        numbers.append(tile_row * per_row + tile_col)
+                        sums.append(blocks[:, tile_col, :].ravel().astype(np.int32))
+            yield pd.DataFrame(
+                {
+                    "scene_id": np.asarray(ids, dtype=np.int64),
+                    "tile_no": np.asarray(numbers, dtype=np.int32),
+                    "blocks": sums,
+                }
+            )
+
+    return rasters.mapInPandas(cut, BLOCK_SCHEMA)
+
+
 def intensity(r: Column, g: Column, b: Column, ir: Column) -> Column:
     """Infrared-weighted intensity ``((R+G+B)/3)*(IR/100)`` in double, truncated to INT."""
     return ((r + g + b) / F.lit(3.0) * (ir / F.lit(100.0))).cast("int")

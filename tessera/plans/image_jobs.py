@@ -102,8 +102,7 @@ def tile_blocks(spark: SparkSession, folder: str, res: Resolution = DEFAULT, gri
     """``tile, scene_id, tile_no, blocks`` for the tiles of ``grid`` (all accepted tiles by default)."""
     grid = grid if grid is not None else tile_split(spark, folder)
     rasters = accepted_rasters(spark, folder, grid.select("scene_id").distinct())
-    blocks = t.block_sums(t.pixel_intensity(t.scene_pixels(rasters)), factor=res.factor)
-    return _named(blocks, grid)
+    return _named(t.scene_block_sums(rasters, factor=res.factor), grid)
 
 
 def tile_features(spark: SparkSession, folder: str, res: Resolution = DEFAULT, grid: DataFrame | None = None) -> DataFrame:

@@ -21,8 +21,10 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Scene rasters are megabytes per row; keep Arrow batches small.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    # Scene rasters are megabytes per row: cut Arrow batches by bytes as well
+    # as by rows, so a batch of large rasters stays within a task's memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
 }
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import rows
+from tessera.operators import tiles as tile_ops
 from tessera.plans import image_jobs as ij
 
 TILE = 500
@@ -150,6 +151,17 @@ def test_pixels_blocks_features_signature(spark, folder, expected):
     assert signatures["c.zip-0"] == signatures["d.zip-0"]  # flat tiles share a signature
 
 
+def test_block_sums_from_pixel_rows_agree(spark, folder, expected):
+    """The aggregate over pixel rows gives the same sums as the in-task NumPy step."""
+    rasters = tile_ops.valid_rasters(spark.read.parquet(f"{folder}/scenes.parquet").where("scene_id = 3"))
+    pixels = tile_ops.pixel_intensity(tile_ops.scene_pixels(rasters))
+    for factor in (10, 5):
+        by_rows = {n: b for _, n, b in rows(tile_ops.block_sums(pixels, factor=factor))}
+        in_task = {n: b for _, n, b in rows(tile_ops.scene_block_sums(rasters, factor=factor))}
+        assert by_rows == in_task and set(in_task) == {0, 1}
+    assert np.array_equal(np.array(in_task[1]), features_of(expected["b.zip-1"]["intensity"], 5, 154)["blocks"])
+
+
 def test_corner_and_lookup(spark, folder, expected):
     corners = {t: (p, r, g, b, ir) for t, p, r, g, b, ir in rows(ij.tile_corner_pixel(spark, folder))}
     assert set(corners) == {"a.zip-0", "b.zip-1", "c.zip-0"}
