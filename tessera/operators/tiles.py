@@ -1,20 +1,22 @@
 """Scene validation, tiling and per-tile image features.
 
 Flow: scene rows -> status (accepted, ``no_raster``, ``bad_size``,
-``superseded``) -> pixel rows per tile -> intensity -> block sums -> ternary
-difference features -> hexadecimal signature.
+``superseded``) -> tiles -> intensity -> block sums -> ternary difference
+features -> hexadecimal signature.
 
 Rasters never cross a shuffle.  Status is decided from metadata and the raster
-length; valid rasters are cut into pixel rows inside the task that scanned them
-(a small NumPy codec step, the one place Python touches pixels), and the block
-sums' partial aggregation shrinks each tile 100:1 before the first exchange.
-From block sums on, a tile is one row holding an array, and every step is a
-native array expression.
+length.  The feature pipeline reads the raster column once (:func:`raster_pass`):
+the task that scanned a raster measures its length and, when it fits its size,
+turns each tile into its block sums with one vectorised NumPy step (the one
+place Python touches pixels), so a tile leaves the scan as one row.  Pixel
+rows (:func:`scene_pixels`) exist only for the per-pixel report, and
+:func:`block_sums` gives the same sums from any pixel table by aggregation.
+From block sums on, every step is a native array expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -51,7 +53,7 @@ def _size_ok(height: Column, width: Column, n_bytes: Column, tile: int) -> Colum
     )
 
 
-def scene_status(scenes: DataFrame, tile: int = TILE) -> DataFrame:
+def scene_status(scenes: DataFrame, tile: int = TILE, lengths: DataFrame | None = None) -> DataFrame:
     """``scene_id, path, file_name, modified, height, width, reason`` for every scene row.
 
     ``reason`` is NULL for an accepted row, else the first that applies:
@@ -60,21 +62,20 @@ def scene_status(scenes: DataFrame, tile: int = TILE) -> DataFrame:
     file name has a later ``modified``, or the same and a larger ``scene_id``).
     Only metadata is shuffled: the latest delivery is a max aggregate per file
     name, which combines map-side even when one file name is delivered often.
+    ``lengths`` (``scene_id, n_bytes``) gives raster lengths already measured
+    by a pass over the rasters (:func:`raster_pass`); without it the lengths
+    are read here.
     """
-    meta = scenes.select(
-        "scene_id",
-        "path",
-        "file_name",
-        "modified",
-        "height",
-        "width",
-        F.octet_length("raster").alias("n_bytes"),
-    )
+    columns = ["scene_id", "path", "file_name", "modified", "height", "width"]
+    if lengths is None:
+        meta = scenes.select(*columns, F.octet_length("raster").alias("n_bytes"))
+    else:
+        meta = scenes.select(*columns).join(lengths.select("scene_id", "n_bytes"), "scene_id", "left")
     early = F.when(F.col("n_bytes").isNull(), F.lit("no_raster")).when(
         ~_size_ok(F.col("height"), F.col("width"), F.col("n_bytes"), tile), F.lit("bad_size")
     )
-    # The raster length costs a read of the raster column; it is read once and
-    # the small metadata rows are kept for both uses below.
+    # The small metadata rows are kept for both uses below, so the raster
+    # lengths are measured once.
     meta = meta.select("*", early.alias("early")).persist(StorageLevel.MEMORY_AND_DISK)
     latest = (
         meta.where(F.col("early").isNull())
@@ -165,44 +166,112 @@ BLOCK_SCHEMA = T.StructType(
     ]
 )
 
+PASS_SCHEMA = T.StructType(
+    [
+        T.StructField("scene_id", T.LongType()),
+        T.StructField("n_bytes", T.LongType()),
+        T.StructField("tile_no", T.IntegerType()),
+        T.StructField("blocks", T.ArrayType(T.IntegerType())),
+    ]
+)
+
+
+def block_summer(factor: int, tile: int) -> Callable[[bytes, int, int], Iterator[tuple[int, np.ndarray]]]:
+    """A function ``(raster, height, width) -> (tile_no, sums)...`` over every tile of one raster.
+
+    One strip of tiles at a time is viewed as a NumPy array, turned into
+    intensities with the same double operations as :func:`intensity`, and
+    summed over ``factor`` x ``factor`` blocks (row-major, ``(tile/factor)**2``
+    sums per tile), tiles in row-major order.  It is built by a factory so that
+    the function shipped to the executors carries no reference to this module.
+    """
+    g = tile // factor
+
+    def sums(raster: bytes, height: int, width: int) -> Iterator[tuple[int, np.ndarray]]:
+        image = np.frombuffer(raster, dtype=np.uint8).reshape(height, width, 4)
+        per_row = width // tile
+        for tile_row in range(height // tile):
+            strip = image[tile_row * tile : (tile_row + 1) * tile].astype(np.int32)
+            rgb = strip[..., 0] + strip[..., 1] + strip[..., 2]
+            values = (rgb / 3.0 * (strip[..., 3] / 100.0)).astype(np.int32)
+            # axes: block row, row in block, tile column, block column, column in block
+            blocks = values.reshape(g, factor, per_row, g, factor).sum(axis=(1, 4), dtype=np.int64)
+            for tile_col in range(per_row):
+                yield tile_row * per_row + tile_col, blocks[:, tile_col, :].ravel().astype(np.int32)
+
+    return sums
+
 
 def scene_block_sums(rasters: DataFrame, factor: int = FACTOR, tile: int = TILE) -> DataFrame:
     """``scene_id, tile_no, blocks``: intensity block sums of every tile, straight from the raster.
 
+    ``rasters`` holds ``scene_id, height, width, raster`` of valid rasters.
     The same numbers as :func:`block_sums` over :func:`pixel_intensity` of
-    :func:`scene_pixels`, computed in the task that read the raster: one strip
-    of tiles at a time is viewed as a NumPy array, turned into intensities
-    (the same double operations as :func:`intensity`) and summed per block.
-    A tile leaves the task as one row of ``(tile / factor)**2`` sums, so no
-    pixel row is materialised and nothing is shuffled.
+    :func:`scene_pixels`, computed in the task that read the raster: a tile
+    leaves the task as one row of sums, so no pixel row is materialised and
+    nothing is shuffled.
     """
-    g = tile // factor
+    tile_sums = block_summer(factor, tile)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, numbers, sums = [], [], []
             for scene_id, height, width, raster in zip(batch["scene_id"], batch["height"], batch["width"], batch["raster"]):
-                image = np.frombuffer(raster, dtype=np.uint8).reshape(int(height), int(width), 4)
-                per_row = int(width) // tile
-                for tile_row in range(int(height) // tile):
-                    strip = image[tile_row * tile : (tile_row + 1) * tile].astype(np.int32)
-                    rgb = strip[..., 0] + strip[..., 1] + strip[..., 2]
-                    values = (rgb / 3.0 * (strip[..., 3] / 100.0)).astype(np.int32)
-                    # (block row, row in block, tile column, block column, column in block)
-                    blocks = values.reshape(g, factor, per_row, g, factor).sum(axis=(1, 4), dtype=np.int64)
-                    for tile_col in range(per_row):
-                        ids.append(scene_id)
-                        numbers.append(tile_row * per_row + tile_col)
-                        sums.append(blocks[:, tile_col, :].ravel().astype(np.int32))
+                for tile_no, block in tile_sums(raster, int(height), int(width)):
+                    ids.append(scene_id)
+                    numbers.append(tile_no)
+                    sums.append(block)
+            yield pd.DataFrame(
+                {"scene_id": np.asarray(ids, dtype=np.int64), "tile_no": np.asarray(numbers, dtype=np.int32), "blocks": sums}
+            )
+
+    return rasters.mapInPandas(cut, BLOCK_SCHEMA)
+
+
+def raster_pass(scenes: DataFrame, factor: int = FACTOR, tile: int = TILE) -> DataFrame:
+    """One read of the raster column for both scene status and tile block sums.
+
+    Rows ``scene_id, n_bytes, tile_no, blocks``: for every scene one row with
+    the raster's length (NULL when there is no raster) and NULL tile fields,
+    and for every raster whose length fits its size one row per tile with its
+    block sums.  Rasters are the bulk of the table; reading them once for the
+    status and once more for the features would double the job's input.
+    Superseded deliveries are summed too and dropped afterwards by their id.
+    """
+    n_bytes = F.octet_length("raster")
+    fits = F.col("raster").isNotNull() & _size_ok(F.col("height"), F.col("width"), n_bytes, tile)
+    prepared = scenes.select(
+        "scene_id", "height", "width", n_bytes.cast("bigint").alias("n_bytes"), F.when(fits, F.col("raster")).alias("raster")
+    )
+    tile_sums = block_summer(factor, tile)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids, lengths, numbers, sums = [], [], [], []
+            for scene_id, height, width, length, raster in zip(
+                batch["scene_id"], batch["height"], batch["width"], batch["n_bytes"], batch["raster"]
+            ):
+                ids.append(scene_id)
+                lengths.append(None if pd.isna(length) else int(length))
+                numbers.append(None)
+                sums.append(None)
+                if raster is None:
+                    continue
+                for tile_no, block in tile_sums(raster, int(height), int(width)):
+                    ids.append(scene_id)
+                    lengths.append(None)
+                    numbers.append(tile_no)
+                    sums.append(block)
             yield pd.DataFrame(
                 {
                     "scene_id": np.asarray(ids, dtype=np.int64),
-                    "tile_no": np.asarray(numbers, dtype=np.int32),
+                    "n_bytes": pd.array(lengths, dtype="Int64"),
+                    "tile_no": pd.array(numbers, dtype="Int32"),
                     "blocks": sums,
                 }
             )
 
-    return rasters.mapInPandas(cut, BLOCK_SCHEMA)
+    return prepared.mapInPandas(run, PASS_SCHEMA)
 
 
 def intensity(r: Column, g: Column, b: Column, ir: Column) -> Column:

@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, folder)`` where the folder holds the ``scenes``
 and ``query_tiles`` tables, and returns a lazy DataFrame.  The heavy stage
-(pixels to block sums) runs once per job: the feature table built from it is
-persisted and shared by the LSH and SVD branches.
+(rasters to block sums) reads the raster column once per job: the feature
+table built from it is persisted and shared by the LSH and SVD branches.
+Lookups of a few query tiles read only the scenes that hold them.
 """
 
 from __future__ import annotations
@@ -19,8 +20,11 @@ from tessera.operators import tiles as t
 from tessera.operators.common import checked_broadcast
 from tessera.sources.scenes import query_tiles, scenes
 
-# Accepted-scene id lists up to this size are broadcast to filter rasters
-# before decoding; beyond it superseded rows are dropped after block sums.
+# Scene id lists up to this size are pushed into the scene scan as a filter, so
+# Parquet row groups of other scenes are skipped (lookups of a few query tiles).
+PUSHED_SCENES = 10_000
+# Longer accepted-scene id lists, up to this size, are broadcast to filter
+# rasters before decoding; beyond it rows are matched by a shuffled semi-join.
 BROADCAST_SCENES = 2_000_000
 # Tile-name tables up to this size are broadcast to the pixel stage.
 BROADCAST_TILES = 2_000_000
@@ -68,14 +72,20 @@ def tile_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accepted_rasters(spark: SparkSession, folder: str, scene_ids: DataFrame | None = None) -> DataFrame:
-    """Raster rows to decode: valid rasters, limited to ``scene_ids`` when that list is small."""
+    """Raster rows to decode: valid rasters of ``scene_ids`` (all accepted scenes by default).
+
+    A short id list (at most ``PUSHED_SCENES``, read with a bounded fetch)
+    becomes a filter on the scan itself; a longer one a semi-join.
+    """
     rasters = t.valid_rasters(scenes(spark, folder))
     if scene_ids is None:
         scene_ids = scene_ingest(spark, folder).select("scene_id")
-    small = checked_broadcast(scene_ids.select("scene_id"), BROADCAST_SCENES)
-    if small is not None:
-        rasters = rasters.join(small, "scene_id", "left_semi")
-    return rasters
+    ids = scene_ids.select("scene_id").distinct()
+    few = ids.limit(PUSHED_SCENES + 1).collect()
+    if len(few) <= PUSHED_SCENES:
+        return rasters.where(F.col("scene_id").isin([r["scene_id"] for r in few]))
+    small = checked_broadcast(ids, BROADCAST_SCENES)
+    return rasters.join(small if small is not None else ids, "scene_id", "left_semi")
 
 
 def _named(df: DataFrame, grid: DataFrame) -> DataFrame:
@@ -99,10 +109,22 @@ def pixel_intensity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tile_blocks(spark: SparkSession, folder: str, res: Resolution = DEFAULT, grid: DataFrame | None = None) -> DataFrame:
-    """``tile, scene_id, tile_no, blocks`` for the tiles of ``grid`` (all accepted tiles by default)."""
-    grid = grid if grid is not None else tile_split(spark, folder)
-    rasters = accepted_rasters(spark, folder, grid.select("scene_id").distinct())
-    return _named(t.scene_block_sums(rasters, factor=res.factor), grid)
+    """``tile, scene_id, tile_no, blocks`` for the tiles of ``grid`` (all accepted tiles by default).
+
+    For all tiles the raster column is read once (:func:`tessera.operators.tiles.raster_pass`):
+    the same pass measures every raster for the scene status and sums the
+    tiles of every raster that fits its size; tiles of superseded deliveries
+    are then dropped by the join with the accepted tile names.  For a given
+    grid (a few query tiles) only the scenes holding them are read.
+    """
+    if grid is not None:
+        rasters = accepted_rasters(spark, folder, grid.select("scene_id"))
+        return _named(t.scene_block_sums(rasters, factor=res.factor), grid)
+    scanned = t.raster_pass(scenes(spark, folder), factor=res.factor).persist(StorageLevel.MEMORY_AND_DISK)
+    lengths = scanned.where(F.col("tile_no").isNull()).select("scene_id", "n_bytes")
+    accepted = t.accepted_scenes(t.scene_status(scenes(spark, folder), lengths=lengths))
+    blocks = scanned.where(F.col("tile_no").isNotNull()).select("scene_id", "tile_no", "blocks")
+    return _named(blocks, t.tile_grid(accepted))
 
 
 def tile_features(spark: SparkSession, folder: str, res: Resolution = DEFAULT, grid: DataFrame | None = None) -> DataFrame:
@@ -162,7 +184,7 @@ def feature_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def tile_corner_pixel(spark: SparkSession, folder: str, tile: int = t.TILE) -> DataFrame:
     """Band values of the top-left pixel of each existing query tile, read straight from the raster."""
     wanted, small = _query_tiles_in(tile_split(spark, folder), spark, folder)
-    rasters = t.valid_rasters(scenes(spark, folder))
+    rasters = accepted_rasters(spark, folder, wanted.select("scene_id"))
     located = rasters.join(F.broadcast(wanted) if small else wanted, "scene_id")
     offset = (
         (F.col("tile_row") * tile).cast("bigint") * F.col("width") + F.col("tile_col") * tile
