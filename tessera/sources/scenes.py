@@ -5,7 +5,8 @@ raster`` where ``raster`` holds ``height*width*4`` bytes, row-major, bands
 R, G, B, IR per pixel (NULL when the archive held no raster).
 
 ``read_scene_archives`` builds the same rows from a folder of archives read as
-binary files, with the caller's decoder turning archive bytes into a raster.
+binary files, with a decoder turning archive bytes into a raster;
+``tiff_zip_decoder`` is one for ZIP archives holding a baseline TIFF.
 """
 
 from __future__ import annotations
@@ -38,6 +39,73 @@ SCENE_SCHEMA = T.StructType(
 Decoder = Callable[[bytes], "tuple[int, int, bytes] | None"]
 
 
+def tiff_zip_decoder() -> Decoder:
+    """A decoder for a ZIP archive whose first ``.tif``/``.tiff`` member is the raster.
+
+    The TIFF must be a baseline, strip-organised image of 4 interleaved 8-bit
+    samples per pixel (R, G, B, IR), uncompressed or Deflate-compressed
+    without predictor, in either byte order.  An archive without such a member,
+    or whose image does not have that layout, decodes to None (no usable
+    raster).  The decoder is built by a factory so that the function shipped
+    to the executors is self-contained.
+    """
+    import io
+    import struct
+    import zipfile
+    import zlib
+
+    field_sizes = {1: 1, 3: 2, 4: 4}
+    field_codes = {1: "B", 3: "H", 4: "I"}
+
+    def tiff_raster(data: bytes) -> tuple[int, int, bytes] | None:
+        order = {b"II": "<", b"MM": ">"}.get(data[:2])
+        if order is None or len(data) < 8 or struct.unpack(order + "H", data[2:4])[0] != 42:
+            return None
+        ifd = struct.unpack(order + "I", data[4:8])[0]
+        (n_entries,) = struct.unpack(order + "H", data[ifd : ifd + 2])
+        fields = {}
+        for i in range(n_entries):
+            start = ifd + 2 + 12 * i
+            tag, kind, count, inline = struct.unpack(order + "HHI4s", data[start : start + 12])
+            if kind not in field_sizes:
+                continue
+            size = field_sizes[kind] * count
+            if size <= 4:
+                raw = inline[:size]
+            else:
+                offset = struct.unpack(order + "I", inline)[0]
+                raw = data[offset : offset + size]
+            fields[tag] = struct.unpack(order + field_codes[kind] * count, raw)
+        width, height = fields.get(256, (0,))[0], fields.get(257, (0,))[0]
+        compression = fields.get(259, (1,))[0]
+        layout_ok = (
+            fields.get(277, (1,))[0] == 4  # samples per pixel
+            and all(bits == 8 for bits in fields.get(258, (1,)))
+            and fields.get(284, (1,))[0] == 1  # interleaved samples
+            and fields.get(317, (1,))[0] == 1  # no predictor
+            and compression in (1, 8, 32946)  # none, Deflate
+            and 273 in fields
+            and 279 in fields
+        )
+        if not layout_ok or width <= 0 or height <= 0:
+            return None
+        strips = [data[o : o + c] for o, c in zip(fields[273], fields[279])]
+        if compression != 1:
+            strips = [zlib.decompress(strip) for strip in strips]
+        raster = b"".join(strips)
+        size = width * height * 4
+        return (height, width, raster[:size]) if len(raster) >= size else None
+
+    def decode(content: bytes) -> tuple[int, int, bytes] | None:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for member in archive.infolist():
+                if member.filename.lower().endswith((".tif", ".tiff")):
+                    return tiff_raster(archive.read(member))
+        return None
+
+    return decode
+
+
 def scenes(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ``scenes`` table."""
     return read_table(spark, folder, "scenes")
@@ -48,14 +116,19 @@ def query_tiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "query_tiles")
 
 
-def read_scene_archives(spark: SparkSession, folder: str, decoder: Decoder, glob: str = "*.zip") -> DataFrame:
+def read_scene_archives(
+    spark: SparkSession, folder: str, decoder: Decoder, glob: str = "*.zip", recursive: bool = True
+) -> DataFrame:
     """Read a folder of archives as binary files and decode each into a scene row.
 
-    Decoding runs in the reading task, one archive at a time (Arrow batches are
-    kept small by the session settings); archives without a raster keep a NULL
-    ``raster`` so that they reach the rejects.
+    Sub-folders are read too unless ``recursive`` is False (a file delivered
+    again arrives under another folder).  Decoding runs in the reading task,
+    one archive at a time (Arrow batches are cut by bytes in the session
+    settings); archives without a raster keep a NULL ``raster`` so that they
+    reach the rejects.  ``scene_id`` is a stable hash of the path.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
+    files = reader.option("recursiveFileLookup", str(recursive).lower()).load(folder)
     columns = SCENE_SCHEMA.fieldNames()
 
     def scene_id(path: str) -> int:
