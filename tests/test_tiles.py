@@ -273,3 +273,28 @@ def test_high_resolution(spark, folder, expected):
     for target, cand, dist in got:
         expected_dist = np.linalg.norm(u_np[index[target]] - u_np[index[cand]])
         assert abs(dist - round(expected_dist, 3)) < 1.5e-3
+
+
+def test_candidate_pairs_on_made_up_signatures(spark):
+    """Candidate pairs from postings against a brute force over every ordered pair."""
+    from tessera.operators import lsh
+
+    rng = np.random.default_rng(11)
+    hexdigits = np.array(list("0123456789abcdef"))
+    sigs = ["".join(rng.choice(hexdigits, 128)) for _ in range(30)]
+    sigs.append(sigs[0])  # an exact copy
+    sigs.append(sigs[1][:8][::-1] + sigs[1][8:])  # first band reordered: same bucket, other text
+    sigs.append("0" * 128)
+    sigs.append("0" * 128)
+    df = spark.createDataFrame([(f"t{i:02d}", s) for i, s in enumerate(sigs)], "tile string, signature string")
+    for key, posts in (("bucket", lsh.postings(df)), ("band_text", lsh.postings_band_text(df))):
+        got = sorted(rows(lsh.candidate_pairs(posts, key)))
+        brute = []
+        for (i, x), (j, y) in itertools.permutations(enumerate(sigs), 2):
+            if key == "bucket":
+                agree = sum(p == q for p, q in zip(postings_of(x, 16), postings_of(y, 16)))
+            else:
+                agree = sum(x[b * 8 : b * 8 + 8] == y[b * 8 : b * 8 + 8] for b in range(16))
+            if agree:
+                brute.append((f"t{i:02d}", f"t{j:02d}", agree))
+        assert got == sorted(brute)
