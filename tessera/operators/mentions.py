@@ -61,23 +61,22 @@ def month_key(date_text: Column) -> Column:
 
 
 def blog_posts(files: DataFrame) -> DataFrame:
-    """``file_id, seq, date_text, ym, post``: every dated post of every file, in file order."""
+    """``file_id, seq, date_text, ym, post``: every dated post of every file, in file order.
+
+    The whole file is scanned once for complete matches; the date and post
+    texts are then taken from each (short) match, which the same pattern
+    splits exactly as it did in place.
+    """
     text = collapse_ws(F.col("content"))
-    pairs = files.select(
-        "file_id",
-        F.arrays_zip(
-            F.regexp_extract_all(text, F.lit(POST_PATTERN), 1).alias("date_text"),
-            F.regexp_extract_all(text, F.lit(POST_PATTERN), 2).alias("post"),
-        ).alias("pairs"),
-    )
-    posts = pairs.select("file_id", F.posexplode("pairs").alias("p", "m"))
-    return posts.select(
+    matches = files.select("file_id", F.regexp_extract_all(text, F.lit(POST_PATTERN), 0).alias("matches"))
+    posts = matches.select("file_id", F.posexplode("matches").alias("p", "m"))
+    dated = posts.select(
         "file_id",
         (F.col("p") + 1).cast("int").alias("seq"),
-        F.col("m.date_text").alias("date_text"),
-        month_key(F.col("m.date_text")).alias("ym"),
-        F.col("m.post").alias("post"),
+        F.regexp_extract("m", POST_PATTERN, 1).alias("date_text"),
+        F.regexp_extract("m", POST_PATTERN, 2).alias("post"),
     )
+    return dated.select("file_id", "seq", "date_text", month_key(F.col("date_text")).alias("ym"), "post")
 
 
 def split_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
