@@ -7,10 +7,12 @@ month key; posts x dictionary -> whole-word mention counts -> totals per
 Whole-word matching without a posts-by-terms cross product: a lower-cased post
 is cut into maximal alternating runs of word characters and of other
 characters.  A whole-word occurrence of a term always starts and ends on run
-edges, so it is a sequence of complete runs whose text equals the term.  Runs
-are equi-joined with the first run of every term (a broadcast hash join while
-the dictionary is small, a shuffled join with skew splitting beyond), and only
-those starts are checked against the whole term and its boundary rules.
+edges, so it is a sequence of complete runs whose text equals the term.  Only
+runs that begin some term become start rows (a set test in the plan while the
+dictionary's first runs are few); they are equi-joined with the first run of
+every term (a broadcast hash join while the dictionary is small, a shuffled
+join with skew splitting beyond), and only those starts are checked against
+the whole term and its boundary rules.
 """
 
 from __future__ import annotations
@@ -110,7 +112,13 @@ def _greedy_count(starts: Column, width: Column) -> Column:
     return F.aggregate(F.array_sort(starts), init, step)["n"]
 
 
-def post_industry_mentions(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
+# Dictionaries whose terms begin with at most this many distinct runs have those
+# runs written into the plan as a set, so that only runs which can begin a
+# mention become start rows; larger ones rely on the join alone.
+PLAN_FIRST_RUNS = 10_000
+
+
+def post_industry_mentions(posts: DataFrame, dictionary: DataFrame, plan_first_runs: int = PLAN_FIRST_RUNS) -> DataFrame:
     """``file_id, seq, ym, industry, n``: whole-word mentions of each lower-cased term per post.
 
     A mention is a non-overlapping, case-insensitive occurrence of the term's
@@ -119,14 +127,25 @@ def post_industry_mentions(posts: DataFrame, dictionary: DataFrame) -> DataFrame
     """
     shapes = _term_shapes(dictionary)
     # Runs a term can span, plus one: each start row carries only this window of
-    # the post, never the whole post, so long posts stay linear in size.  One
-    # number from the dictionary (subqueries are not allowed in lambdas).
-    longest = shapes.agg(F.max("n_runs")).first()[0]
+    # the post, never the whole post, so long posts stay linear in size.  The
+    # window length and the set of first runs are read from the dictionary
+    # with one bounded fetch (subqueries are not allowed in lambdas).
+    heads = shapes.groupBy("first_run").agg(F.max("n_runs").alias("n_runs"))
+    fetched = heads.limit(plan_first_runs + 1).collect()
+    if len(fetched) <= plan_first_runs:
+        first_runs = [r["first_run"] for r in fetched]
+        longest = max((r["n_runs"] for r in fetched), default=0)
+    else:
+        first_runs = None
+        longest = shapes.agg(F.max("n_runs")).first()[0]
     reach = F.lit(int(longest or 0) + 1)
     lowered = F.regexp_extract_all(F.lower("post"), F.lit(RUN_PATTERN), 0)
     runs = posts.select("file_id", "seq", "ym", lowered.alias("runs"))
     total = F.size("runs")
     positions = F.when(total > 0, F.sequence(F.lit(1), total)).otherwise(F.array().cast("array<int>"))
+    if first_runs is not None:
+        # A set membership test (a hash set once the list is long) per run.
+        positions = F.filter(positions, lambda p: F.element_at(F.col("runs"), p).isin(first_runs))
     windows = F.transform(
         positions, lambda p: F.struct(p.alias("start"), F.slice(F.col("runs"), p, reach).alias("window"))
     )

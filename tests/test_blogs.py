@@ -138,3 +138,13 @@ def test_mentions_on_odd_table(spark, data_dir):
     names = list(table["file_name"])
     got = {(t, ym): n for t, ym, n in rows(blog_jobs.industry_mentions_by_month(spark, folder))}
     assert got == python_by_month(files, names)
+
+
+def test_mentions_with_join_only(spark, data_dir):
+    """Without the first-run set in the plan the join alone gives the same mentions."""
+    files = spark.read.parquet(os.path.join(data_dir, "odd", "blog_files.parquet"))
+    posts = m.blog_posts(files)
+    dictionary = m.industry_dictionary(files)
+    with_set = sorted(rows(m.post_industry_mentions(posts, dictionary)))
+    join_only = sorted(rows(m.post_industry_mentions(posts, dictionary, plan_first_runs=0)))
+    assert with_set == join_only and with_set
