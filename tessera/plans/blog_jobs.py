@@ -106,3 +106,13 @@ def industry_mentions_raw_regex(spark: SparkSession, folder: str) -> DataFrame:
     for part in parts[1:]:
         merged = merged.unionByName(part)
     return m.mentions_by_month(merged)
+
+
+def blog_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Every output of the blog job: ``industry_dictionary``, ``post_rejects``, ``industry_month_series``."""
+    files = _files(spark, folder)
+    return {
+        "industry_dictionary": m.industry_dictionary(files.select("file_name")),
+        "post_rejects": m.split_posts(m.blog_posts(files))[1].select("file_id", "seq", "date_text"),
+        "industry_month_series": industry_series_of(files),
+    }

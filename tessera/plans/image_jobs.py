@@ -319,3 +319,27 @@ def all_candidate_distances(spark: SparkSession, folder: str) -> DataFrame:
     return _distances(unordered, _embedding(spark, features), "tile", "candidate").select(
         "tile", "candidate", "n_bands", "dist"
     )
+
+
+def similarity_reports(spark: SparkSession, folder: str, res: Resolution = DEFAULT) -> dict[str, DataFrame]:
+    """Every output of the image job, all built on one feature table.
+
+    ``scene_rejects``, ``query_corner_pixels``, ``query_features``,
+    ``similar_tiles`` (candidate sets) and ``similar_tile_distances``.  The
+    feature table is checkpointed into ``spark.checkpoint.dir`` first, so the
+    branches (and the SVD's repeated passes) start from it: an executor lost
+    later costs a re-read of the checkpoint, not a new pass over the rasters.
+    """
+    features = tile_features(spark, folder, res).checkpoint()
+    queries, small = _queries(spark, folder)
+    posts = lsh.postings(features.select("tile", "signature"), bands=res.bands)
+    pairs = lsh.target_candidates(posts, queries, broadcast=small)
+    ranked = _distances(pairs, _embedding(spark, features), "target", "candidate")
+    looked_up = features.join(F.broadcast(queries) if small else queries, "tile")
+    return {
+        "scene_rejects": scene_rejects(spark, folder),
+        "query_corner_pixels": tile_corner_pixel(spark, folder),
+        "query_features": looked_up.select("tile", "priority", "features"),
+        "similar_tiles": lsh.candidate_sets(posts, queries, broadcast=small),
+        "similar_tile_distances": ranked.select("target", "candidate", "dist").orderBy("dist", "target", "candidate"),
+    }
