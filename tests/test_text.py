@@ -75,12 +75,16 @@ def test_word_count_uncleaned_keeps_punctuation(spark):
 
 def test_term_frequency_and_tokens(spark):
     df = lines_df(spark, ODD_LINES)
-    tf = {(i, w): n for i, w, n in rows(words.term_frequency(df))}
-    expected = {}
-    for i, line in enumerate(ODD_LINES):
-        for w, n in Counter(python_words(line)).items():
-            expected[(i, w)] = n
-    assert tf == expected
+    expected = sorted(
+        (i, w, n) for i, line in enumerate(ODD_LINES) for w, n in Counter(python_words(line)).items()
+    )
+    assert sorted(rows(words.term_frequency(df))) == expected
+    # Rows sharing an id are merged into one count per word.
+    shared = spark.createDataFrame([(1, "a b a"), (1, "a c"), (2, None), (2, "")], "line_id long, line string")
+    assert sorted(rows(words.term_frequency(shared))) == [(1, "a", 3), (1, "b", 1), (1, "c", 1)]
+    long_line = " ".join(f"w{k % 97}" for k in range(20_000))
+    counts = dict((w, n) for _, w, n in rows(words.term_frequency(lines_df(spark, [long_line]))))
+    assert counts == Counter(long_line.split())
     tokens = sorted(rows(words.line_tokens(df)))
     expected_tokens = sorted(
         (i, p + 1, w) for i, line in enumerate(ODD_LINES) for p, w in enumerate(python_words(line))
