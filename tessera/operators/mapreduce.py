@@ -42,8 +42,9 @@ def emit_each(keys: Column, value: Callable[[Column], Column]) -> Column:
 
 def map_pairs(records: DataFrame, mapper: ColumnMapper) -> DataFrame:
     """``key, value``: every pair the Column mapper emits for the ``key, value`` records."""
-    emitted = records.select(mapper(F.col("key"), F.col("value")).alias("pairs"))
-    return emitted.select(F.inline("pairs"))
+    # Generated straight from the mapper's expression, so the optimizer adds no
+    # "emits something" filter that would run the mapper twice.
+    return records.select(F.inline(mapper(F.col("key"), F.col("value"))))
 
 
 def map_pairs_pandas(records: DataFrame, mapper: PandasMapper, pair_schema: str) -> DataFrame:

@@ -70,8 +70,11 @@ def blog_posts(files: DataFrame) -> DataFrame:
     splits exactly as it did in place.
     """
     text = collapse_ws(F.col("content"))
-    matches = files.select("file_id", F.regexp_extract_all(text, F.lit(POST_PATTERN), 0).alias("matches"))
-    posts = matches.select("file_id", F.posexplode("matches").alias("p", "m"))
+    # Generated straight from the match expression: a generator over a named
+    # column would let the optimizer add a "has matches" filter below it that
+    # runs the whole-file regular expressions a second time.
+    matches = F.regexp_extract_all(text, F.lit(POST_PATTERN), 0)
+    posts = files.select("file_id", F.posexplode(matches).alias("p", "m"))
     dated = posts.select(
         "file_id",
         (F.col("p") + 1).cast("int").alias("seq"),
