@@ -242,3 +242,7 @@ SELECT file_id, CAST(seq AS INTEGER) AS seq, dates[seq] AS date_text,
        posts[seq] AS post
 FROM numbered
 """
+
+BLOG_POST_REJECTS_SQL = f"""
+SELECT file_id, seq, date_text FROM ({BLOG_POSTS_SQL}) WHERE ym IS NULL
+"""

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import raw_tokens
 from tessera.operators import mapreduce as mr
+from tessera.operators.sets import EXCLUSIVE_MEMBERS_SQL
+from tessera.operators.words import WORD_COUNT_UNCLEANED_SQL
 from tessera.sources.tables import set_records, text_lines
 
 
@@ -55,3 +57,13 @@ def user_map_reduce(spark: SparkSession, folder: str) -> DataFrame:
     return words.select(F.lit("word_count").alias("job"), "key", F.col("value").cast("string").alias("value")).unionByName(
         diff.select(F.lit("set_difference").alias("job"), "key", F.col("value").cast("string").alias("value"))
     )
+
+
+# DuckDB statement over views ``text_lines`` and ``set_records`` stating what
+# ``user_map_reduce`` returns: the generic word count is the uncleaned count,
+# the generic set difference the single-owner rule.
+USER_MAP_REDUCE_SQL = f"""
+SELECT 'word_count' AS job, word AS key, CAST(n AS VARCHAR) AS value FROM ({WORD_COUNT_UNCLEANED_SQL})
+UNION ALL
+SELECT 'set_difference' AS job, element AS key, 'R' AS value FROM ({EXCLUSIVE_MEMBERS_SQL})
+"""
