@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tessera.plans.reports import JOBS, write_reports
-from tessera.session import JOB_SETTINGS, ensure_checkpoint_dir, local_session
+from tessera.session import JOB_SETTINGS, local_session
 
 
 def main() -> None:
@@ -28,7 +28,6 @@ def main() -> None:
         spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
         for key, value in JOB_SETTINGS.items():
             spark.conf.set(key, value)
-        ensure_checkpoint_dir(spark)
     for name, path in write_reports(spark, args.job, args.tables, args.out).items():
         print(f"{name}\t{path}")
 

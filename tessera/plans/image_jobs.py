@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.operators import lsh, svd
 from tessera.operators import tiles as t
 from tessera.operators.common import checked_broadcast
+from tessera.session import shared_checkpoint_dir
 from tessera.sources.scenes import query_tiles, scenes
 
 # Scene id lists up to this size are pushed into the scene scan as a filter, so
@@ -330,6 +331,7 @@ def similarity_reports(spark: SparkSession, folder: str, res: Resolution = DEFAU
     branches (and the SVD's repeated passes) start from it: an executor lost
     later costs a re-read of the checkpoint, not a new pass over the rasters.
     """
+    shared_checkpoint_dir(spark)
     features = tile_features(spark, folder, res).checkpoint()
     queries, small = _queries(spark, folder)
     posts = lsh.postings(features.select("tile", "signature"), bands=res.bands)

@@ -67,6 +67,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def shared_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder the session names (``spark.checkpoint.dir``); an error when none is set.
+
+    Jobs that cut lineage with ``checkpoint()`` call this first: on a cluster
+    the folder must be shared by all executors, so no local folder is chosen
+    here (``local_session`` sets one for single-machine runs).
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster before running this job")
+    spark.sparkContext.setCheckpointDir(named)
+    return named
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")
