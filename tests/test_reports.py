@@ -42,3 +42,10 @@ def test_high_resolution_job_writes_distances(spark, data_dir, tmp_path):
     written = write_reports(spark, "images_hires", folder, str(tmp_path))
     got = Counter(rows(spark.read.parquet(written["similar_tile_distances"])))
     assert got == Counter(rows(image_jobs.similar_tiles_hires(spark, folder)))
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from tessera.session import shared_checkpoint_dir
+
+    named = spark.conf.get("spark.checkpoint.dir")
+    assert named and shared_checkpoint_dir(spark) in (named, spark.sparkContext.getCheckpointDir())
