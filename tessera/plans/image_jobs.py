@@ -167,16 +167,33 @@ def _queries(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
     return queries, checked_broadcast(queries, BROADCAST_QUERIES) is not None
 
 
-def _query_tiles_in(grid: DataFrame, spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
+def _query_scenes(spark: SparkSession, folder: str, queries: DataFrame, small: bool) -> DataFrame:
+    """Scene rows whose file name a query tile names (tile ``<file_name>-<n>``).
+
+    A row's status depends only on the rows sharing its file name, so the
+    status of these rows alone is exact for the query tiles; the other
+    scenes' rasters are never read.  A short name list becomes a filter on
+    the scan, a longer one a semi-join.
+    """
+    names = queries.select(F.regexp_extract("tile", r"^(.*)-[0-9]+$", 1).alias("file_name")).distinct()
+    fetched = names.limit(PUSHED_SCENES + 1).collect()
+    rows = scenes(spark, folder)
+    if len(fetched) <= PUSHED_SCENES:
+        return rows.where(F.col("file_name").isin([r["file_name"] for r in fetched]))
+    return rows.join(F.broadcast(names) if small else names, "file_name", "left_semi")
+
+
+def _query_tiles_in(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
     """Query tiles that exist among the accepted tiles, with their place in the grid,
     and whether they are few enough to broadcast."""
     queries, small = _queries(spark, folder)
+    grid = t.tile_grid(t.accepted_scenes(t.scene_status(_query_scenes(spark, folder, queries, small))))
     return grid.join(F.broadcast(queries) if small else queries, "tile"), small
 
 
 def feature_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Feature vector of each existing query tile; only scenes holding one are decoded."""
-    wanted, small = _query_tiles_in(tile_split(spark, folder), spark, folder)
+    wanted, small = _query_tiles_in(spark, folder)
     features = tile_features(spark, folder, grid=wanted.select("tile", "scene_id", "tile_no"))
     names = wanted.select("tile", "priority")
     return features.join(F.broadcast(names) if small else names, "tile").select("tile", "priority", "features")
@@ -184,7 +201,7 @@ def feature_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def tile_corner_pixel(spark: SparkSession, folder: str, tile: int = t.TILE) -> DataFrame:
     """Band values of the top-left pixel of each existing query tile, read straight from the raster."""
-    wanted, small = _query_tiles_in(tile_split(spark, folder), spark, folder)
+    wanted, small = _query_tiles_in(spark, folder)
     rasters = accepted_rasters(spark, folder, wanted.select("scene_id"))
     located = rasters.join(F.broadcast(wanted) if small else wanted, "scene_id")
     offset = (
