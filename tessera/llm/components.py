@@ -1,0 +1,32 @@
+"""Connected components of large graphs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``edges`` (``a, b``, 64-bit hashes); nodes that are linked share a root.
+
+    Every node moves to the smallest of itself and its neighbours, which merges
+    nodes and shortens the graph; this repeats until no edge is left.  Ids are
+    hashes, so each round merges a good part of the nodes whatever the graph's
+    shape.  Neighbours are never gathered, only their smallest is.
+    """
+    moved: list[DataFrame] = []
+    left = edges.select("a", "b").where("a != b").distinct()
+    while True:
+        both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        step = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")).checkpoint()
+        moved.append(step)
+        if step.isEmpty():
+            break
+        first = step.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
+        second = step.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
+        left = left.join(first, "a").join(second, "b").where("root_a != root_b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct()
+    found = moved[0]
+    for step in moved[1:-1]:
+        later = step.select(F.col("node").alias("root"), F.col("root").alias("later"))
+        found = found.join(later, "root", "left").select("node", F.coalesce("later", "root").alias("root"))
+    return found
