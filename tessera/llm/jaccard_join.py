@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,7 +66,7 @@ GROUPS = T.StructType(
 )
 SURVEY = T.StructType(
     [
-        *(T.StructField(name, T.LongType()) for name in ("id", "n_shingles", "name")),
+        *(T.StructField(name, T.LongType()) for name in ("id", "n_shingles", "name", *SKETCH)),
         T.StructField("part", T.IntegerType()),
         T.StructField("counts", T.BinaryType()),  # int64 each
     ]
@@ -141,11 +141,22 @@ def index_entries(sets: ShingleSets, costs: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate(rows), np.concatenate(keys)
 
 
+def sketches(sets: ShingleSets) -> np.ndarray:
+    """For each set, whether an odd number of its shingles falls on each of 512 bits, as 8 numbers.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    bits = 64 * len(SKETCH)
+    place = sets.rows * bits + (mix(sets.shingles) >> np.uint64(32)).astype(np.int64) % bits
+    odd = np.bincount(place, minlength=bits * len(sets.sizes)).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(-1, len(SKETCH))
+
+
 def survey(rows: DataFrame, words: int) -> DataFrame:
-    """One pass over ``id, text``: size and name of each document's set, and each task's counts of shingles.
+    """One pass over ``id, text``: outline of each document's set, and each task's counts of shingles.
 
     Rows with ``part`` hold counts by the leading bits of the shingles' hashes,
-    the others ``id, n_shingles, name``.
+    the others size, name and sketch of a set.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,10 +168,11 @@ def survey(rows: DataFrame, words: int) -> DataFrame:
                 n = len(sets.sizes)
                 empty = [pa.nulls(n, t) for t in (pa.int32(), pa.binary())]
                 names = pa.array(sets.names.view(np.int64), mask=sets.sizes == 0)
-                yield pa.RecordBatch.from_arrays([ids.slice(first, n), pa.array(sets.sizes), names, *empty], names=SURVEY.names)
+                bits = map(pa.array, sketches(sets).T)
+                yield pa.RecordBatch.from_arrays([ids.slice(first, n), pa.array(sets.sizes), names, *bits, *empty], names=SURVEY.names)
         if counts.any():
-            parts = [(None, None, None, k, part.tobytes()) for k, part in enumerate(counts.reshape(COST_PARTS, -1))]
-            yield to_batch(parts, SURVEY.names, [*[pa.int64()] * 3, pa.int32(), pa.binary()])
+            parts = [(*[None] * (3 + len(SKETCH)), k, part.tobytes()) for k, part in enumerate(counts.reshape(COST_PARTS, -1))]
+            yield to_batch(parts, SURVEY.names, [*[pa.int64()] * (3 + len(SKETCH)), pa.int32(), pa.binary()])
 
     return rows.mapInArrow(run, SURVEY)
 
@@ -260,19 +272,8 @@ def candidate_groups(entries: DataFrame) -> DataFrame:
     return entries.mapInArrow(run, GROUPS)
 
 
-def sketches(sets: ShingleSets) -> np.ndarray:
-    """For each set, whether an odd number of its shingles falls on each of 512 bits, as 8 numbers.
-
-    Two sets differ in at least as many shingles as their sketches do in bits.
-    """
-    bits = 64 * len(SKETCH)
-    place = sets.rows * bits + (mix(sets.shingles) >> np.uint64(32)).astype(np.int64) % bits
-    odd = np.bincount(place, minlength=bits * len(sets.sizes)).astype(np.uint8) & 1
-    return np.packbits(odd).view(np.int64).reshape(-1, len(SKETCH))
-
-
 def sets_of(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``name, size, shingles`` (sorted, packed) and sketches of the sets named in ``wanted`` (``id, name``)."""
+    """``name, shingles`` (sorted, packed) of the sets named in ``wanted`` (``id, name``)."""
     few = checked_broadcast(wanted, BROADCAST_SETS)
     held = rows.join(wanted if few is None else few, "id").select("text", "name")
 
@@ -282,17 +283,26 @@ def sets_of(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             for first, sets in shingle_sets(batch.column(0), words) if batch.num_rows else ():
                 found = sets.names.view(np.int64)
                 # rows that repeat an id may hold other texts
-                held = np.flatnonzero(found == names[first : first + len(found)])
-                packed = pa.array([sets.shingles[sets.bounds[k] : sets.bounds[k + 1]].tobytes() for k in held], pa.binary())
-                numbers = [found[held], sets.sizes[held], *sketches(sets)[held].T]
-                yield pa.RecordBatch.from_arrays([packed, *map(pa.array, numbers)], names=["shingles", "name", "size", *SKETCH])
+                same = np.flatnonzero(found == names[first : first + len(found)])
+                rows = [(int(found[k]), sets.shingles[sets.bounds[k] : sets.bounds[k + 1]].tobytes()) for k in same]
+                yield to_batch(rows, ["name", "shingles"], [pa.int64(), pa.binary()])
+
+    return held.mapInArrow(run, "name long, shingles binary")
 
-    schema = "shingles binary, name long, size long, " + ", ".join(f"{s} long" for s in SKETCH)
-    return held.mapInArrow(run, schema).dropDuplicates(["name"])
 
+def may_be_similar(first: str, second: str) -> Column:
+    """Whether two outlines allow a link: sets this similar differ in at most a seventh of their sizes' sum."""
+    bits = sum((F.bit_count(F.col(f"{first}.{s}").bitwiseXOR(F.col(f"{second}.{s}"))) for s in SKETCH), F.lit(0))
+    return 7 * bits <= F.col(f"{first}.n_shingles") + F.col(f"{second}.n_shingles")
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose sets' intersection is at least ``percent`` of their union."""
+
+def similar_pairs(pairs: DataFrame, rows: DataFrame, outlines: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose sets' intersection is at least ``percent`` of their union.
+
+    Only the sets of these pairs are made again from their texts.
+    """
+    named = pairs.select(F.col("a").alias("name")).unionByName(pairs.select(F.col("b").alias("name"))).distinct()
+    sets = sets_of(rows, named.join(outlines, "name").select("id", "name"), words).checkpoint()
     first = sets.select(F.col("name").alias("a"), F.col("shingles").alias("first"))
     second = sets.select(F.col("name").alias("b"), F.col("shingles").alias("second"))
 
@@ -326,32 +336,32 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     surveyed = survey(rows, words).checkpoint()
-    profile = surveyed.where("part is null").select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("name")).alias("name"))
+    profile = surveyed.where("part is null").withColumn("name", F.when(F.col("id").isNotNull(), F.col("name")))
     costs = shingle_costs(surveyed.where("part is not null"))
     entries = indexed_sets(rows.where("id is not null").select("text"), words, costs, shards)
     groups = candidate_groups(entries.repartitionById(shards, F.col("shard"))).checkpoint()
 
-    firsts = profile.where("name is not null").groupBy("name").agg(F.min("id").alias("id"))
-    members = groups.select("group", F.col("member").alias("name"), "large").unionByName(groups.select("group", F.col("leader").alias("name"), "large")).distinct()
-    sets = sets_of(rows, members.select("name").distinct().join(firsts, "name").select("id", "name"), words).checkpoint()
+    outline = [F.any_value(c).alias(c) for c in ("n_shingles", *SKETCH)]
+    outlines = profile.where("name is not null").groupBy("name").agg(F.min("id").alias("id"), *outline).checkpoint()
     pairs = groups.where("close").select(F.col("leader").alias("a"), F.col("member").alias("b")).distinct()
-    links = similar_pairs(pairs, sets, PERCENT).checkpoint()
+    pairs = pairs.join(outlines.alias("x"), F.col("a") == F.col("x.name")).join(outlines.alias("y"), F.col("b") == F.col("y.name"))
+    pairs = pairs.where(may_be_similar("x", "y")).select("a", "b").checkpoint()
+    links = similar_pairs(pairs, rows, outlines, words, PERCENT).checkpoint()
     roots = connected_components(links)
 
-    # members of one group that are still apart
-    apart = members.where("large").join(roots.withColumnRenamed("node", "name"), "name", "left").select("group", "name", F.coalesce("root", "name").alias("root"))
+    # members of one large group that are still apart
+    large = groups.where("large")
+    members = large.select("group", F.col("member").alias("name")).unionByName(large.select("group", F.col("leader").alias("name"))).distinct()
+    apart = members.join(roots.withColumnRenamed("node", "name"), "name", "left").select("group", "name", F.coalesce("root", "name").alias("root"))
     split = apart.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("group")
-    apart = apart.join(split, "group").join(sets.drop("shingles"), "name").checkpoint()
-    pair = (F.col("x.group") == F.col("y.group")) & (F.col("x.root") < F.col("y.root"))
-    # sets this similar differ in at most a seventh of their sizes' sum
-    bits = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in SKETCH), F.lit(0))
-    across = apart.alias("x").join(apart.alias("y"), pair & (7 * bits <= F.col("x.size") + F.col("y.size")))
-    across = across.select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct()
-    more = similar_pairs(across.join(pairs, ["a", "b"], "left_anti"), sets, PERCENT).checkpoint()
-    if not more.isEmpty():
-        roots = connected_components(links.unionByName(more))
-
-    named = firsts.join(roots.withColumnRenamed("node", "name"), "name", "left").select("name", "id", F.coalesce("root", "name").alias("root"))
+    apart = apart.join(split, "group").join(outlines, "name").checkpoint()
+    across = (F.col("x.group") == F.col("y.group")) & (F.col("x.root") < F.col("y.root")) & may_be_similar("x", "y")
+    others = apart.alias("x").join(apart.alias("y"), across).select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"))
+    others = others.distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
+    if not others.isEmpty():
+        roots = connected_components(links.unionByName(similar_pairs(others, rows, outlines, words, PERCENT)).checkpoint())
+
+    named = outlines.join(roots.withColumnRenamed("node", "name"), "name", "left").select("name", "id", F.coalesce("root", "name").alias("root"))
     smallest = named.groupBy("root").agg(F.min("id").alias("component_id"))
     component = named.join(smallest, "root").select("name", "component_id")
     found = profile.join(component, "name", "left")
