@@ -61,7 +61,6 @@ GROUPS = T.StructType(
     [
         *(T.StructField(name, T.LongType()) for name in ("group", "leader", "member")),
         T.StructField("close", T.BooleanType()),
-        T.StructField("large", T.BooleanType()),
     ]
 )
 SURVEY = T.StructType(
@@ -226,7 +225,7 @@ def indexed_sets(texts: DataFrame, words: int, costs: np.ndarray, shards: int) -
 
 
 def shard_groups(keys: np.ndarray, names: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """``group, leader, member, close, large`` of the sets that share a key of one index shard."""
+    """``group, leader, member, close`` of the sets that share a key of one index shard."""
     order = np.argsort(keys, kind="stable")
     same = keys[order][1:] == keys[order][:-1]
     order = order[np.append(same, False) | np.append(False, same)]
@@ -244,15 +243,14 @@ def shard_groups(keys: np.ndarray, names: np.ndarray, sizes: np.ndarray) -> Iter
     first = np.repeat(starts, count)
     held = np.repeat(once, count) & (np.arange(len(keys)) != first)
     small, big = np.minimum(sizes, sizes[first]), np.maximum(sizes, sizes[first])
-    found = [np.repeat(group, count), names[first], names, 4 * small >= 3 * big, np.repeat(count > 2, count)]
+    found = [np.repeat(group, count), names[first], names, 4 * small >= 3 * big]
     yield from (column[held] for column in found)
 
 
 def candidate_groups(entries: DataFrame) -> DataFrame:
     """Sets that share an index entry, each beside the first of its group.
 
-    ``close`` says that their sizes allow a link, ``large`` that the group has
-    more than two members.
+    ``close`` says that their sizes allow a link.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,8 +263,8 @@ def candidate_groups(entries: DataFrame) -> DataFrame:
                 columns[2].append(np.repeat(np.frombuffer(sizes, np.int64), counts))
         joined = [np.concatenate(c) for c in columns]
         columns.clear()
-        group, leader, member, close, large = shard_groups(*joined)
-        arrays = [pa.array(c.view(np.int64)) for c in (group, leader, member)] + [pa.array(close), pa.array(large)]
+        group, leader, member, close = shard_groups(*joined)
+        arrays = [pa.array(c.view(np.int64)) for c in (group, leader, member)] + [pa.array(close)]
         yield pa.RecordBatch.from_arrays(arrays, names=GROUPS.names)
 
     return entries.mapInArrow(run, GROUPS)
@@ -345,13 +343,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     outlines = profile.where("name is not null").groupBy("name").agg(F.min("id").alias("id"), *outline).checkpoint()
     pairs = groups.where("close").select(F.col("leader").alias("a"), F.col("member").alias("b")).distinct()
     pairs = pairs.join(outlines.alias("x"), F.col("a") == F.col("x.name")).join(outlines.alias("y"), F.col("b") == F.col("y.name"))
-    pairs = pairs.where(may_be_similar("x", "y")).select("a", "b").checkpoint()
+    pairs = pairs.where(may_be_similar("x", "y")).groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
     links = similar_pairs(pairs, rows, outlines, words, PERCENT).checkpoint()
     roots = connected_components(links)
 
-    # members of one large group that are still apart
-    large = groups.where("large")
-    members = large.select("group", F.col("member").alias("name")).unionByName(large.select("group", F.col("leader").alias("name"))).distinct()
+    # members of one group that are still apart
+    members = groups.select("group", F.col("member").alias("name")).unionByName(groups.select("group", F.col("leader").alias("name"))).distinct()
     apart = members.join(roots.withColumnRenamed("node", "name"), "name", "left").select("group", "name", F.coalesce("root", "name").alias("root"))
     split = apart.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("group")
     apart = apart.join(split, "group").join(outlines, "name").checkpoint()
