@@ -228,7 +228,7 @@ def shard_groups(keys: np.ndarray, names: np.ndarray, sizes: np.ndarray) -> Iter
     """``group, leader, member, close`` of the sets that share a key of one index shard."""
     order = np.argsort(keys, kind="stable")
     same = keys[order][1:] == keys[order][:-1]
-    order = order[np.append(same, False) | np.append(False, same)]
+    order = order[(np.append(same, False) | np.append(False, same))[: len(order)]]
     order = order[np.lexsort((names[order], keys[order]))]
     keys, names, sizes = keys[order], names[order], sizes[order]
     new = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))[: len(keys)]
