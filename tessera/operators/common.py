@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def kept_for_job(df: DataFrame) -> DataFrame:
+    """``df`` persisted for the branches of one job.
+
+    Spark serves any equal plan from its cache, so a later job over the same
+    path would get this job's rows even if files have arrived since.  A mark of
+    its own in the plan keeps each job to its own copy.
+    """
+    return df.withColumn("_job", F.lit(uuid.uuid4().hex)).persist(StorageLevel.MEMORY_AND_DISK).drop("_job")
+
+
 def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else None.
 

@@ -130,7 +130,7 @@ def first_target_candidates(posts: DataFrame, targets: DataFrame, key: str = "bu
     owners = (
         target_postings(posts, targets.select("tile", "priority"), broadcast)
         .groupBy("band", key)
-        .agg(F.min_by("tile", "priority").alias("target"))
+        .agg(F.min_by("tile", F.struct("priority", "tile")).alias("target"))
     )
     near = posts.join(_small(owners, broadcast), ["band", key]).where(F.col("tile") != F.col("target"))
     return near.select("target", F.col("tile").alias("candidate")).distinct()

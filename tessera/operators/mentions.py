@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import NON_WORD_CLASS, WORD_CLASS, collapse_ws
@@ -187,6 +188,15 @@ def regex_term(term: str) -> bool:
     return any(c in REGEX_SYNTAX for c in term)
 
 
+def valid_pattern(spark: SparkSession, term: str) -> bool:
+    """Whether a dictionary entry can be used as a regular expression as it stands."""
+    try:
+        spark._jvm.java.util.regex.Pattern.compile(f"(?iu){BOUNDARY}(?:{term}){BOUNDARY}")
+    except IllegalArgumentException:
+        return False
+    return True
+
+
 def post_industry_mentions_regex(posts: DataFrame, terms: list[str]) -> DataFrame:
     """``file_id, seq, ym, industry, n`` with each entry used unescaped as a regular expression.
 

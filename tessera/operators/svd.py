@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.mllib.common import callMLlibFunc
@@ -27,6 +26,8 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.common import kept_for_job
+
 K = 10
 RCOND = 1e-9
 
@@ -79,7 +80,7 @@ def right_singular_vectors(spark: SparkSession, z: DataFrame, col: str, k: int =
 
 def svd_embed(spark: SparkSession, df: DataFrame, id_col: str, z_col: str, k: int = K, rcond: float = RCOND) -> DataFrame:
     """``<id_col>, u``: each row's entries of the first k' = min(k, rank) left singular vectors."""
-    z = df.select(id_col, F.col(z_col).cast("array<double>").alias("z")).persist(StorageLevel.MEMORY_AND_DISK)
+    z = kept_for_job(df.select(id_col, F.col(z_col).cast("array<double>").alias("z")))
     has_signal = z.where(F.exists("z", lambda x: F.abs(x) > 0)).limit(1).count() > 0
     v = right_singular_vectors(spark, z, "z", k, rcond) if has_signal else np.zeros((0, 0))
     k_found = v.shape[1]
@@ -89,9 +90,7 @@ def svd_embed(spark: SparkSession, df: DataFrame, id_col: str, z_col: str, k: in
     with_basis = z.select(id_col, "z", basis.select("v").scalar().alias("_v"))
     # Projections Z v_j (k numbers per row) are used twice: for the singular
     # values and for U; keeping them avoids a second pass of n x d x k products.
-    raw = with_basis.select(
-        id_col, F.transform(F.col("_v"), lambda v: _dot(F.col("z"), v)).alias("w")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = kept_for_job(with_basis.select(id_col, F.transform(F.col("_v"), lambda v: _dot(F.col("z"), v)).alias("w")))
     # Column norms (the singular values) and the sign of each column's largest entry.
     per_col = raw.select(F.posexplode("w").alias("j", "x")).groupBy("j").agg(
         F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("sigma"),
@@ -105,7 +104,7 @@ def svd_embed(spark: SparkSession, df: DataFrame, id_col: str, z_col: str, k: in
     def scaled(j: Column) -> Column:
         e = F.get(c, j)
         sign = F.when(e["sign"] < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-        return F.struct((e["sigma"] > top * rcond).alias("keep"), (F.get(F.col("w"), j) / e["sigma"] * sign).alias("u"))
+        return F.struct((e["sigma"] > top * rcond).alias("keep"), (F.try_divide(F.get(F.col("w"), j), e["sigma"]) * sign).alias("u"))
 
     entries = F.filter(F.transform(F.sequence(F.lit(0), F.lit(k_found - 1)), scaled), lambda e: e["keep"])
     # ``w`` is referenced outside the lambda too, so it is computed once per row, not once per column.

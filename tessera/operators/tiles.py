@@ -20,8 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,8 +59,7 @@ def scene_status(scenes: DataFrame, tile: int = TILE, lengths: DataFrame | None
     ``no_raster``, ``bad_size`` (sides not positive multiples of ``tile`` or a
     raster of the wrong length), ``superseded`` (another valid row of the same
     file name has a later ``modified``, or the same and a larger ``scene_id``).
-    Only metadata is shuffled: the latest delivery is a max aggregate per file
-    name, which combines map-side even when one file name is delivered often.
+    Only metadata is shuffled, once, and the raster lengths are measured once.
     ``lengths`` (``scene_id, n_bytes``) gives raster lengths already measured
     by a pass over the rasters (:func:`raster_pass`); without it the lengths
     are read here.
@@ -74,19 +72,11 @@ def scene_status(scenes: DataFrame, tile: int = TILE, lengths: DataFrame | None
     early = F.when(F.col("n_bytes").isNull(), F.lit("no_raster")).when(
         ~_size_ok(F.col("height"), F.col("width"), F.col("n_bytes"), tile), F.lit("bad_size")
     )
-    # The small metadata rows are kept for both uses below, so the raster
-    # lengths are measured once.
-    meta = meta.select("*", early.alias("early")).persist(StorageLevel.MEMORY_AND_DISK)
-    latest = (
-        meta.where(F.col("early").isNull())
-        .groupBy("file_name")
-        .agg(F.max(F.struct("modified", "scene_id")).alias("latest"))
-        .select(F.col("latest.scene_id").alias("kept_id"))
-    )
-    joined = meta.join(latest, meta["scene_id"] == latest["kept_id"], "left")
-    reason = F.coalesce(F.col("early"), F.when(F.col("kept_id").isNull(), F.lit("superseded")))
-    status = joined.select("scene_id", "path", "file_name", "modified", "height", "width", reason.alias("reason"))
-    return status.persist(StorageLevel.MEMORY_AND_DISK)
+    usable = F.when(F.col("early").isNull(), F.struct("modified", "scene_id"))
+    latest = F.max(usable).over(Window.partitionBy("file_name"))
+    meta = meta.select("*", early.alias("early")).select("*", latest["scene_id"].alias("kept_id"))
+    reason = F.coalesce(F.col("early"), F.when(F.col("kept_id") != F.col("scene_id"), F.lit("superseded")))
+    return meta.select(*columns, reason.alias("reason"))
 
 
 def scene_rejects(status: DataFrame) -> DataFrame:

@@ -91,7 +91,8 @@ def industry_mentions_raw_regex(spark: SparkSession, folder: str) -> DataFrame:
 
     Entries without regular-expression syntax mean the same either way and go
     through the join-based matcher; the others are matched as patterns, keyed by
-    the text they matched.
+    the text they matched.  Entries that are no valid pattern are left out;
+    :func:`industry_pattern_rejects` lists them.
     """
     files = _files(spark, folder)
     dictionary = m.industry_dictionary(files.select("file_name"))
@@ -99,7 +100,7 @@ def industry_mentions_raw_regex(spark: SparkSession, folder: str) -> DataFrame:
     literal = dictionary.where(~F.col("industry").rlike(r"[.^$*+?{}\[\]\\|()]"))
     pattern_rows = dictionary.where(F.col("industry").rlike(r"[.^$*+?{}\[\]\\|()]"))
     parts = [m.post_industry_mentions(posts, shared_dictionary(literal))]
-    patterns = sorted(r["industry"] for r in pattern_rows.toLocalIterator())
+    patterns = sorted(r["industry"] for r in pattern_rows.toLocalIterator() if m.valid_pattern(spark, r["industry"]))
     for i in range(0, len(patterns), REGEX_TERMS_PER_PASS):
         parts.append(m.post_industry_mentions_regex(posts, patterns[i : i + REGEX_TERMS_PER_PASS]))
     merged = parts[0]
@@ -108,6 +109,14 @@ def industry_mentions_raw_regex(spark: SparkSession, folder: str) -> DataFrame:
     return m.mentions_by_month(merged)
 
 
+def industry_pattern_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary entries with regular-expression syntax that are no valid pattern."""
+    dictionary = m.industry_dictionary(_files(spark, folder).select("file_name"))
+    entries = dictionary.where(F.col("industry").rlike(r"[.^$*+?{}\[\]\\|()]"))
+    rejects = [(r["industry"],) for r in entries.toLocalIterator() if not m.valid_pattern(spark, r["industry"])]
+    return spark.createDataFrame(rejects, "industry string")
+
+
 def blog_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Every output of the blog job: ``industry_dictionary``, ``post_rejects``, ``industry_month_series``."""
     files = _files(spark, folder)

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import lsh, svd
 from tessera.operators import tiles as t
-from tessera.operators.common import checked_broadcast
+from tessera.operators.common import checked_broadcast, kept_for_job
 from tessera.session import shared_checkpoint_dir
 from tessera.sources.scenes import query_tiles, scenes
 
@@ -121,7 +120,7 @@ def tile_blocks(spark: SparkSession, folder: str, res: Resolution = DEFAULT, gri
     if grid is not None:
         rasters = accepted_rasters(spark, folder, grid.select("scene_id"))
         return _named(t.scene_block_sums(rasters, factor=res.factor), grid)
-    scanned = t.raster_pass(scenes(spark, folder), factor=res.factor).persist(StorageLevel.MEMORY_AND_DISK)
+    scanned = kept_for_job(t.raster_pass(scenes(spark, folder), factor=res.factor))
     lengths = scanned.where(F.col("tile_no").isNull()).select("scene_id", "n_bytes")
     accepted = t.accepted_scenes(t.scene_status(scenes(spark, folder), lengths=lengths))
     blocks = scanned.where(F.col("tile_no").isNotNull()).select("scene_id", "tile_no", "blocks")
@@ -139,7 +138,7 @@ def tile_features(spark: SparkSession, folder: str, res: Resolution = DEFAULT, g
 
 def persisted_features(spark: SparkSession, folder: str, res: Resolution = DEFAULT) -> DataFrame:
     """Tile features kept for reuse by the branches of one job (recomputed if an executor is lost)."""
-    return tile_features(spark, folder, res).persist(StorageLevel.MEMORY_AND_DISK)
+    return kept_for_job(tile_features(spark, folder, res))
 
 
 def block_downscale(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,14 +21,3 @@ def spark():
 def data_dir():
     """Folder holding the sf0.001, sf0.01, sf0.1 and odd table folders."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def rows(df):
-    """Collected rows as plain tuples (nested rows and lists become tuples)."""
-
-    def plain(v):
-        if isinstance(v, (list, tuple)):
-            return tuple(plain(x) for x in v)
-        return v
-
-    return [plain(tuple(r)) for r in df.collect()]

@@ -8,7 +8,7 @@ import zlib
 
 import numpy as np
 
-from conftest import rows
+from plain_rows import rows
 from tessera.operators import tiles as tile_ops
 from tessera.plans import blog_jobs
 from tessera.sources.blogs import read_blog_folder

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pandas as pd
 
-from conftest import rows
+from plain_rows import rows
 from tessera.operators import mentions as m
 from tessera.plans import blog_jobs
 

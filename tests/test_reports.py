@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import rows
+from plain_rows import rows
 from tessera.plans import blog_jobs, image_jobs, set_jobs, text_jobs
 from tessera.plans.reports import write_reports
 

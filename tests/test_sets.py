@@ -7,7 +7,7 @@ import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import rows
+from plain_rows import rows
 from tessera.operators import mapreduce as mr
 from tessera.operators import sets
 from tessera.plans import mapreduce_jobs
@@ -18,17 +18,17 @@ SCHEMA = "record_id long, tag string, elements array<string>"
 # empty arrays, NULL elements, repeats inside a record, an element shared by
 # two R records, case and leading-space variants.
 ODD_RECORDS = [
-    (1, "R", ["apple", "orange", "pear", "blueberry"]),
-    (2, "S", ["pear", "orange", "strawberry", "fig", "tangerine"]),
-    (3, "R", ["kiwi", "kiwi", None, "Apple", " apple"]),
+    (1, "R", ["copper", "zinc", "tin", "cobalt"]),
+    (2, "S", ["tin", "zinc", "silver", "iron"]),
+    (3, "R", ["nickel", "nickel", None, "Copper", " copper"]),
     (4, "R", ["lime", "plum"]),
     (5, "R", ["lime"]),
     (6, "S", None),
     (7, "S", []),
     (8, None, ["melon"]),
     (9, "r", ["grape"]),
-    (10, "S ", ["apple"]),
-    (11, "T", ["fig", "date"]),
+    (10, "S ", ["copper"]),
+    (11, "T", ["iron", "lead"]),
     (12, "S", [None, "plum"]),
 ]
 
@@ -56,7 +56,7 @@ def python_difference(data):
 
 def test_literal_pair_golden(spark):
     got = {e for (e,) in rows(sets.set_difference(records(spark, ODD_RECORDS[:2])))}
-    assert got == {"apple", "blueberry"}
+    assert got == {"copper", "cobalt"}
 
 
 def test_set_difference_and_grouped(spark):
@@ -77,7 +77,7 @@ def test_exclusive_members_variants(spark):
     assert "lime" not in got  # held by two R records
     listed = {e for (e,) in rows(sets.exclusive_members_listed(records(spark)))}
     assert listed == {e for e, tags in per_occurrence.items() if tags == ["R"]}
-    assert "kiwi" in got and "kiwi" not in listed  # repeated inside one record
+    assert "nickel" in got and "nickel" not in listed  # repeated inside one record
     assert listed <= got <= python_difference(ODD_RECORDS)
 
 

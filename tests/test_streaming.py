@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from plain_rows import rows
 from tessera.operators import mentions as m
 from tessera.operators import words
 from tessera.streaming import arrivals

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import rows
+from plain_rows import rows
 from tessera.operators import tiles as tile_ops
 from tessera.plans import image_jobs as ij
 
