@@ -66,6 +66,7 @@ GROUPS = T.StructType(
 SURVEY = T.StructType(
     [
         *(T.StructField(name, T.LongType()) for name in ("id", "n_shingles", "name", *SKETCH)),
+        T.StructField("sketch", T.BinaryType()),
         T.StructField("part", T.IntegerType()),
         T.StructField("counts", T.BinaryType()),  # int64 each
     ]
@@ -151,6 +152,30 @@ def sketches(sets: ShingleSets) -> np.ndarray:
     return np.packbits(odd).view(np.int64).reshape(-1, len(SKETCH))
 
 
+def scaled_sketches(sets: ShingleSets) -> pa.Array:
+    """The same with as many bits as each set's size asks for, one to two for each shingle.
+
+    The number of bits is a power of two, so the longer of two sketches can be
+    folded to the length of the other.
+    """
+    bits = np.maximum(np.int64(1) << np.frexp(np.maximum(sets.sizes, 1))[1].astype(np.int64), 8)
+    first = np.append(0, np.cumsum(bits))
+    place = first[sets.rows] + ((mix(sets.shingles) >> np.uint64(32)).astype(np.int64) & (bits[sets.rows] - 1))
+    count = np.zeros(first[-1], np.uint8)
+    np.add.at(count, place, np.uint8(1))
+    buffers = [None, pa.py_buffer((first // 8).astype(np.int32)), pa.py_buffer(np.packbits(count & 1))]
+    return pa.Array.from_buffers(pa.binary(), len(bits), buffers)
+
+
+def differing_bits(x: np.ndarray, y: np.ndarray) -> int:
+    """In how many bits two scaled sketches differ, the longer one folded."""
+    while len(x) != len(y):
+        if len(x) < len(y):
+            x, y = y, x
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def survey(rows: DataFrame, words: int) -> DataFrame:
     """One pass over ``id, text``: outline of each document's set, and each task's counts of shingles.
 
@@ -168,10 +193,10 @@ def survey(rows: DataFrame, words: int) -> DataFrame:
                 empty = [pa.nulls(n, t) for t in (pa.int32(), pa.binary())]
                 names = pa.array(sets.names.view(np.int64), mask=sets.sizes == 0)
                 bits = map(pa.array, sketches(sets).T)
-                yield pa.RecordBatch.from_arrays([ids.slice(first, n), pa.array(sets.sizes), names, *bits, *empty], names=SURVEY.names)
+                yield pa.RecordBatch.from_arrays([ids.slice(first, n), pa.array(sets.sizes), names, *bits, scaled_sketches(sets), *empty], names=SURVEY.names)
         if counts.any():
-            parts = [(*[None] * (3 + len(SKETCH)), k, part.tobytes()) for k, part in enumerate(counts.reshape(COST_PARTS, -1))]
-            yield to_batch(parts, SURVEY.names, [*[pa.int64()] * (3 + len(SKETCH)), pa.int32(), pa.binary()])
+            parts = [(*[None] * (4 + len(SKETCH)), k, part.tobytes()) for k, part in enumerate(counts.reshape(COST_PARTS, -1))]
+            yield to_batch(parts, SURVEY.names, [*[pa.int64()] * (3 + len(SKETCH)), pa.binary(), pa.int32(), pa.binary()])
 
     return rows.mapInArrow(run, SURVEY)
 
@@ -294,11 +319,33 @@ def may_be_similar(first: str, second: str) -> Column:
     return 7 * bits <= F.col(f"{first}.n_shingles") + F.col(f"{second}.n_shingles")
 
 
-def similar_pairs(pairs: DataFrame, rows: DataFrame, outlines: DataFrame, words: int, percent: int) -> DataFrame:
+def pairs_by_sketch(pairs: DataFrame, profile: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose scaled sketches allow a link; few others of any size are left."""
+    named = pairs.select(F.col("a").alias("name")).unionByName(pairs.select(F.col("b").alias("name"))).distinct()
+    wanted = named.join(outlines, "name").select("id", "name").checkpoint()
+    few = checked_broadcast(wanted, BROADCAST_SETS)
+    held = profile.select("id", "name", "n_shingles", "sketch").join(wanted if few is None else few, ["id", "name"])
+    first = held.select(F.col("name").alias("a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("first"))
+    second = held.select(F.col("name").alias("b"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("second"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy()
+            sketched = zip(batch.column(3), batch.column(4))
+            bits = [differing_bits(*(np.frombuffer(s.as_buffer(), np.uint8) for s in both)) for both in sketched]
+            yield batch.select([0, 1]).filter(pa.array(7 * np.array(bits, np.int64) <= sizes))
+
+    joined = pairs.join(first, "a").join(second, "b").select("a", "b", F.expr("n_a + n_b"), "first", "second")
+    return joined.mapInArrow(run, "a long, b long").distinct().checkpoint()
+
+
+def similar_pairs(pairs: DataFrame, rows: DataFrame, profile: DataFrame, outlines: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose sets' intersection is at least ``percent`` of their union.
 
-    Only the sets of these pairs are made again from their texts.
+    Sketches rule out most pairs; only the sets of the others are made again
+    from their texts and compared.
     """
+    pairs = pairs_by_sketch(pairs, profile, outlines)
     named = pairs.select(F.col("a").alias("name")).unionByName(pairs.select(F.col("b").alias("name"))).distinct()
     sets = sets_of(rows, named.join(outlines, "name").select("id", "name"), words).checkpoint()
     first = sets.select(F.col("name").alias("a"), F.col("shingles").alias("first"))
@@ -344,7 +391,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     pairs = groups.where("close").select(F.col("leader").alias("a"), F.col("member").alias("b")).distinct()
     pairs = pairs.join(outlines.alias("x"), F.col("a") == F.col("x.name")).join(outlines.alias("y"), F.col("b") == F.col("y.name"))
     pairs = pairs.where(may_be_similar("x", "y")).groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
-    links = similar_pairs(pairs, rows, outlines, words, PERCENT).checkpoint()
+    links = similar_pairs(pairs, rows, profile, outlines, words, PERCENT).checkpoint()
     roots = connected_components(links)
 
     # members of one group that are still apart
@@ -356,7 +403,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     others = apart.alias("x").join(apart.alias("y"), across).select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"))
     others = others.distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
     if not others.isEmpty():
-        roots = connected_components(links.unionByName(similar_pairs(others, rows, outlines, words, PERCENT)).checkpoint())
+        roots = connected_components(links.unionByName(similar_pairs(others, rows, profile, outlines, words, PERCENT)).checkpoint())
 
     named = outlines.join(roots.withColumnRenamed("node", "name"), "name", "left").select("name", "id", F.coalesce("root", "name").alias("root"))
     smallest = named.groupBy("root").agg(F.min("id").alias("component_id"))
