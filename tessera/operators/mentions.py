@@ -18,9 +18,10 @@ the whole term and its boundary rules.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import NON_WORD_CLASS, WORD_CLASS, collapse_ws
@@ -222,6 +223,21 @@ def mentions_by_month(mentions: DataFrame) -> DataFrame:
     return dated.groupBy("industry", "ym").agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def mentions_by_owner(files: DataFrame, mentions_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``blogger_industry, industry, n, n_posts, share``: mentions by the industry of who wrote them.
+
+    The writer's industry travels in the key of each file, so mentions are not
+    joined back to files; files without an industry are left out.
+    """
+    owner = F.lower(name_field(F.col("file_name")))
+    key = F.struct(owner.alias("owner"), F.monotonically_increasing_id().alias("file"))
+    owned = files.where(F.length(owner) > 0).select(key.alias("file_id"), "file_name", "content")
+    found = mentions_of(owned).groupBy(F.col("file_id.owner").alias("blogger_industry"), "industry")
+    counts = found.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_posts"))
+    total = F.sum("n").over(Window.partitionBy("blogger_industry"))
+    return counts.select("*", (F.col("n") / total).alias("share"))
+
+
 def month_series(by_month: DataFrame) -> DataFrame:
     """``industry, series``: the (ym, n) pairs of each term sorted by ym (one per month)."""
     return by_month.groupBy("industry").agg(

@@ -52,7 +52,9 @@ def _size_ok(height: Column, width: Column, n_bytes: Column, tile: int) -> Colum
     )
 
 
-def scene_status(scenes: DataFrame, tile: int = TILE, lengths: DataFrame | None = None) -> DataFrame:
+def scene_status(
+    scenes: DataFrame, tile: int = TILE, lengths: DataFrame | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """``scene_id, path, file_name, modified, height, width, reason`` for every scene row.
 
     ``reason`` is NULL for an accepted row, else the first that applies:
@@ -62,9 +64,9 @@ def scene_status(scenes: DataFrame, tile: int = TILE, lengths: DataFrame | None
     Only metadata is shuffled, once, and the raster lengths are measured once.
     ``lengths`` (``scene_id, n_bytes``) gives raster lengths already measured
     by a pass over the rasters (:func:`raster_pass`); without it the lengths
-    are read here.
+    are read here.  ``carry`` names further small columns to keep.
     """
-    columns = ["scene_id", "path", "file_name", "modified", "height", "width"]
+    columns = ["scene_id", "path", "file_name", "modified", "height", "width", *carry]
     if lengths is None:
         meta = scenes.select(*columns, F.octet_length("raster").alias("n_bytes"))
     else:

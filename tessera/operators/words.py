@@ -8,7 +8,7 @@ combines repeats inside a line before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
@@ -56,6 +56,20 @@ def term_frequency(lines: DataFrame) -> DataFrame:
     return tokens.groupBy("line_id", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def distinctive_words(lines: DataFrame, top: int = 10) -> DataFrame:
+    """``doc, rank, word, n, n_docs, score``: the ``top`` words that set each document apart.
+
+    The score is a word's count in the document times the logarithm of the
+    number of documents over those that hold the word; ties go by word.
+    """
+    counts = lines.select("doc", F.explode(word_tokens(F.col("line"))).alias("word")).groupBy("doc", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
+    n_all = counts.select("doc").distinct().agg(F.count(F.lit(1)).alias("n")).scalar()
+    scored = counts.join(spread, "word").select("*", F.round(F.col("n") * F.ln(n_all / F.col("n_docs")), 6).alias("score"))
+    place = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("score"), "word"))
+    return scored.select("*", place.alias("rank")).where(F.col("rank") <= top).select("doc", "rank", "word", "n", "n_docs", "score")
+
+
 def additive_buckets(words: DataFrame, column: str = "word") -> DataFrame:
     """``word, code_sum, bucket_3, bucket_128`` for each row of distinct words."""
     code_sum = code_point_sum(F.col(column))
@@ -103,6 +117,21 @@ SELECT word, count(*)::BIGINT AS n FROM (
 ) WHERE word <> '' GROUP BY word
 """
 
+DISTINCTIVE_WORDS_SQL = f"""
+WITH counts AS (
+  SELECT doc, word, count(*)::BIGINT AS n FROM (
+    SELECT doc, unnest(regexp_split_to_array(lower(regexp_replace(line, '{SQL_PUNCT}', ' ', 'g')), '{SQL_WS}+')) AS word
+    FROM text_lines
+  ) WHERE word <> '' GROUP BY doc, word
+), scored AS (
+  SELECT doc, word, n, count(*) OVER (PARTITION BY word) AS n_docs,
+         round(n * ln((SELECT count(DISTINCT doc) FROM counts) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+)
+SELECT doc, CAST(row_number() OVER (PARTITION BY doc ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, n_docs, score
+FROM scored QUALIFY rank <= 10
+"""
+
 TERM_FREQUENCY_SQL = f"""
 SELECT line_id, word, count(*)::BIGINT AS n FROM (
   SELECT line_id, unnest(regexp_split_to_array(lower(regexp_replace(line, '{SQL_PUNCT}', ' ', 'g')), '{SQL_WS}+')) AS word

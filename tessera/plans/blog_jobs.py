@@ -69,6 +69,11 @@ def industry_mentions_case_folded(spark: SparkSession, folder: str) -> DataFrame
     return m.mentions_by_month(mentions_of(_files(spark, folder), fold_case=True))
 
 
+def industry_cross_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which industries the bloggers of each industry write about, with each term's share of their mentions."""
+    return m.mentions_by_owner(_files(spark, folder), mentions_of)
+
+
 def industry_series_of(files: DataFrame) -> DataFrame:
     """The whole job over a whole-file read: one monthly series per mentioned term."""
     dictionary = shared_dictionary(m.industry_dictionary(files.select("file_name")))

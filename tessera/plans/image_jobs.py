@@ -18,7 +18,7 @@ from tessera.operators import lsh, svd
 from tessera.operators import tiles as t
 from tessera.operators.common import checked_broadcast, kept_for_job
 from tessera.session import shared_checkpoint_dir
-from tessera.sources.scenes import query_tiles, scenes
+from tessera.sources.scenes import decoded_archives, query_tiles, scene_archives, scenes, tiff_zip_decoder
 
 # Scene id lists up to this size are pushed into the scene scan as a filter, so
 # Parquet row groups of other scenes are skipped (lookups of a few query tiles).
@@ -120,16 +120,25 @@ def tile_blocks(spark: SparkSession, folder: str, res: Resolution = DEFAULT, gri
     if grid is not None:
         rasters = accepted_rasters(spark, folder, grid.select("scene_id"))
         return _named(t.scene_block_sums(rasters, factor=res.factor), grid)
-    scanned = kept_for_job(t.raster_pass(scenes(spark, folder), factor=res.factor))
+    return tile_blocks_of(scenes(spark, folder), res)
+
+
+def tile_blocks_of(rows: DataFrame, res: Resolution = DEFAULT) -> DataFrame:
+    """``tile, scene_id, tile_no, blocks`` for all accepted tiles of any scene rows."""
+    scanned = kept_for_job(t.raster_pass(rows, factor=res.factor))
     lengths = scanned.where(F.col("tile_no").isNull()).select("scene_id", "n_bytes")
-    accepted = t.accepted_scenes(t.scene_status(scenes(spark, folder), lengths=lengths))
+    accepted = t.accepted_scenes(t.scene_status(rows, lengths=lengths))
     blocks = scanned.where(F.col("tile_no").isNotNull()).select("scene_id", "tile_no", "blocks")
     return _named(blocks, t.tile_grid(accepted))
 
 
 def tile_features(spark: SparkSession, folder: str, res: Resolution = DEFAULT, grid: DataFrame | None = None) -> DataFrame:
     """``tile, scene_id, features, signature`` for every accepted tile."""
-    blocks = tile_blocks(spark, folder, res, grid)
+    return features_of(tile_blocks(spark, folder, res, grid), res)
+
+
+def features_of(blocks: DataFrame, res: Resolution = DEFAULT) -> DataFrame:
+    """``tile, scene_id, features, signature`` from block sums."""
     features = blocks.select(
         "tile", "scene_id", t.ternary_features(F.col("blocks"), res.grid, res.factor * res.factor).alias("features")
     )
@@ -310,8 +319,12 @@ def _distances(pairs: DataFrame, embedding: DataFrame, left: str, right: str) ->
 
 
 def _ranked_distances(spark: SparkSession, folder: str, res: Resolution) -> DataFrame:
-    features = persisted_features(spark, folder, res)
-    queries, small = _queries(spark, folder)
+    return ranked_distances_of(spark, persisted_features(spark, folder, res), query_tiles(spark, folder), res)
+
+
+def ranked_distances_of(spark: SparkSession, features: DataFrame, queries: DataFrame, res: Resolution = DEFAULT) -> DataFrame:
+    """Embedding distances from query tiles to their LSH candidates, given the features of all tiles."""
+    small = checked_broadcast(queries, BROADCAST_QUERIES) is not None
     posts = lsh.postings(features.select("tile", "signature"), bands=res.bands)
     pairs = lsh.target_candidates(posts, queries, broadcast=small)
     ranked = _distances(pairs, _embedding(spark, features), "target", "candidate")
@@ -328,6 +341,39 @@ def similar_tiles_hires(spark: SparkSession, folder: str) -> DataFrame:
     return _ranked_distances(spark, folder, HIGH)
 
 
+def archive_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Scene rows decoded from the stored archive files."""
+    return decoded_archives(scene_archives(spark, folder), tiff_zip_decoder(any_case=False))
+
+
+def archive_status(rows: DataFrame, tile: int = t.TILE) -> DataFrame:
+    """Every decoded archive with its size, tiles, a digest of its pixels and whether the jobs accept it."""
+    status = t.scene_status(rows.withColumn("raster_md5", F.md5("raster")), carry=("raster_md5",))
+    usable = F.col("reason").isNull() | (F.col("reason") == "superseded")
+    n_tiles = (F.col("height") / tile).cast("int") * (F.col("width") / tile).cast("int")
+    return status.select(
+        F.col("scene_id").alias("archive_id"),
+        "path",
+        "file_name",
+        "height",
+        "width",
+        F.when(usable, n_tiles).alias("n_tiles"),
+        F.when(usable, F.col("raster_md5")).alias("raster_md5"),
+        F.coalesce("reason", F.lit("accepted")).alias("status"),
+    )
+
+
+def scene_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every file of the archive folder: accepted, or why not."""
+    return archive_status(archive_rows(spark, folder))
+
+
+def archive_tile_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """The image job from archive files to ranked distances between query tiles and their candidates."""
+    features = kept_for_job(features_of(tile_blocks_of(archive_rows(spark, folder))))
+    return ranked_distances_of(spark, features, query_tiles(spark, folder))
+
+
 def all_candidate_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Embedding distance of every unordered LSH candidate pair over all tiles."""
     features = persisted_features(spark, folder)

@@ -28,6 +28,11 @@ def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return words.line_tokens(text_lines(spark, folder).select("line_id", "line"))
 
 
+def distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set each document apart from the others."""
+    return words.distinctive_words(text_lines(spark, folder).select("doc", "line"))
+
+
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each line with ASCII punctuation replaced by spaces."""
     return words.clean_text(text_lines(spark, folder).select("line_id", "line"))

@@ -39,14 +39,15 @@ SCENE_SCHEMA = T.StructType(
 Decoder = Callable[[bytes], "tuple[int, int, bytes] | None"]
 
 
-def tiff_zip_decoder() -> Decoder:
+def tiff_zip_decoder(any_case: bool = True) -> Decoder:
     """A decoder for a ZIP archive whose first ``.tif``/``.tiff`` member is the raster.
 
     The TIFF must be a baseline, strip-organised image of 4 interleaved 8-bit
     samples per pixel (R, G, B, IR), uncompressed or Deflate-compressed
     without predictor, in either byte order.  An archive without such a member,
     or whose image does not have that layout, decodes to None (no usable
-    raster).  The decoder is built by a factory so that the function shipped
+    raster), as does a damaged one.  ``any_case`` says whether ``.TIF`` counts
+    too; without it only members ending in ``.tif`` do.  The decoder is built by a factory so that the function shipped
     to the executors is self-contained.
     """
     import io
@@ -96,11 +97,17 @@ def tiff_zip_decoder() -> Decoder:
         size = width * height * 4
         return (height, width, raster[:size]) if len(raster) >= size else None
 
+    def is_raster(name: str) -> bool:
+        return name.lower().endswith((".tif", ".tiff")) if any_case else name.endswith(".tif")
+
     def decode(content: bytes) -> tuple[int, int, bytes] | None:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
-                if member.filename.lower().endswith((".tif", ".tiff")):
-                    return tiff_raster(archive.read(member))
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                for member in archive.infolist():
+                    if is_raster(member.filename):
+                        return tiff_raster(archive.read(member))
+        except (zipfile.BadZipFile, zlib.error, struct.error, EOFError):
+            return None
         return None
 
     return decode
@@ -116,6 +123,30 @@ def query_tiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "query_tiles")
 
 
+def decoded_archives(archives: DataFrame, decoder: Decoder) -> DataFrame:
+    """Scene rows from rows of archive files (``archive_id, path, modified, length, content``).
+
+    Each archive is decoded in the task that reads it; one without a usable
+    raster keeps a NULL ``raster`` and no size.
+    """
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [decoder(bytes(content)) or (None, None, None) for content in batch["content"]]
+            heights, widths, rasters = zip(*found) if found else ((), (), ())
+            rows = batch.drop(columns="content")
+            yield rows.assign(height=pd.array(heights, "Int32"), width=pd.array(widths, "Int32"), raster=list(rasters))
+
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    files = archives.select(F.col("archive_id").alias("scene_id"), "path", name, "modified", "length", "content")
+    return files.mapInPandas(decode, SCENE_SCHEMA)
+
+
+def scene_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """``archive_id, path, modified, length, content``: the stored files of an archive folder."""
+    return read_table(spark, folder, "scene_archives")
+
+
 def read_scene_archives(
     spark: SparkSession, folder: str, decoder: Decoder, glob: str = "*.zip", recursive: bool = True
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading scene archives and blog folders from files, against the stored tables they were written from."""
 
+import hashlib
 import io
 import os
 import struct
@@ -10,7 +11,7 @@ import numpy as np
 
 from plain_rows import rows
 from tessera.operators import tiles as tile_ops
-from tessera.plans import blog_jobs
+from tessera.plans import blog_jobs, image_jobs
 from tessera.sources.blogs import read_blog_folder
 from tessera.sources.scenes import read_scene_archives, tiff_zip_decoder
 
@@ -129,3 +130,37 @@ def test_blog_folder_round_trip(spark, data_dir, tmp_path):
     from_folder = sorted(rows(blog_jobs.industry_series_of(files)))
     from_table = sorted(rows(blog_jobs.industry_month_series(spark, folder)))
     assert from_folder == from_table and from_folder
+
+
+def test_stored_archives(spark, data_dir):
+    """Status, size and pixels of each stored archive against one read of it in plain Python."""
+    folder = os.path.join(data_dir, "sf0.01")
+    decode = tiff_zip_decoder(any_case=False)
+    stored = spark.read.parquet(f"{folder}/scene_archives.parquet").collect()
+    decoded = {r["archive_id"]: decode(bytes(r["content"])) for r in stored}
+    latest = {}
+    for r in sorted(stored, key=lambda r: (r["modified"], r["archive_id"])):
+        found = decoded[r["archive_id"]]
+        if found and found[0] % 500 == 0 and found[1] % 500 == 0:
+            latest[r["path"].rsplit("/", 1)[-1]] = r["archive_id"]
+    expected = set()
+    for r in stored:
+        name = r["path"].rsplit("/", 1)[-1]
+        height, width, raster = decoded[r["archive_id"]] or (None, None, None)
+        if raster is None:
+            n_tiles, digest, status = None, None, "no_raster"
+        elif height % 500 or width % 500:
+            n_tiles, digest, status = None, None, "bad_size"
+        else:
+            n_tiles, digest = height // 500 * (width // 500), hashlib.md5(raster).hexdigest()
+            status = "accepted" if latest[name] == r["archive_id"] else "superseded"
+        expected.add((r["archive_id"], r["path"], name, height, width, n_tiles, digest, status))
+    assert set(rows(image_jobs.scene_archive_ingest(spark, folder))) == expected
+
+
+def test_damaged_archives():
+    whole = zipped({"a.tif": tiff_bytes(bytes(7 * 5 * 4), 7, 5)})
+    assert tiff_zip_decoder()(whole) == (7, 5, bytes(7 * 5 * 4))
+    assert tiff_zip_decoder()(whole[: len(whole) // 2]) is None
+    assert tiff_zip_decoder()(b"") is None
+    assert tiff_zip_decoder(any_case=False)(zipped({"a.TIF": tiff_bytes(bytes(140), 7, 5)})) is None

@@ -148,3 +148,19 @@ def test_mentions_with_join_only(spark, data_dir):
     with_set = sorted(rows(m.post_industry_mentions(posts, dictionary)))
     join_only = sorted(rows(m.post_industry_mentions(posts, dictionary, plan_first_runs=0)))
     assert with_set == join_only and with_set
+
+
+def test_mentions_by_owner(spark):
+    # made-up blogs: two writers in farming, one in law, one without an industry
+    post = "<Blog><date>1,May,2004</date> <post>{}</post></Blog>"
+    files = spark.createDataFrame(
+        [
+            (1, "1.male.20.Farming.Leo.xml", post.format("Law, law and farming")),
+            (1, "1.male.20.Farming.Leo.xml", post.format("Law, law and farming")),
+            (2, "2.female.30.Law.Leo.xml", post.format("farming")),
+            (3, "3.male", post.format("law")),
+        ],
+        "file_id long, file_name string, content string",
+    )
+    found = set(rows(m.mentions_by_owner(files, blog_jobs.mentions_of)))
+    assert found == {("farming", "law", 4, 2, 4 / 6), ("farming", "farming", 2, 2, 2 / 6), ("law", "farming", 1, 1, 1.0)}

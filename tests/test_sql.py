@@ -21,6 +21,7 @@ CASES = {
     "word_count_uncleaned": (text_jobs.word_count_uncleaned, word_ops.WORD_COUNT_UNCLEANED_SQL),
     "term_frequency": (text_jobs.term_frequency, word_ops.TERM_FREQUENCY_SQL),
     "line_tokens": (text_jobs.line_tokens, word_ops.LINE_TOKENS_SQL),
+    "distinctive_words": (text_jobs.distinctive_words, word_ops.DISTINCTIVE_WORDS_SQL),
     "clean_text": (text_jobs.clean_text, word_ops.CLEAN_TEXT_SQL),
     "collapse_ws": (text_jobs.collapse_ws, word_ops.COLLAPSE_WS_SQL),
     "additive_bucket": (text_jobs.additive_bucket, word_ops.ADDITIVE_BUCKET_SQL),
