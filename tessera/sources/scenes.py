@@ -45,8 +45,8 @@ def tiff_zip_decoder(any_case: bool = True) -> Decoder:
     The TIFF must be a baseline, strip-organised image of 4 interleaved 8-bit
     samples per pixel (R, G, B, IR), uncompressed or Deflate-compressed
     without predictor, in either byte order.  An archive without such a member,
-    or whose image does not have that layout, decodes to None (no usable
-    raster), as does a damaged one.  ``any_case`` says whether ``.TIF`` counts
+    or one that can't be read, decodes to None; an image of other bands keeps
+    its size with an empty raster, so that it is rejected for its size.  ``any_case`` says whether ``.TIF`` counts
     too; without it only members ending in ``.tif`` do.  The decoder is built by a factory so that the function shipped
     to the executors is self-contained.
     """
@@ -79,17 +79,17 @@ def tiff_zip_decoder(any_case: bool = True) -> Decoder:
             fields[tag] = struct.unpack(order + field_codes[kind] * count, raw)
         width, height = fields.get(256, (0,))[0], fields.get(257, (0,))[0]
         compression = fields.get(259, (1,))[0]
-        layout_ok = (
-            fields.get(277, (1,))[0] == 4  # samples per pixel
-            and all(bits == 8 for bits in fields.get(258, (1,)))
-            and fields.get(284, (1,))[0] == 1  # interleaved samples
+        readable = (
+            fields.get(284, (1,))[0] == 1  # interleaved samples
             and fields.get(317, (1,))[0] == 1  # no predictor
             and compression in (1, 8, 32946)  # none, Deflate
             and 273 in fields
             and 279 in fields
         )
-        if not layout_ok or width <= 0 or height <= 0:
+        if not readable or width <= 0 or height <= 0:
             return None
+        if fields.get(277, (1,))[0] != 4 or any(bits != 8 for bits in fields.get(258, (1,))):
+            return height, width, b""
         strips = [data[o : o + c] for o, c in zip(fields[273], fields[279])]
         if compression != 1:
             strips = [zlib.decompress(strip) for strip in strips]

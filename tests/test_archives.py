@@ -79,9 +79,9 @@ def test_decoder_layouts():
                 archive = zipped({"readme.txt": b"x", "scene.TIF": tiff_bytes(raw, 7, 5, order, deflate, strips)})
                 assert decode(archive) == (7, 5, raw)
     assert decode(zipped({"notes.txt": b"no raster here"})) is None
-    # a made-up three-sample image: not the four-band layout
+    # a made-up three-sample image: not the four-band layout, so its size is known but no pixels
     three = tiff_bytes(raw, 7, 5).replace(struct.pack("<HHIH2x", 277, 3, 1, 4), struct.pack("<HHIH2x", 277, 3, 1, 3))
-    assert decode(zipped({"a.tif": three})) is None
+    assert decode(zipped({"a.tif": three})) == (7, 5, b"")
 
 
 def test_scene_archives_round_trip(spark, data_dir, tmp_path):
@@ -149,7 +149,7 @@ def test_stored_archives(spark, data_dir):
         height, width, raster = decoded[r["archive_id"]] or (None, None, None)
         if raster is None:
             n_tiles, digest, status = None, None, "no_raster"
-        elif height % 500 or width % 500:
+        elif height % 500 or width % 500 or not raster:
             n_tiles, digest, status = None, None, "bad_size"
         else:
             n_tiles, digest = height // 500 * (width // 500), hashlib.md5(raster).hexdigest()
