@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,11 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space that are too long for :data:`SPLIT`, whose look-ahead keeps a state for each character.
+LONG_SPACE = 100_000
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACES = re.compile(f"(?<!{SPACE}){SPACE}{{{LONG_SPACE},}}")
+
 PIECES = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -45,8 +51,19 @@ PIECES = T.StructType(
 )
 
 
-def encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """Turns a text into token ids; the names of special tokens are ordinary text in it."""
+    words, whole = (tiktoken.Encoding("byte_bpe", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, r"\s+"))
+
+    def encode(text: str) -> list[int]:
+        ids, start = [], 0
+        for run in LONG_SPACES.finditer(text) if len(text) >= LONG_SPACE else ():
+            end = run.end() - (run.end() < len(text))  # the last space goes with the word after it
+            ids += words.encode_ordinary(text[start : run.start()]) + whole.encode_ordinary(text[run.start() : end])
+            start = end
+        return ids + words.encode_ordinary(text[start:])
+
+    return encode
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -68,11 +85,11 @@ def tokenise(documents: DataFrame, vocabulary: str, sequence_tokens: int) -> Dat
     load = shared(documents.sparkSession, read_ranks(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(load())
+        encode = encoder(load())
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*tokens.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), sequence_tokens)):
                     rows.append((doc_id, piece, start, length, zlib.crc32(ids[start : start + length].tobytes())))
             columns = zip(*rows) if rows else [[]] * 5
