@@ -45,7 +45,7 @@ def anonymous_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places of all pieces of all documents in the training sequences."""
+    """Token ids of all pieces of all documents, with their places in the training sequences."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 

@@ -1,12 +1,13 @@
 """Best-fit packing of documents into training sequences by minimum bin slack.
 
-Documents are turned into tokens once; all that goes on is each piece's length.
+Documents are turned into tokens once; the plan needs only each piece's length.
 A sequence is filled around the longest piece left: dynamic programming over a
 bitset of reachable sums finds the combination of remaining lengths that leaves
 the least slack.  Only the number of pieces of each length matters for that, so
 the packing is planned on a histogram that is never longer than a sequence, and
 a combination is used as often as the histogram allows.  Pieces are then ranked
-within their length in parallel and take their places in the plan.
+within their length in parallel, take their places in the plan and are joined to
+their tokens.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.textblocks import shared, with_columns
+from tessera.llm.textblocks import lists, shared, with_columns
 from tessera.session import shared_checkpoint_dir
 from tessera.sources.tables import read_table
 
@@ -46,9 +48,10 @@ PIECES = T.StructType(
         T.StructField("piece", T.IntegerType()),
         T.StructField("start", T.LongType()),
         T.StructField("length", T.LongType()),
-        T.StructField("ids_crc32", T.LongType()),
+        T.StructField("ids", T.ArrayType(T.IntegerType())),
     ]
 )
+BLOCK_ROWS = 1000
 
 
 def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
@@ -81,19 +84,20 @@ def cut(n_tokens: int, sequence_tokens: int) -> Iterator[tuple[int, int]]:
 
 
 def tokenise(documents: DataFrame, vocabulary: str, sequence_tokens: int) -> DataFrame:
-    """Pieces of every document of ``doc_id, text``: places, lengths and checksums of their token ids."""
+    """Pieces of every document of ``doc_id, text``: their places in it, lengths and token ids."""
     load = shared(documents.sparkSession, read_ranks(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(load())
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
-                for piece, (start, length) in enumerate(cut(len(ids), sequence_tokens)):
-                    rows.append((doc_id, piece, start, length, zlib.crc32(ids[start : start + length].tobytes())))
-            columns = zip(*rows) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), *[pa.int64()] * 3))], names=PIECES.names)
+            for first in range(0, batch.num_rows, BLOCK_ROWS):
+                block, rows, held = batch.slice(first, BLOCK_ROWS), [], []
+                for doc_id, text in zip(block.column(0).to_pylist(), block.column(1)):
+                    held.append(np.array([*encode(text.as_py() or ""), END_OF_DOCUMENT], np.int32))
+                    rows += [(doc_id, piece, *place) for piece, place in enumerate(cut(len(held[-1]), sequence_tokens))]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64()))]
+                ids = lists(pa.array(np.concatenate(held)), columns[3].to_numpy())
+                yield pa.RecordBatch.from_arrays([*columns, ids], names=PIECES.names)
 
     return documents.mapInArrow(run, PIECES)
 
@@ -152,9 +156,12 @@ def plan_sequences(histogram: dict[int, int], sequence_tokens: int) -> np.ndarra
 
 
 def ranked_by_length(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with ``rank``, from 0 within each length; a length's pieces never meet in one task."""
-    part = pieces.withColumn("_part", F.spark_partition_id())
-    inside = F.row_number().over(Window.partitionBy("length", "_part").orderBy("doc_id", "piece", "start", "ids_crc32")) - 1
+    """``pieces`` with ``rank``, from 0 within each length; a length's pieces never meet in one task.
+
+    ``row`` numbers the pieces; its upper bits tell the task that wrote them.
+    """
+    part = pieces.withColumn("_part", F.shiftright("row", 33))
+    inside = F.row_number().over(Window.partitionBy("length", "_part").orderBy("row")) - 1
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     counts = part.groupBy("length", "_part").agg(F.count("*").alias("n")).withColumn("_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     return part.withColumn("_inside", inside).join(counts.drop("n"), ["length", "_part"]).withColumn("rank", F.col("_before") + F.col("_inside"))
@@ -165,30 +172,44 @@ def pack_documents(documents: DataFrame, vocabulary: str, sequence_tokens: int =
 
     A document is its token ids and a closing 0.  Longer ones are cut into full
     pieces, after a first that may be shorter.  Returns for each piece ``doc_id,
-    piece, start, length, ids_crc32, sequence_id, offset``.
+    piece, start, length, ids, sequence_id, offset``: a sequence is the ``ids``
+    of its pieces by ``offset``.
 
     A null or empty text is its closing token alone.  Repeated rows and rows
-    without an id are packed like any other.
+    without an id are packed like any other.  The token ids are written once,
+    below the checkpoint folder, and read from there.
     """
     spark = documents.sparkSession
-    shared_checkpoint_dir(spark)
-    pieces = tokenise(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), vocabulary, sequence_tokens).checkpoint()
+    written = f"{shared_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    tokens = tokenise(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), vocabulary, sequence_tokens)
+    tokens.withColumn("row", F.monotonically_increasing_id()).write.parquet(written)
+    pieces = spark.read.parquet(written)
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     load = shared(spark, plan_sequences(histogram, sequence_tokens))
-    ranked = ranked_by_length(pieces).select(*PIECES.names, "rank")
+    ranked = ranked_by_length(pieces.select("row", "length")).select("row", "length", "rank")
 
     def place(batch: pa.RecordBatch) -> list[pa.Array]:
         plan = load()
-        length, rank = batch.column(3).to_numpy(), batch.column(5).to_numpy()
+        length, rank = batch.column(1).to_numpy(), batch.column(2).to_numpy()
         scale = plan[:, 1].max() + 1
         at = np.searchsorted(plan[:, 0] * scale + plan[:, 1], length * scale + np.minimum(rank, scale - 1), side="right") - 1
         _, first, n, sequence, offset = plan[at].T
         times, side = np.divmod(rank - first, n)
         return [pa.array(sequence + times), pa.array(offset + side * length)]
 
-    return with_columns(ranked, [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())], place).drop("rank")
+    places = with_columns(ranked, [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())], place)
+    return pieces.join(places.drop("length", "rank"), "row").drop("row")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    """Where every piece of every document lies in the training sequences, with a checksum of its token ids."""
+    packed = pack_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    column = packed.columns.index("ids")
+
+    def checksums(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids = batch.column(column)
+        values, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+        return [pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())]
+
+    found = with_columns(packed, [T.StructField("ids_crc32", T.LongType())], checksums)
+    return found.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
