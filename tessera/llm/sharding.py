@@ -4,7 +4,7 @@ A directory is indexed by the leading bits of a hash of each row's key.  All row
 start in one bucket; a bucket that holds more bytes than a shard may is split on
 its next bit, and only such buckets are.  Which buckets those are follows from a
 histogram of bytes by hash prefix, some tens of entries for each shard, so texts
-are measured once and never moved.
+are measured once and don't move until every row has its shard.
 
 One round of splitting uses as many bits as the data need and a few to spare.
 Rows that still crowd one directory entry, such as thousands of copies of one
@@ -13,6 +13,8 @@ key, go through further rounds with a new hash that tells copies apart.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,18 +46,23 @@ def split_round(rows: DataFrame, shard_bytes: int, most_bytes: int) -> DataFrame
 
 
 def assign_shards(documents: DataFrame, key: str = "doc_id", text: str = "text", shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """``key, n_bytes, shard`` for every row, with at most ``shard_bytes`` of text in a shard.
+    """``documents`` with ``n_bytes`` and ``shard``; a shard holds at most ``shard_bytes`` of text.
 
     ``shard`` is the bucket's hash prefix; the bits of further rounds follow
     after a dot.  A single text that is larger than a shard has one to itself.
 
     Null texts take no bytes; rows without a key share one hash and are told
     apart like copies, as are repeated rows.  An empty table has no shards.
+    Columns that bear the new names are replaced.  The rows are numbered and
+    written once, below the checkpoint folder, so that each keeps its number.
     """
-    shared_checkpoint_dir(documents.sparkSession)
-    measured = documents.select(F.col(key).alias("key"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes")).checkpoint()
-    # rows of the checkpoint keep their places, so their numbers do not change when a task runs again
-    rows = measured.select("*", F.monotonically_increasing_id().alias("row"), F.xxhash64("key").alias("hash"), F.lit("").alias("bucket"))
+    spark = documents.sparkSession
+    written = f"{shared_checkpoint_dir(spark)}/rows-{uuid.uuid4().hex}"
+    documents.withColumn("_row", F.monotonically_increasing_id()).write.parquet(written)
+    numbered = spark.read.parquet(written)
+    n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes")
+    measured = numbered.select(F.col("_row").alias("row"), F.xxhash64(key).alias("key"), n_bytes).checkpoint()
+    rows = measured.select("row", "key", "n_bytes", F.col("key").alias("hash"), F.lit("").alias("bucket"))
     done: DataFrame | None = None
     turn = 0
     while most := rows.groupBy("bucket").agg(F.sum("n_bytes").alias("size"), F.count("*").alias("n")).agg(F.max("size"), F.max("n")).first():
@@ -63,17 +70,28 @@ def assign_shards(documents: DataFrame, key: str = "doc_id", text: str = "text",
             break
         found = split_round(rows, shard_bytes, most[0]).checkpoint()
         named = found.withColumn("bucket", F.concat("bucket", "bits")).drop("bits")
-        settled = named.where(~F.col("open")).select("key", "n_bytes", "bucket")
+        settled = named.where(~F.col("open")).select("row", "n_bytes", "bucket")
         done = settled if done is None else done.unionByName(settled)
         turn += 1
         rows = named.where("open").select(
-            "key", "n_bytes", "row", F.xxhash64("key", "row", F.lit(turn)).alias("hash"), F.concat("bucket", F.lit(".")).alias("bucket")
+            "row", "key", "n_bytes", F.xxhash64("key", "row", F.lit(turn)).alias("hash"), F.concat("bucket", F.lit(".")).alias("bucket")
         )
     if done is None:
-        done = rows.select("key", "n_bytes", "bucket")
-    return done.select(F.col("key").alias(key), "n_bytes", F.col("bucket").alias("shard"))
+        done = rows.select("row", "n_bytes", "bucket")
+    shards = done.select(F.col("row").alias("_row"), "n_bytes", F.col("bucket").alias("shard"))
+    return numbered.drop("n_bytes", "shard").join(shards, "_row").drop("_row")
+
+
+def write_shards(documents: DataFrame, path: str, key: str = "doc_id", text: str = "text", shard_bytes: int = SHARD_BYTES) -> None:
+    """Write ``documents`` to the new folder ``path``, each shard to a folder of its own.
+
+    Folders are named ``shard=s`` and the shard's bits, so that no reader takes
+    the bits for a number.
+    """
+    sharded = assign_shards(documents, key, text, shard_bytes).withColumn("shard", F.concat(F.lit("s"), "shard"))
+    sharded.repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
-    return assign_shards(read_table(spark, folder, "documents"))
+    return assign_shards(read_table(spark, folder, "documents")).select("doc_id", "n_bytes", "shard")
