@@ -27,7 +27,9 @@ GRAM_BITS = 14
 GRAMS = 1 << GRAM_BITS
 GRAM_BYTES = 3
 STEPS = 60
-SAMPLE_ROWS = 2000
+#: Documents to learn each language from, and all languages together.
+LANGUAGE_ROWS = 500
+SAMPLE_ROWS = 20_000
 BLOCK_BYTES = 1 << 20
 UNKNOWN = "und"
 AMBIGUOUS_BELOW = 0.6
@@ -106,10 +108,15 @@ def fit_code(rows: SparseRows, labels: np.ndarray, steps: int = STEPS) -> Langua
     return LanguageCode(languages, codewords, reliability, weights, bias)
 
 
-def train_language(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageCode:
-    """Fit on at most ``sample_rows`` documents whose language is known."""
+def train_language(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", language_rows: int = LANGUAGE_ROWS, sample_rows: int = SAMPLE_ROWS
+) -> LanguageCode:
+    """Fit on at most ``language_rows`` documents of each known language, however rare it is.
+
+    If that makes more than ``sample_rows``, all languages get fewer.
+    """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    sample = labelled_sample(rows.select("key", "text"), rows.select("key", "lang"), "key", "lang", sample_rows)
+    sample = labelled_sample(rows.select("key", "text"), rows.select("key", "lang"), "key", "lang", sample_rows, language_rows)
     return fit_code(*collect_features(sample, gram_features))
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 5000
@@ -48,13 +48,21 @@ def counted(rows: np.ndarray, features: np.ndarray, n_rows: int, n_features: int
     return np.searchsorted(row, np.arange(n_rows + 1)), feature, np.diff(np.append(first, len(keys))).astype(np.float32)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, label: str, rows: int) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, label: str, rows: int, label_rows: int | None = None) -> DataFrame:
     """At most ``rows`` labelled documents, chosen by a hash of their key, as ``text, label``.
 
-    Only the keys and labels are sorted; the texts are then looked up.
+    With ``label_rows``, every label has at most so many, and the first of each
+    label come before the second of any.  Only the keys and labels are sorted; the texts are then looked up.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("label"))
-    chosen = known.orderBy(F.xxhash64("_key"), "_key", "label").limit(rows)
+    order = [F.xxhash64("_key"), F.col("_key"), F.col("label")]
+    if label_rows is not None:
+        # first within parts of each label, so that no task sorts all rows of a common one
+        known = known.withColumn("_part", F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(16)))
+        for group in (["label", "_part"], ["label"]):
+            known = known.withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("_place") <= label_rows)
+        order = [F.col("_place"), *order]
+    chosen = known.orderBy(*order).limit(rows).select("_key", "label")
     return documents.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("text", "label")
 
 
