@@ -1,17 +1,17 @@
-"""Substring deduplication by relative Lempel-Ziv parsing against everything that came before.
+"""Substring deduplication by looking up every word window in everything that came before.
 
-A document is factored greedily against a reference: all documents with smaller
-ids.  A factor is the longest run of words copied from the reference; where one
-ends, the windows that straddle its boundary are looked up as well, so a passage
-whose halves come from different places isn't missed.  Factors of at least
-``window`` words are duplicate spans.
+A window of ``window`` words is copied if a document with a smaller id holds it,
+and every word that a copied window covers is a duplicate.  Neighbouring windows
+may come from different documents, so a duplicate span is a passage without new
+windows, not one copy from one place.  Every window is looked up by itself, which
+a greedy parse would not do: that needs the whole reference in one index.
 
 The reference is indexed block by block.  Each task turns its block of documents
 into the hashes of all its word windows and keeps, for each, the smallest
 document: later documents of the block are settled on the spot, so a passage
 that half the corpus repeats leaves a task once.  The hashes are dealt out by
 value; each index shard tells which blocks hold a window that an earlier one
-has too.  What returns to a document are its own copied windows, and its factors
+has too.  What returns to a document are its own copied windows, and its spans
 are read off them in one pass.
 
 Windows are compared by 64-bit hashes.
