@@ -1,7 +1,6 @@
 """Conditional random fields over the telling words of documents.
 
-Most words of a corpus can be no entity: they hold no digit and no other mark of
-one.  Only the telling words are tagged; their neighbours serve as features.  A
+Most words of a corpus can be no entity: nothing in or around them tells of one.  Only the telling words are tagged; their neighbours serve as features.  A
 field scores each word's label from its features and each pair of linked labels
 from the kind of their link.
 """
@@ -24,6 +23,8 @@ FEATURES = 1 << FEATURE_BITS
 SHAPES = bytes.maketrans(
     b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0" * 10 + b"a" * 26 + b"A" * 26
 )
+#: What stands between a name and its value says the same in signs and in words.
+LINKS = dict.fromkeys((b"=", b":", b":=", b"->", b"is", b"was", b"are"), b"=")
 REPEATS = re.compile(rb"(.)\1+", re.DOTALL)
 
 
@@ -50,10 +51,19 @@ def shape(word: bytes) -> bytes:
     return REPEATS.sub(rb"\1", word[:200].translate(SHAPES))[:24]
 
 
-def telling_words(block: WordBlock, marks: np.ndarray, describe: Callable[[bytes], list[bytes]]) -> Tokens:
-    """Words of a block that hold a byte of ``marks``, with features of themselves, their neighbours and document."""
-    counts = np.append(0, np.cumsum(marks[block.data]))
-    held = np.flatnonzero(counts[block.ends] > counts[block.starts])
+def holding(block: WordBlock, marked: np.ndarray) -> np.ndarray:
+    """How many marked bytes each word of a block holds."""
+    counts = np.append(0, np.cumsum(marked))
+    return counts[block.ends] - counts[block.starts]
+
+
+def telling_words(block: WordBlock, marks: np.ndarray | Callable[[WordBlock], np.ndarray], describe: Callable[[bytes], list[bytes]]) -> Tokens:
+    """Telling words of a block, with features of themselves, their neighbours and document.
+
+    They hold a byte of ``marks``, or else ``marks`` gives each word's kind, 0 for those that tell nothing.
+    """
+    kinds = marks(block) if callable(marks) else holding(block, marks[block.data]) > 0
+    held = np.flatnonzero(kinds)
     rows, first = block.rows[held], block.first_words
     crowd = np.bincount(rows, minlength=block.n_rows)
     raw = block.data
@@ -73,6 +83,11 @@ def telling_words(block: WordBlock, marks: np.ndarray, describe: Callable[[bytes
             b"any",
             *describe(word),
         ]
+        if callable(marks):
+            before = text(i - 1, row).strip(b".,;!?")
+            known[2] = b"before " + LINKS.get(before, before)
+            kind = b"kind %d " % kinds[i]
+            known += [kind, kind + known[0], kind + known[1]]  # alone, with the word's shape and with its length
         features.extend(zlib.crc32(f) % FEATURES for f in known)
         bounds.append(len(features))
     base = block.offsets[rows]

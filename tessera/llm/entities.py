@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tessera.llm.crf import Tokens, telling_words
 from tessera.llm.sparse import SparseRows
-from tessera.llm.textblocks import lists, word_blocks
+from tessera.llm.textblocks import WordBlock, lists, word_blocks
 
 SAMPLE_DOCUMENTS = 8000
 SPAN = T.StructType(
@@ -34,7 +34,7 @@ def row_bytes(block, row: int) -> bytes:
 
 
 def sampled_tokens(
-    documents: DataFrame, key: str, text: str, rows: int, marks: np.ndarray, describe: Callable[[bytes], list[bytes]], find: Callable[[bytes], list[Span]], label: Callable[[Tokens, dict[int, list[Span]]], np.ndarray]
+    documents: DataFrame, key: str, text: str, rows: int, marks: np.ndarray | Callable[[WordBlock], np.ndarray], describe: Callable[[bytes], list[bytes]], find: Callable[[bytes], list[Span]], label: Callable[[Tokens, dict[int, list[Span]]], np.ndarray]
 ) -> tuple[Tokens, np.ndarray]:
     """Telling words of at most ``rows`` documents, labelled by the base patterns."""
     chosen = documents.select(F.col(key).alias("_key")).where("_key is not null").orderBy(F.xxhash64("_key")).limit(rows)
@@ -66,7 +66,7 @@ def sampled_tokens(
 
 
 def spans_of(
-    text: pa.Array, marks: np.ndarray, describe: Callable[[bytes], list[bytes]], worth: Callable[..., np.ndarray], find: Callable[[bytes], list[Span]], add: Callable[[Tokens], Iterator[tuple[int, Span]]], kinds: tuple[str, ...]
+    text: pa.Array, marks: np.ndarray | Callable[[WordBlock], np.ndarray], describe: Callable[[bytes], list[bytes]], worth: Callable[..., np.ndarray], find: Callable[[bytes], list[Span]], add: Callable[[Tokens], Iterator[tuple[int, Span]]], kinds: tuple[str, ...]
 ) -> pa.Array:
     """The spans of each text, in code points, by start and then kind.
 

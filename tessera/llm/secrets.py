@@ -1,8 +1,9 @@
 """Secret scan: a linear-chain conditional random field beside known patterns.
 
-Words that hold a digit are tagged as the begin of a secret, its inside, or
-outside, from their shape, the words around them and features of the document.
-The best labels of each run of such words come from the Viterbi algorithm.  The
+Words that hold a digit, look random or follow the name of a credential are
+tagged, with their neighbours, as the begin of a secret, its inside, or outside,
+from their shape, the words around them and features of the document.  The best
+labels of each run of such words come from the Viterbi algorithm.  The
 field learns from secrets that the patterns know, by what surrounds them and
 what they look like, and so finds others that no pattern covers.
 """
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tessera.llm.crf import RandomField, Tokens, fit_field, viterbi
+from tessera.llm.crf import RandomField, Tokens, fit_field, holding, viterbi
 from tessera.llm.entities import SAMPLE_DOCUMENTS, SPAN, Span, sampled_tokens, span_report, spans_of
 from tessera.llm.textblocks import WordBlock, shared, with_columns
 from tessera.sources.tables import read_table
@@ -30,8 +31,15 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{24,}")
 #: Assigned names begin with one of these.
 NAMES = (b"passw", b"secret", b"token", b"api")
-MARKS = np.zeros(256, bool)
-MARKS[48:58] = True
+#: Words that name a credential, whether or not an assignment follows.
+CREDENTIAL = re.compile(rb"pass(?:word|wd|phrase|code)|secret|token|credential|(?:api|access|private)[_-]?key", re.IGNORECASE)
+#: So many words after such a name are tagged.
+REACH = 3
+#: Words of mixed case or with symbols inside look random from this length on, and any word from the second.
+RANDOM_LENGTH, LONG_LENGTH = 8, 24
+LOWER, UPPER, DIGITS, SYMBOLS = np.zeros((4, 256), bool)
+LOWER[97:123] = UPPER[65:91] = DIGITS[48:58] = True
+SYMBOLS[list(b"!#$%&*+-/=?@^_|~")] = True
 EDGES = b"\"'`.,;:!?()[]{}<>#$%&*"
 
 
@@ -43,6 +51,31 @@ def known_secrets(text: bytes) -> list[Span]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def candidates(block: WordBlock) -> np.ndarray:
+    """Kind of each word that may belong to a secret: 1 beside such a word, 2 random, 3 after a credential's name, 4 both."""
+    data, lengths = block.data, block.ends - block.starts
+    lower, upper, symbol = LOWER[data], UPPER[data], SYMBOLS[data]
+    # capitals inside a word: after a small letter, or after a symbol that follows a letter
+    inside = np.zeros(len(data), bool)
+    inside[1:] = upper[1:] & lower[:-1]
+    inside[2:] |= upper[2:] & symbol[1:-1] & (lower | upper)[:-2]
+    between = np.zeros(len(data), bool)
+    between[1:-1] = symbol[1:-1] & (lower | upper)[:-2] & (lower | upper)[2:]
+    random = (lengths >= RANDOM_LENGTH) & ((holding(block, inside) > 0) | (holding(block, between) > 1)) | (lengths >= LONG_LENGTH)
+    chosen = random | (holding(block, DIGITS[data]) > 0)
+    kinds, same = chosen.astype(np.int64), block.rows[1:] == block.rows[:-1]
+    kinds[1:] |= chosen[:-1] & same
+    kinds[:-1] |= chosen[1:] & same
+    names = np.unique(np.searchsorted(block.starts, [m.start() for m in CREDENTIAL.finditer(data)], side="right") - 1).astype(np.int64)
+    kinds[names] = 1
+    kinds[chosen] = 2
+    for step in range(1, REACH + 1):
+        after = names[names + step < len(kinds)]
+        after = after[block.rows[after + step] == block.rows[after]] + step
+        kinds[after] = np.where(chosen[after], 4, 3)
+    return kinds
+
+
 def describe(word: bytes) -> list[bytes]:
     """How random a word looks, and of which letters it is made."""
     core = word.strip(EDGES)
@@ -55,9 +88,15 @@ def describe(word: bytes) -> list[bytes]:
         b"kinds %d" % kinds,
         b"changes %d" % min(changes, 8),
         b"hex %d" % bool(re.fullmatch(rb"[0-9a-fA-F]+", value)),
+        b"names a credential %d" % bool(CREDENTIAL.search(core)),
     ]
 
 
+def known_values(text: bytes) -> list[Span]:
+    """The known secrets without the names that they are assigned to."""
+    return [(kind, ASSIGN.match(text, start).start(2) if kind == "assign" else start, end) for kind, start, end in known_secrets(text)]
+
+
 def label(tokens: Tokens, spans: dict[int, list[Span]]) -> np.ndarray:
     """Begin and inside of the known secrets."""
     labels, last = np.zeros(len(tokens.rows), np.int64), None
@@ -92,7 +131,7 @@ def worth_a_look(block: WordBlock) -> np.ndarray:
 
 def train_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> RandomField:
     """Fit the field on at most ``sample_documents`` documents."""
-    tokens, labels = sampled_tokens(documents, key, text, sample_documents, MARKS, describe, known_secrets, label)
+    tokens, labels = sampled_tokens(documents, key, text, sample_documents, candidates, describe, known_values, label)
     return fit_field(tokens.features, labels, [tokens.chain], 3)
 
 
@@ -107,7 +146,7 @@ def find_secrets(documents: DataFrame, field: RandomField, text: str = "text") -
     column = documents.columns.index(text)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [spans_of(batch.column(column), MARKS, describe, worth_a_look, known_secrets, lambda tokens: tagged(load(), tokens), KINDS)]
+        return [spans_of(batch.column(column), candidates, describe, worth_a_look, known_secrets, lambda tokens: tagged(load(), tokens), KINDS)]
 
     return with_columns(documents, [T.StructField("spans", T.ArrayType(SPAN))], compute)
 
