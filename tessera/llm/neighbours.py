@@ -53,6 +53,8 @@ class Tree:
             right = heights > self.borders[node]
             held[2 * node + 1], held[2 * node + 2] = rows[~right], rows[right]
         self.shares = np.array([len(held[n]) for n in range(leaves - 1, 2 * leaves - 1)]) / max(len(sample), 1)
+        places = self.leaf_of(sample)
+        self.members = [np.flatnonzero(places == leaf) for leaf in range(leaves)]
 
     def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
         node = np.zeros(len(vectors), np.int64)
@@ -62,12 +64,16 @@ class Tree:
         return node - len(self.borders)
 
 
-def visited_leaves(forest: list[Tree], query: np.ndarray, share: float) -> list[tuple[int, int]]:
-    """``tree, leaf`` in the order of the shared queue, until the leaves hold ``share`` of the vectors."""
+def visited_leaves(forest: list[Tree], query: np.ndarray, share: float, enough: int) -> list[tuple[int, int]]:
+    """``tree, leaf`` in the order of the shared queue, until the leaves hold ``share`` of the vectors.
+
+    They also hold ``enough`` different vectors of the sample, or all leaves are visited.
+    """
     heights = [tree.planes @ query - tree.borders for tree in forest]
     queue = [(0.0, t, 0) for t in range(len(forest))]
     found, held = [], 0.0
-    while queue and held < share:
+    seen = np.zeros(sum(map(len, forest[0].members)), bool)
+    while queue and (held < share or seen.sum() < enough):
         distance, t, node = heapq.heappop(queue)
         inner = len(heights[t])
         while node < inner:
@@ -77,6 +83,7 @@ def visited_leaves(forest: list[Tree], query: np.ndarray, share: float) -> list[
             node = near
         found.append((t, node - inner))
         held += forest[t].shares[node - inner]
+        seen[forest[t].members[node - inner]] = True
     return found
 
 
@@ -144,6 +151,8 @@ def nearest_neighbours(
     draw = np.random.default_rng(5)
     points = lengthened(np.array(sample, np.float64).reshape(len(sample), -1)) if sample else np.zeros((0, 1))
     load = shared(spark, [Tree(points, LEAVES, draw) for _ in range(TREES)])
+    # a query may be one of the vectors; of a larger table the sample holds a part
+    enough = -(-(neighbours + 1) * len(sample) // n_vectors) if n_vectors > len(sample) else neighbours + 1
     vector_blocks = 1 + n_vectors // (LEAVES * BLOCK_VECTORS)
     query_blocks = 1 + n_queries // BLOCK_QUERIES
 
@@ -159,7 +168,7 @@ def nearest_neighbours(
         for batch in batches:
             if batch.num_rows:
                 points = matrix(batch.column(1))
-                found = [[t * LEAVES + leaf for t, leaf in visited_leaves(load(), np.append(p, 0.0), share)] for p in points]
+                found = [[t * LEAVES + leaf for t, leaf in visited_leaves(load(), np.append(p, 0.0), share, enough)] for p in points]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], names=["query_id", "vector", "leaves"])
 
     kind = distinct.schema["vector"].dataType.simpleString()

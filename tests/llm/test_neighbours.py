@@ -24,3 +24,12 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 10 * 30
     assert found[100] == list(range(101, 111)) or vectors[100] @ vectors[100] < max(vectors @ vectors[100])
     assert nearest_neighbours(table.limit(0), table.limit(0), "id", "vector").count() == 0
+
+
+def test_small_tables_give_all_neighbours(spark):
+    for n in (5, 21):
+        vectors = np.random.default_rng(n).normal(size=(n, 8))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "id long, vector array<double>")
+        found = nearest_neighbours(table, table, "id", "vector").groupBy("query_id").count().collect()
+        assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(n), n - 1)
