@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-import uuid
+import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import shared_checkpoint_dir
 
-def kept_for_job(df: DataFrame) -> DataFrame:
-    """``df`` persisted for the branches of one job.
 
-    Spark serves any equal plan from its cache, so a later job over the same
-    path would get this job's rows even if files have arrived since.  A mark of
-    its own in the plan keeps each job to its own copy.
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder, for the branches of a job that read it more than once.
+
+    Nothing is cached on executors.  The files belong to the table returned: Spark
+    removes them once it is no longer referenced if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    return df.withColumn("_job", F.lit(uuid.uuid4().hex)).persist(StorageLevel.MEMORY_AND_DISK).drop("_job")
+    shared_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
@@ -28,3 +30,23 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return None
+
+
+def without_ids(rows: DataFrame, ids: DataFrame, column: str, max_ids: int) -> DataFrame:
+    """``rows`` whose ``column`` (a number, never null) isn't in ``ids``; no row is moved, however many ids there are.
+
+    Up to ``max_ids`` ids are broadcast.  More are taken range by range, each with
+    the rows of that range, so that heavy rows such as rasters stay where they are read.
+    """
+    few = checked_broadcast(ids, max_ids)
+    if few is not None:
+        return rows.join(few, column, "left_anti")
+    parts = math.ceil(2 * ids.count() / max_ids)
+    edges = sorted(set(ids.approxQuantile(column, [k / parts for k in range(1, parts)], 1 / (8 * parts))))
+    value = F.col(column)
+    ranges = [value <= edges[0], *((value > a) & (value <= b) for a, b in zip(edges, edges[1:])), value > edges[-1]]
+    kept = [rows.where(r).join(F.broadcast(ids.where(r)), column, "left_anti") for r in ranges]
+    found = kept[0]
+    for part in kept[1:]:
+        found = found.unionByName(part)
+    return found

@@ -5,20 +5,26 @@ character hash modulo ``buckets`` (or the exact band text).  Tiles sharing a
 (band, bucket) are candidates.
 
 Candidate pairs come from an equi-join on (band, key), never a cross product.
-Tiles whose whole key vector is equal (flat or duplicated tiles, which share
-every bucket) are first collapsed into one class, so the join runs over
-distinct key vectors and only the final expansion produces one row per pair;
-AQE splits a class whose expansion is skewed.
+Every posting carries the keys of all bands, so a pair that shares several buckets
+is told in the first of them and nowhere else, with the number of bands that agree.
+Tiles whose keys are all equal (flat or duplicated tiles, which share every
+bucket) are first collapsed into one class, so the join runs over distinct keys
+and only the final expansion produces one row per pair.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import additive_bucket
+from tessera.operators.common import stored
 
 BUCKETS = 128
+#: Classes of tiles in one part of a bucket, about; fuller buckets are joined part by part.
+PART_CLASSES = 20_000
 
 
 def band_texts(signature: Column, bands: int, width: int) -> Column:
@@ -30,18 +36,21 @@ def band_texts(signature: Column, bands: int, width: int) -> Column:
     return F.when(F.length(signature) >= F.lit(bands * width), pieces)
 
 
+def band_keys(signatures: DataFrame, bands: int = 16, sig_len: int = 128, buckets: int | None = BUCKETS) -> DataFrame:
+    """``tile, keys``: the bucket of each band of a tile's signature, or its exact text without ``buckets``."""
+    texts = band_texts(F.col("signature"), bands, sig_len // bands)
+    keys = texts if buckets is None else F.transform(texts, lambda text: additive_bucket(text, buckets))
+    return signatures.select("tile", keys.alias("keys"))
+
+
 def postings(signatures: DataFrame, bands: int = 16, sig_len: int = 128, buckets: int = BUCKETS) -> DataFrame:
     """``tile, band, bucket``: one row per tile and band, bucket by additive hash."""
-    width = sig_len // bands
-    rows = signatures.select("tile", F.posexplode(band_texts(F.col("signature"), bands, width)).alias("band", "text"))
-    return rows.select("tile", F.col("band").cast("int").alias("band"), additive_bucket(F.col("text"), buckets).alias("bucket"))
+    return band_keys(signatures, bands, sig_len, buckets).select("tile", F.posexplode("keys").alias("band", "bucket"))
 
 
 def postings_band_text(signatures: DataFrame, bands: int = 16, sig_len: int = 128) -> DataFrame:
     """``tile, band, band_text``: one row per tile and band, keyed by the exact band text."""
-    width = sig_len // bands
-    rows = signatures.select("tile", F.posexplode(band_texts(F.col("signature"), bands, width)).alias("band", "band_text"))
-    return rows.select("tile", F.col("band").cast("int").alias("band"), "band_text")
+    return band_keys(signatures, bands, sig_len, None).select("tile", F.posexplode("keys").alias("band", "band_text"))
 
 
 def buckets_of(posts: DataFrame, key: str = "bucket") -> DataFrame:
@@ -72,34 +81,30 @@ def target_buckets(posts: DataFrame, targets: DataFrame, key: str = "bucket", br
     return kept.groupBy("band", key).agg(F.sort_array(F.collect_list("tile")).alias("tiles"))
 
 
-def _key_classes(posts: DataFrame, key: str) -> DataFrame:
-    """``tile, keys``: each tile with its whole key vector (band order)."""
-    return posts.groupBy("tile").agg(F.array_sort(F.collect_list(F.struct("band", key))).alias("keys"))
-
-
-def candidate_pairs(posts: DataFrame, key: str = "bucket") -> DataFrame:
+def candidate_pairs(tiles: DataFrame, bands: int = 16, part_classes: int = PART_CLASSES) -> DataFrame:
     """``tile, candidate, n_bands``: ordered pairs of different tiles agreeing in >= 1 band.
 
-    Symmetric; ``n_bands`` counts the bands whose keys agree.
+    ``tiles`` has ``tile, keys`` (:func:`band_keys`), stored by the caller.
+    Symmetric; ``n_bands`` counts the bands whose keys agree.  Buckets are few, so
+    with many tiles each is full: one side of the join is dealt to parts, the
+    other goes to all of them.
     """
-    members = _key_classes(posts, key)
-    classes = members.select("keys").distinct().select("keys", F.size("keys").alias("n_keys"))
-    class_posts = classes.select("keys", F.explode("keys").alias("k")).select(
-        "keys", F.col("k.band").alias("band"), F.col(f"k.{key}").alias(key)
-    )
-    a = class_posts.alias("a")
-    b = class_posts.alias("b")
-    across = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col(f"a.{key}") == F.col(f"b.{key}")))
-        .where(F.col("a.keys") != F.col("b.keys"))
-        .groupBy(F.col("a.keys").alias("ka"), F.col("b.keys").alias("kb"))
-        .agg(F.count(F.lit(1)).cast("int").alias("n_bands"))
+    classes = stored(tiles.select("keys").distinct())
+    parts = 1 + classes.count() // part_classes
+    posted = classes.select("keys", F.posexplode("keys").alias("band", "key"))
+    left = posted.withColumn("part", F.pmod(F.xxhash64("keys"), F.lit(parts)))
+    right = posted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
+    same = [F.col("a.band") == F.col("b.band"), F.col("a.key") == F.col("b.key"), F.col("a.part") == F.col("b.part")]
+    agree = reduce(Column.bitwiseOR, (F.when(F.get("a.keys", F.lit(k)) == F.get("b.keys", F.lit(k)), 1 << k).otherwise(0) for k in range(bands)))
+    met = left.alias("a").join(right.alias("b"), reduce(Column.__and__, same)).select(
+        F.col("a.keys").alias("ka"), F.col("b.keys").alias("kb"), F.col("a.band").alias("band"), agree.alias("agree")
     )
-    within = classes.select(F.col("keys").alias("ka"), F.col("keys").alias("kb"), F.col("n_keys").cast("int").alias("n_bands"))
-    class_pairs = across.unionByName(within)
-    left = members.select(F.col("tile"), F.col("keys").alias("ka"))
-    right = members.select(F.col("tile").alias("candidate"), F.col("keys").alias("kb"))
-    pairs = class_pairs.join(left, "ka").join(right, "kb")
+    # no lower bit than the band's own
+    first = F.expr("agree & -agree = shiftleft(1, band)")
+    class_pairs = met.where(first).select("ka", "kb", F.bit_count("agree").alias("n_bands"))
+    members = tiles.select("tile", F.col("keys").alias("ka"))
+    others = tiles.select(F.col("tile").alias("candidate"), F.col("keys").alias("kb"))
+    pairs = class_pairs.join(members, "ka").join(others, "kb")
     return pairs.where(F.col("tile") != F.col("candidate")).select("tile", "candidate", "n_bands")
 
 

@@ -18,11 +18,13 @@ the whole term and its boundary rules.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.text import NON_WORD_CLASS, WORD_CLASS, collapse_ws
 from tessera.operators.words import SQL_WS
@@ -180,41 +182,38 @@ def post_industry_mentions(posts: DataFrame, dictionary: DataFrame, plan_first_r
     )
 
 
-# Characters with a meaning in a regular expression outside a character class.
-REGEX_SYNTAX = set(".^$*+?{}[]\\|()")
+# A character with a meaning in a regular expression outside a character class.
+REGEX_SYNTAX = r"[.^$*+?{}\[\]\\|()]"
 
 
-def regex_term(term: str) -> bool:
-    """True when a dictionary entry holds regular-expression syntax."""
-    return any(c in REGEX_SYNTAX for c in term)
-
-
-def valid_pattern(spark: SparkSession, term: str) -> bool:
-    """Whether a dictionary entry can be used as a regular expression as it stands."""
+def mention_pattern(term: str) -> re.Pattern[str] | None:
+    """A dictionary entry as a pattern for whole words in any case; None if it is no valid one."""
     try:
-        spark._jvm.java.util.regex.Pattern.compile(f"(?iu){BOUNDARY}(?:{term}){BOUNDARY}")
-    except IllegalArgumentException:
-        return False
-    return True
+        return re.compile(rf"\b(?:{term})\b", re.IGNORECASE)
+    except (re.error, OverflowError):
+        return None
 
 
 def post_industry_mentions_regex(posts: DataFrame, terms: list[str]) -> DataFrame:
     """``file_id, seq, ym, industry, n`` with each entry used unescaped as a regular expression.
 
-    ``terms`` lists dictionary entries (one per spelling).  Each becomes a
-    pattern ``\\b(?:entry)\\b`` matched ignoring case over the lower-cased
-    post; as in a ``findall``, a mention is keyed by the text it matched, so
-    ``bio+chem`` reports ``biochem`` and ``bioochem`` separately.
+    All of ``terms`` (one per spelling) are matched over the lower-cased post in one
+    pass.  As in a ``findall``, a mention is keyed by the text it matched, so
+    ``bio+chem`` reports ``biochem`` and ``bioochem`` separately.  Entries that are no
+    valid pattern match nothing.
     """
-    empty = posts.select("file_id", "seq", "ym", F.lit("").alias("industry"), F.lit(0).cast("bigint").alias("n"))
-    if not terms:
-        return empty.where(F.lit(False))
-    text = F.lower("post")
-    found = F.flatten(
-        F.array(*[F.regexp_extract_all(text, F.lit(f"(?iu){BOUNDARY}(?:{t}){BOUNDARY}"), 0) for t in terms])
-    )
-    per_match = posts.select("file_id", "seq", "ym", F.explode(found).alias("industry"))
-    return per_match.groupBy("file_id", "seq", "ym", "industry").agg(F.count(F.lit(1)).alias("n"))
+    keys = posts.select("file_id", "seq", "ym").schema
+    schema = T.StructType([*keys, T.StructField("industry", T.StringType()), T.StructField("n", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        patterns = [p for p in map(mention_pattern, terms) if p]
+        for batch in batches:
+            found = [Counter(m[0] for p in patterns for m in p.finditer((post or "").lower())) for post in batch.column(3).to_pylist()]
+            rows = pa.array([k for k, counts in enumerate(found) for _ in counts], pa.int64())
+            texts, counts = pa.array([t for c in found for t in c], pa.string()), pa.array([n for c in found for n in c.values()], pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).take(rows) for k in range(3)), texts, counts], names=schema.names)
+
+    return posts.select("file_id", "seq", "ym", "post").mapInArrow(run, schema)
 
 
 def mentions_by_month(mentions: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Z-scores and SVD embeddings of feature vectors.
 
-Global embedding: Z (tiles x features, z-scored per column) = U S V^T; each tile
-gets its row of the first k columns of U (not scaled by S).  The right
-singular vectors V come from MLlib's distributed SVD (ARPACK over the Gramian,
-one pass over Z per iteration; only d x k numbers reach the driver).  The
-Gramian squares the condition number, so singular values are then measured
-again as sigma_j = ||Z v_j|| in a distributed pass; columns below ``rcond`` times
-the largest are dropped and U = Z V / sigma is formed per row with native array
-expressions.  Each kept column is signed so that its entry of largest absolute
-value is positive.
+Global embedding: Z (rows x features, z-scored per column) = U S V^T; each row
+gets its entries of the first k columns of U (not scaled by S).  V comes from a
+block Krylov method: every pass over the rows multiplies Z^T Z by a whole block of
+vectors, and all products so far are combined into the best estimate of V, whose
+error they also tell.  A few passes do, where a method that multiplies one vector at a
+time needs dozens.  Z itself is never stored: each task standardises the rows it reads.
+
+Only sums and blocks of vectors reach the driver, (features x block) numbers at a time.
+Z^T Z squares the condition number, so singular values are measured again as
+sigma_j = ||Z v_j||; columns below ``rcond`` times the largest are dropped.  Each kept
+column is signed so that its entry of largest absolute value is positive.
 
 Grouped embedding: the same decomposition per group (for example per scene),
 each group's matrix solved with NumPy inside ``applyInPandas``.
@@ -16,100 +18,152 @@ each group's matrix solved with NumPy inside ``applyInPandas``.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.mllib.common import callMLlibFunc
-from pyspark.mllib.linalg.distributed import IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessera.operators.common import kept_for_job
+from tessera.operators.common import stored
 
 K = 10
 RCOND = 1e-9
+#: Vectors multiplied in one pass beyond those asked for; they speed up convergence.
+SPARE = 20
+#: Error allowed in the leading vectors, relative to the largest eigenvalue of Z^T Z.
+TOLERANCE = 1e-11
+#: Vectors kept between passes, in blocks; then the best of them start over.
+MAX_BLOCKS = 12
+PIECE = 1 << 16
 
 
-def column_stats(df: DataFrame, col: str) -> DataFrame:
-    """One row: ``n``, ``mean`` and population ``std`` arrays of an array<numeric> column."""
-    vec = df.select(array_to_vector(F.col(col).cast("array<double>")).alias("v"))
-    summary = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("v")).alias("s"))
-    n = F.col("s.count")
-    factor = F.when(n > 1, (n - 1) / n).otherwise(F.lit(0.0))
-    return summary.select(
-        n.alias("n"),
-        vector_to_array(F.col("s.mean")).alias("mean"),
-        F.transform(vector_to_array(F.col("s.variance")), lambda v: F.sqrt(F.greatest(v * factor, F.lit(0.0)))).alias("std"),
-    )
+def matrix(column: pa.Array) -> np.ndarray:
+    """A list column of equally long lists as rows of doubles."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
-def zscore(df: DataFrame, col: str, out: str = "z") -> DataFrame:
-    """Add ``out``: each entry of ``col`` centred on its column mean over all rows and divided
-    by the column's population standard deviation; a constant column gives 0.
+def summed(rows: DataFrame, column: str, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum over all rows of what ``of`` makes from the vectors of each batch.
 
-    The statistics are one aggregate over all rows, attached to every row as
-    scalar subqueries (no join).
+    Each task adds up its own batches; its sum is cut into pieces, which are added up apart.
     """
-    stats = column_stats(df, col)
-    with_stats = df.select("*", stats.select("mean").scalar().alias("_mean"), stats.select("std").scalar().alias("_std"))
-    mean, std = F.col("_mean"), F.col("_std")
-    z = F.transform(
-        F.col(col),
-        lambda x, i: F.when(F.get(std, i) > 0, (x - F.get(mean, i)) / F.get(std, i)).otherwise(F.lit(0.0)),
-    )
-    return with_stats.select(*[F.col(c) for c in df.columns], z.alias(out))
-
-
-def _dot(values: Column, weights: Column) -> Column:
-    return F.aggregate(F.zip_with(values, weights, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-
-
-def right_singular_vectors(spark: SparkSession, z: DataFrame, col: str, k: int = K, rcond: float = RCOND) -> np.ndarray:
-    """The leading ``k`` right singular vectors of the rows of ``col`` (d x k' array, k' <= k)."""
-    vectors = z.select(F.lit(0).cast("long").alias("index"), array_to_vector(F.col(col)).alias("vector"))
-    vectors = MLUtils.convertVectorColumnsFromML(vectors, "vector")
-    matrix = IndexedRowMatrix(callMLlibFunc("createIndexedRowMatrix", vectors, 0, 0))
-    n_cols = int(matrix.numCols())
-    if n_cols == 0:
-        return np.zeros((0, 0))
-    svd = matrix.computeSVD(min(k, n_cols - 1) if n_cols > 1 else 1, computeU=False, rCond=rcond)
-    return svd.V.toArray()
-
-
-def svd_embed(spark: SparkSession, df: DataFrame, id_col: str, z_col: str, k: int = K, rcond: float = RCOND) -> DataFrame:
-    """``<id_col>, u``: each row's entries of the first k' = min(k, rank) left singular vectors."""
-    z = kept_for_job(df.select(id_col, F.col(z_col).cast("array<double>").alias("z")))
-    has_signal = z.where(F.exists("z", lambda x: F.abs(x) > 0)).limit(1).count() > 0
-    v = right_singular_vectors(spark, z, "z", k, rcond) if has_signal else np.zeros((0, 0))
-    k_found = v.shape[1]
-    if k_found == 0:
-        return z.select(id_col, F.array().cast("array<double>").alias("u"))
-    basis = spark.createDataFrame([([v[:, j].tolist() for j in range(k_found)],)], "v array<array<double>>")
-    with_basis = z.select(id_col, "z", basis.select("v").scalar().alias("_v"))
-    # Projections Z v_j (k numbers per row) are used twice: for the singular
-    # values and for U; keeping them avoids a second pass of n x d x k products.
-    raw = kept_for_job(with_basis.select(id_col, F.transform(F.col("_v"), lambda v: _dot(F.col("z"), v)).alias("w")))
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(of(matrix(batch.column(0))).ravel() for batch in batches if batch.num_rows)
+        if not np.isscalar(total):
+            pieces = [total[k : k + PIECE].tobytes() for k in range(0, len(total), PIECE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces)], names=["piece", "held"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, held in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[piece] = sums.get(piece, 0) + np.frombuffer(held.as_buffer())
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["piece", "held"])
+
+    schema = "piece int, held binary"
+    found = rows.select(column).mapInArrow(partial, schema).repartition("piece").mapInArrow(add, schema).collect()
+    return np.concatenate([np.frombuffer(held) for _, held in sorted(found)] or [np.empty(0)])
+
+
+class Standard:
+    """Column means and population deviations, and the z-scores they give."""
+
+    def __init__(self, rows: DataFrame, column: str) -> None:
+        total = summed(rows, column, lambda x: np.concatenate([x.sum(axis=0), (x * x).sum(axis=0), [len(x)]]))
+        n = total[-1] if len(total) else 1
+        first, second = np.split(total[:-1], 2)
+        self.mean = first / n
+        deviation = np.sqrt(np.maximum(second / n - self.mean**2, 0))
+        # what is left of a constant column is rounding
+        self.scale = np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 1e-7 * np.sqrt(second / n))
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        return (x - self.mean) * self.scale
+
+
+def zscore(df: DataFrame, col: str, out: str = "z") -> DataFrame:
+    """Add ``out``: each entry of ``col`` centred on its column mean over all rows and divided
+    by the column's population standard deviation; a constant column gives 0."""
+    df = stored(df)
+    return _row_vectors(df, col, Standard(df, col), out)
+
+
+def _row_vectors(df: DataFrame, col: str, of: Callable[[np.ndarray], np.ndarray], out: str) -> DataFrame:
+    """``df`` with ``out``, what ``of`` makes from each row's vector."""
+    schema = T.StructType([*df.schema.fields, T.StructField(out, T.ArrayType(T.DoubleType()))])
+    place = df.columns.index(col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = of(matrix(batch.column(place)))
+                ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, found.ravel())], names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
+def _orthonormal(block: np.ndarray, basis: np.ndarray, least: float) -> np.ndarray:
+    """An orthonormal basis of what ``block`` adds to ``basis``, without parts shorter than ``least``."""
+    for _ in range(2):
+        block = block - basis @ (basis.T @ block)
+        left, size, _ = np.linalg.svd(block, full_matrices=False)
+        block, least = left[:, size > least], 0.5
+    return block
+
+
+def right_singular_vectors(rows: DataFrame, column: str, standard: Standard, k: int = K) -> np.ndarray:
+    """The leading right singular vectors of the standardised rows, at most ``k``, as columns."""
+    d = len(standard.mean)
+    basis = image = np.empty((d, 0))
+    block = np.linalg.qr(np.random.default_rng(7).standard_normal((d, min(d, k + SPARE))))[0]
+    width = block.shape[1]
+    while block.shape[1]:
+
+        def times(x: np.ndarray, block: np.ndarray = block) -> np.ndarray:
+            z = standard(x)
+            return z.T @ (z @ block)
+
+        product = summed(rows, column, times)
+        if not product.any():
+            break
+        basis, image = np.hstack([basis, block]), np.hstack([image, product.reshape(d, -1)])
+        small = basis.T @ image
+        values, turn = np.linalg.eigh((small + small.T) / 2)
+        values, turn = values[::-1][:width], turn[:, ::-1][:, :width]
+        best, moved = basis @ turn, image @ turn
+        error = moved - best * values
+        if np.linalg.norm(error[:, :k], axis=0).max() <= TOLERANCE * values[0]:
+            return best[:, :k]
+        if basis.shape[1] > MAX_BLOCKS * width:
+            basis, image = best, moved
+        block = _orthonormal(error, basis, TOLERANCE / 10 * values[0])
+    return best[:, :k] if basis.shape[1] else np.empty((d, 0))
+
+
+def svd_embed(df: DataFrame, id_col: str, col: str, k: int = K, rcond: float = RCOND) -> DataFrame:
+    """``<id_col>, u``: each row's entries of the first k' = min(k, rank) left singular vectors
+    of the z-scored vectors in ``col``.  The caller has ``df`` stored: it is read in every pass."""
+    standard = Standard(df, col)
+    v = right_singular_vectors(df, col, standard, k)
+    if not v.shape[1]:
+        return df.select(id_col, F.array().cast("array<double>").alias("u"))
+    raw = stored(_row_vectors(df.select(id_col, col), col, lambda x: standard(x) @ v, "w").select(id_col, "w"))
     # Column norms (the singular values) and the sign of each column's largest entry.
     per_col = raw.select(F.posexplode("w").alias("j", "x")).groupBy("j").agg(
-        F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("sigma"),
-        F.signum(F.max_by("x", F.abs("x"))).alias("sign"),
+        F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("sigma"), F.signum(F.max_by("x", F.abs("x"))).alias("sign")
     )
-    cols = per_col.agg(F.array_sort(F.collect_list(F.struct("j", "sigma", "sign"))).alias("c"))
-    raw = raw.select(id_col, "w", cols.select("c").scalar().alias("_c"))
-    c = F.col("_c")
-    top = F.aggregate(c, F.lit(0.0), lambda acc, e: F.greatest(acc, e["sigma"]))
-
-    def scaled(j: Column) -> Column:
-        e = F.get(c, j)
-        sign = F.when(e["sign"] < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-        return F.struct((e["sigma"] > top * rcond).alias("keep"), (F.try_divide(F.get(F.col("w"), j), e["sigma"]) * sign).alias("u"))
-
-    entries = F.filter(F.transform(F.sequence(F.lit(0), F.lit(k_found - 1)), scaled), lambda e: e["keep"])
-    # ``w`` is referenced outside the lambda too, so it is computed once per row, not once per column.
-    u = F.when(F.size("w") == F.lit(k_found), F.transform(entries, lambda e: e["u"]))
-    return raw.select(id_col, u.alias("u"))
+    found = sorted(per_col.collect())
+    top = max((sigma for _, sigma, _ in found), default=0)
+
+    def entry(j: int, sigma: float, sign: float) -> Column:
+        return F.get("w", F.lit(j)) / F.lit(sigma * (sign or 1.0))
+
+    return raw.select(id_col, F.array(*(entry(*f) for f in found if f[1] > rcond * top)).cast("array<double>").alias("u"))
 
 
 def svd_embed_grouped(

@@ -4,22 +4,22 @@ Flow: scene rows -> status (accepted, ``no_raster``, ``bad_size``,
 ``superseded``) -> tiles -> intensity -> block sums -> ternary difference
 features -> hexadecimal signature.
 
-Rasters never cross a shuffle.  Status is decided from metadata and the raster
-length.  The feature pipeline reads the raster column once (:func:`raster_pass`):
-the task that scanned a raster measures its length and, when it fits its size,
-turns each tile into its block sums with one vectorised NumPy step (the one
-place Python touches pixels), so a tile leaves the scan as one row.  Pixel
-rows (:func:`scene_pixels`) exist only for the per-pixel report, and
-:func:`block_sums` gives the same sums from any pixel table by aggregation.
-From block sums on, every step is a native array expression.
+Rasters and pixels never cross a shuffle.  :func:`raster_pass` reads the raster
+column once: the task that holds a raster measures its length, names its tiles and
+takes from each what the job asks for, from its corner pixel to its signature, in
+vectorised steps.  So a tile leaves the scan as one small row.  Pixel rows
+(:func:`tile_intensities`, :func:`scene_pixels`) exist only for per-pixel results, and
+:func:`block_sums` gives the sums of a raster pass from any pixel table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +28,8 @@ TILE = 500  # tile edge in pixels
 FACTOR = 10  # default downscale factor: 500 / 10 = 50 blocks per edge
 CHUNK = 38  # features per signature character at the default resolution
 
+SCENE_COLUMNS = ("scene_id", "path", "file_name", "modified", "height", "width")
+
 PIXEL_SCHEMA = T.StructType(
     [
         T.StructField("scene_id", T.LongType()),
@@ -52,25 +54,20 @@ def _size_ok(height: Column, width: Column, n_bytes: Column, tile: int) -> Colum
     )
 
 
-def scene_status(
-    scenes: DataFrame, tile: int = TILE, lengths: DataFrame | None = None, carry: tuple[str, ...] = ()
-) -> DataFrame:
+def scene_status(scenes: DataFrame, tile: int = TILE, carry: tuple[str, ...] = ()) -> DataFrame:
     """``scene_id, path, file_name, modified, height, width, reason`` for every scene row.
 
     ``reason`` is NULL for an accepted row, else the first that applies:
     ``no_raster``, ``bad_size`` (sides not positive multiples of ``tile`` or a
     raster of the wrong length), ``superseded`` (another valid row of the same
     file name has a later ``modified``, or the same and a larger ``scene_id``).
-    Only metadata is shuffled, once, and the raster lengths are measured once.
-    ``lengths`` (``scene_id, n_bytes``) gives raster lengths already measured
-    by a pass over the rasters (:func:`raster_pass`); without it the lengths
-    are read here.  ``carry`` names further small columns to keep.
+    Only metadata is shuffled, once.  ``scenes`` has the rasters, or their lengths as
+    ``n_bytes`` if a :func:`raster_pass` has measured them already.  ``carry``
+    names further small columns to keep.
     """
-    columns = ["scene_id", "path", "file_name", "modified", "height", "width", *carry]
-    if lengths is None:
-        meta = scenes.select(*columns, F.octet_length("raster").alias("n_bytes"))
-    else:
-        meta = scenes.select(*columns).join(lengths.select("scene_id", "n_bytes"), "scene_id", "left")
+    columns = [*SCENE_COLUMNS, *carry]
+    measured = F.col("n_bytes") if "n_bytes" in scenes.columns else F.octet_length("raster")
+    meta = scenes.select(*columns, measured.alias("n_bytes"))
     early = F.when(F.col("n_bytes").isNull(), F.lit("no_raster")).when(
         ~_size_ok(F.col("height"), F.col("width"), F.col("n_bytes"), tile), F.lit("bad_size")
     )
@@ -150,120 +147,118 @@ def scene_pixels(rasters: DataFrame, tile: int = TILE) -> DataFrame:
     return rasters.mapInPandas(cut, PIXEL_SCHEMA)
 
 
-BLOCK_SCHEMA = T.StructType(
-    [
-        T.StructField("scene_id", T.LongType()),
-        T.StructField("tile_no", T.IntegerType()),
-        T.StructField("blocks", T.ArrayType(T.IntegerType())),
-    ]
-)
-
-PASS_SCHEMA = T.StructType(
-    [
-        T.StructField("scene_id", T.LongType()),
-        T.StructField("n_bytes", T.LongType()),
-        T.StructField("tile_no", T.IntegerType()),
-        T.StructField("blocks", T.ArrayType(T.IntegerType())),
-    ]
-)
+def strip_intensities(image: np.ndarray) -> np.ndarray:
+    """Intensity of each pixel of a (rows, columns, 4) image, by the same double operations as :func:`intensity`."""
+    bands = image.astype(np.int32)
+    return ((bands[..., 0] + bands[..., 1] + bands[..., 2]) / 3.0 * (bands[..., 3] / 100.0)).astype(np.int32)
 
 
-def block_summer(factor: int, tile: int) -> Callable[[bytes, int, int], Iterator[tuple[int, np.ndarray]]]:
-    """A function ``(raster, height, width) -> (tile_no, sums)...`` over every tile of one raster.
+def feature_vector(blocks: np.ndarray, threshold: int) -> np.ndarray:
+    """Row then column differences of a square array of block sums, as -1/0/1.
 
-    One strip of tiles at a time is viewed as a NumPy array, turned into
-    intensities with the same double operations as :func:`intensity`, and
-    summed over ``factor`` x ``factor`` blocks (row-major, ``(tile/factor)**2``
-    sums per tile), tiles in row-major order.  It is built by a factory so that
-    the function shipped to the executors carries no reference to this module.
+    Horizontal difference (i, j) has index ``i*(grid-1)+j``, vertical (i, j)
+    ``grid*(grid-1) + j*(grid-1) + i``; next minus current, 1 above
+    ``threshold``, -1 below ``-threshold``.
     """
-    g = tile // factor
+    steps = np.concatenate([np.diff(blocks, axis=1).ravel(), np.diff(blocks, axis=0).T.ravel()])
+    return (steps > threshold).astype(np.int8) - (steps < -threshold).astype(np.int8)
 
-    def sums(raster: bytes, height: int, width: int) -> Iterator[tuple[int, np.ndarray]]:
-        image = np.frombuffer(raster, dtype=np.uint8).reshape(height, width, 4)
-        per_row = width // tile
-        for tile_row in range(height // tile):
-            strip = image[tile_row * tile : (tile_row + 1) * tile].astype(np.int32)
-            rgb = strip[..., 0] + strip[..., 1] + strip[..., 2]
-            values = (rgb / 3.0 * (strip[..., 3] / 100.0)).astype(np.int32)
-            # axes: block row, row in block, tile column, block column, column in block
-            blocks = values.reshape(g, factor, per_row, g, factor).sum(axis=(1, 4), dtype=np.int64)
-            for tile_col in range(per_row):
-                yield tile_row * per_row + tile_col, blocks[:, tile_col, :].ravel().astype(np.int32)
-
-    return sums
-
-
-def scene_block_sums(rasters: DataFrame, factor: int = FACTOR, tile: int = TILE) -> DataFrame:
-    """``scene_id, tile_no, blocks``: intensity block sums of every tile, straight from the raster.
-
-    ``rasters`` holds ``scene_id, height, width, raster`` of valid rasters.
-    The same numbers as :func:`block_sums` over :func:`pixel_intensity` of
-    :func:`scene_pixels`, computed in the task that read the raster: a tile
-    leaves the task as one row of sums, so no pixel row is materialised and
-    nothing is shuffled.
-    """
-    tile_sums = block_summer(factor, tile)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids, numbers, sums = [], [], []
-            for scene_id, height, width, raster in zip(batch["scene_id"], batch["height"], batch["width"], batch["raster"]):
-                for tile_no, block in tile_sums(raster, int(height), int(width)):
-                    ids.append(scene_id)
-                    numbers.append(tile_no)
-                    sums.append(block)
-            yield pd.DataFrame(
-                {"scene_id": np.asarray(ids, dtype=np.int64), "tile_no": np.asarray(numbers, dtype=np.int32), "blocks": sums}
-            )
-
-    return rasters.mapInPandas(cut, BLOCK_SCHEMA)
-
-
-def raster_pass(scenes: DataFrame, factor: int = FACTOR, tile: int = TILE) -> DataFrame:
-    """One read of the raster column for both scene status and tile block sums.
-
-    Rows ``scene_id, n_bytes, tile_no, blocks``: for every scene one row with
-    the raster's length (NULL when there is no raster) and NULL tile fields,
-    and for every raster whose length fits its size one row per tile with its
-    block sums.  Rasters are the bulk of the table; reading them once for the
-    status and once more for the features would double the job's input.
-    Superseded deliveries are summed too and dropped afterwards by their id.
+def signature_text(features: np.ndarray, chunk: int) -> str:
+    """One hexadecimal character for each full chunk of ``chunk`` features.
+
+    It is character 16 of the MD5 of the chunk's values written as 8-byte
+    little-endian integers; a trailing partial chunk is unused.
+    """
+    chunks = features[: len(features) // chunk * chunk].astype("<i8").reshape(-1, chunk)
+    return "".join(hashlib.md5(values.tobytes()).hexdigest()[16] for values in chunks)
+
+
+#: What a raster pass can take from each tile: Spark and Arrow type.
+MEASURES = {
+    "corner": (T.ArrayType(T.IntegerType()), pa.list_(pa.int32())),  # bands of the top-left pixel
+    "blocks": (T.ArrayType(T.IntegerType()), pa.list_(pa.int32())),  # intensity sums, row-major
+    "features": (T.ArrayType(T.ByteType()), pa.list_(pa.int8())),
+    "signature": (T.StringType(), pa.string()),
+}
+
+
+def tile_measures(raster: pa.Buffer, height: int, width: int, wanted: tuple[str, ...], factor: int, chunk: int, tile: int) -> Iterator[dict]:
+    """The ``wanted`` measures of every tile of one raster, row-major, one strip of tiles at a time."""
+    image = np.frombuffer(raster, np.uint8).reshape(height, width, 4)
+    grid, per_row = tile // factor, width // tile
+    for top in range(0, height, tile):
+        strip = image[top : top + tile]
+        sums = None
+        if wanted != ("corner",):
+            # axes: block row, row in block, tile, block column, column in block
+            sums = strip_intensities(strip).reshape(grid, factor, per_row, grid, factor).sum(axis=(1, 4), dtype=np.int32)
+        for k in range(per_row):
+            found = {"corner": strip[0, k * tile].astype(np.int32)}
+            if sums is not None:
+                found["blocks"] = sums[:, k].ravel()
+            if "features" in wanted or "signature" in wanted:
+                found["features"] = feature_vector(sums[:, k], factor * factor)
+            if "signature" in wanted:
+                found["signature"] = signature_text(found["features"], chunk)
+            yield found
+
+
+def raster_pass(scenes: DataFrame, wanted: tuple[str, ...], factor: int = FACTOR, chunk: int = CHUNK, tile: int = TILE) -> DataFrame:
+    """One read of the raster column for the scenes' status and the ``wanted`` :data:`MEASURES` of their tiles.
+
+    Each scene gives one row with its own columns, the length of its raster as
+    ``n_bytes`` (null without one) and null tile columns; each tile of a raster
+    that fits its size gives one with ``scene_id, tile_no, tile`` and the measures.
+    Tiles of superseded deliveries are among them.
     """
     n_bytes = F.octet_length("raster")
     fits = F.col("raster").isNotNull() & _size_ok(F.col("height"), F.col("width"), n_bytes, tile)
-    prepared = scenes.select(
-        "scene_id", "height", "width", n_bytes.cast("bigint").alias("n_bytes"), F.when(fits, F.col("raster")).alias("raster")
-    )
-    tile_sums = block_summer(factor, tile)
+    prepared = scenes.select(*SCENE_COLUMNS, n_bytes.cast("bigint").alias("n_bytes"), F.when(fits, F.col("raster")).alias("raster"))
+    tile_fields = [T.StructField("tile_no", T.IntegerType()), T.StructField("tile", T.StringType())]
+    measures = [T.StructField(name, MEASURES[name][0]) for name in wanted]
+    schema = T.StructType([*prepared.schema.fields[:-1], *tile_fields, *measures])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lengths, numbers, sums = [], [], [], []
-            for scene_id, height, width, length, raster in zip(
-                batch["scene_id"], batch["height"], batch["width"], batch["n_bytes"], batch["raster"]
-            ):
-                ids.append(scene_id)
-                lengths.append(None if pd.isna(length) else int(length))
-                numbers.append(None)
-                sums.append(None)
-                if raster is None:
-                    continue
-                for tile_no, block in tile_sums(raster, int(height), int(width)):
-                    ids.append(scene_id)
-                    lengths.append(None)
-                    numbers.append(tile_no)
-                    sums.append(block)
-            yield pd.DataFrame(
-                {
-                    "scene_id": np.asarray(ids, dtype=np.int64),
-                    "n_bytes": pd.array(lengths, dtype="Int64"),
-                    "tile_no": pd.array(numbers, dtype="Int32"),
-                    "blocks": sums,
-                }
-            )
-
-    return prepared.mapInPandas(run, PASS_SCHEMA)
+            n = batch.num_rows
+            blank = [pa.nulls(n, t) for t in (pa.int32(), pa.string(), *(MEASURES[name][1] for name in wanted))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *blank], names=schema.names)
+            for k, raster in enumerate(batch.column(n_meta)):
+                if raster.is_valid:
+                    row = batch.slice(k, 1)
+                    name = row.column(2)[0].as_py()
+                    found = list(tile_measures(raster.as_buffer(), row.column(4)[0].as_py(), row.column(5)[0].as_py(), wanted, factor, chunk, tile))
+                    none = [pa.nulls(len(found), column.type) for column in batch.columns[1:-1]]
+                    numbers = [pa.array(range(len(found)), pa.int32()), pa.array([f"{name}-{i}" for i in range(len(found))])]
+                    taken = [pa.array([f[m] for f in found], MEASURES[m][1]) for m in wanted]
+                    ids = pa.array([row.column(0)[0].as_py()] * len(found), pa.int64())
+                    yield pa.RecordBatch.from_arrays([ids, *none, *numbers, *taken], names=schema.names)
+
+    n_meta = len(prepared.columns) - 1
+    return prepared.mapInArrow(run, schema)
+
+
+def tile_intensities(scenes: DataFrame, tile: int = TILE) -> DataFrame:
+    """``tile, row_in, col_in, intensity`` for every pixel of rasters that fit their size.
+
+    ``scenes`` has ``file_name, height, width, raster``; tiles are named where the raster is read.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, columns = (pa.array(c) for c in np.divmod(np.arange(tile * tile, dtype=np.int32), np.int32(tile)))
+        for batch in batches:
+            for name, height, width, raster in zip(*batch.columns):
+                image = np.frombuffer(raster.as_buffer(), np.uint8).reshape(height.as_py(), width.as_py(), 4)
+                corners = [(r, c) for r in range(0, image.shape[0], tile) for c in range(0, image.shape[1], tile)]
+                for k, (r, c) in enumerate(corners):
+                    values = pa.array(strip_intensities(image[r : r + tile, c : c + tile]).ravel())
+                    names = pa.repeat(f"{name}-{k}", tile * tile)
+                    yield pa.RecordBatch.from_arrays([names, rows, columns, values], names=["tile", "row_in", "col_in", "intensity"])
+
+    fits = F.col("raster").isNotNull() & _size_ok(F.col("height"), F.col("width"), F.octet_length("raster"), tile)
+    held = scenes.where(fits).select("file_name", "height", "width", "raster")
+    return held.mapInArrow(run, "tile string, row_in int, col_in int, intensity int")
 
 
 def intensity(r: Column, g: Column, b: Column, ir: Column) -> Column:
@@ -297,66 +292,6 @@ def block_sums(intensities: DataFrame, factor: int = FACTOR, tile: int = TILE) -
     return per_tile.select("scene_id", "tile_no", F.transform("e", lambda x: x["s"]).alias("blocks"))
 
 
-def ternary_features(blocks: Column, grid: int, threshold: int) -> Column:
-    """Row then column differences of a ``grid`` x ``grid`` row-major array, as -1/0/1.
-
-    Horizontal difference (i, j) -> index ``i*(grid-1)+j``; vertical (i, j) ->
-    ``grid*(grid-1) + j*(grid-1) + i``; next minus current, 1 above
-    ``threshold``, -1 below ``-threshold``.
-    """
-    n = grid * (grid - 1)
-    step = grid - 1
-
-    def at(idx: Column) -> Column:
-        return F.element_at(blocks, idx + 1)
-
-    def sign(d: Column) -> Column:
-        return F.when(d > threshold, 1).when(d < -threshold, -1).otherwise(0)
-
-    def quotient(k: Column) -> Column:
-        return ((k - F.pmod(k, F.lit(step))) / F.lit(step)).cast("int")
-
-    ks = F.sequence(F.lit(0), F.lit(n - 1))
-    horizontal = F.transform(ks, lambda k: sign(at(quotient(k) * grid + F.pmod(k, F.lit(step)) + 1) - at(quotient(k) * grid + F.pmod(k, F.lit(step)))))
-    vertical = F.transform(ks, lambda k: sign(at((F.pmod(k, F.lit(step)) + 1) * grid + quotient(k)) - at(F.pmod(k, F.lit(step)) * grid + quotient(k))))
-    return F.concat(horizontal, vertical)
-
-
-# Eight-byte little-endian two's-complement images of the feature values, as hex.
-VALUE_BYTES_HEX = {-1: "FFFFFFFFFFFFFFFF", 0: "0000000000000000", 1: "0100000000000000"}
-
-
-def signature(features: Column, n_features: int, chunk: int = CHUNK) -> Column:
-    """Hex signature: one character per full chunk of ``chunk`` features.
-
-    Character k is index 16 of the MD5 hex digest of features
-    ``chunk*k .. chunk*k+chunk-1`` written as 8-byte little-endian integers; a
-    trailing partial chunk is unused.
-    """
-    n_chunks = n_features // chunk
-
-    def as_hex(v: Column) -> Column:
-        return F.when(v == -1, F.lit(VALUE_BYTES_HEX[-1])).when(v == 1, F.lit(VALUE_BYTES_HEX[1])).otherwise(
-            F.lit(VALUE_BYTES_HEX[0])
-        )
-
-    def char(c: Column) -> Column:
-        values = F.slice(features, c * chunk + 1, F.lit(chunk))
-        digest = F.md5(F.unhex(F.array_join(F.transform(values, as_hex), "")))
-        return F.substring(digest, 17, 1)
-
-    digest = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(n_chunks - 1)), char), "")
-    # Referencing ``features`` outside the lambda as well stops the optimizer
-    # from inlining the expression that defines it into the per-chunk lambda,
-    # where it would be evaluated once per chunk instead of once per tile.
-    return F.when(F.size(features) >= F.lit(n_chunks * chunk), digest)
-
-
-def byte_at(raster: Column, offset: Column) -> Column:
-    """Unsigned value of the byte at 0-based ``offset`` of a binary column."""
-    return F.conv(F.hex(F.substr(raster, offset + 1, F.lit(1))), 16, 10).cast("int")
-
-
 # DuckDB statements over views ``scenes`` and ``query_tiles`` stating what the operators return.
 SCENE_STATUS_SQL = """
 WITH meta AS (

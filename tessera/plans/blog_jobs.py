@@ -11,10 +11,15 @@ a larger dictionary falls back to a shuffled join with skew splitting.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import mentions as m
+from tessera.operators.common import stored
 from tessera.sources.blogs import blog_files
 
 # Dictionaries up to this many entries are broadcast to every task.
@@ -86,9 +91,14 @@ def industry_month_series(spark: SparkSession, folder: str) -> DataFrame:
     return industry_series_of(_files(spark, folder))
 
 
-# Entries with regular-expression syntax are few; up to this many become one
-# pattern each in a single pass, more are handled in passes of this size.
-REGEX_TERMS_PER_PASS = 512
+# Entries with regular-expression syntax that are matched in one pass over the posts.
+PATTERNS_PER_PASS = 10_000
+
+
+def _pattern_entries(dictionary: DataFrame, patterns: bool = True) -> DataFrame:
+    """Entries with regular-expression syntax, or those without."""
+    found = F.col("industry").rlike(m.REGEX_SYNTAX)
+    return dictionary.where(found if patterns else ~found)
 
 
 def industry_mentions_raw_regex(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,36 +107,40 @@ def industry_mentions_raw_regex(spark: SparkSession, folder: str) -> DataFrame:
     Entries without regular-expression syntax mean the same either way and go
     through the join-based matcher; the others are matched as patterns, keyed by
     the text they matched.  Entries that are no valid pattern are left out;
-    :func:`industry_pattern_rejects` lists them.
+    :func:`industry_pattern_rejects` lists them.  Posts are extracted once and stored
+    for both, however many patterns there are.
     """
     files = _files(spark, folder)
     dictionary = m.industry_dictionary(files.select("file_name"))
-    posts, _ = m.split_posts(m.blog_posts(files))
-    literal = dictionary.where(~F.col("industry").rlike(r"[.^$*+?{}\[\]\\|()]"))
-    pattern_rows = dictionary.where(F.col("industry").rlike(r"[.^$*+?{}\[\]\\|()]"))
-    parts = [m.post_industry_mentions(posts, shared_dictionary(literal))]
-    patterns = sorted(r["industry"] for r in pattern_rows.toLocalIterator() if m.valid_pattern(spark, r["industry"]))
-    for i in range(0, len(patterns), REGEX_TERMS_PER_PASS):
-        parts.append(m.post_industry_mentions_regex(posts, patterns[i : i + REGEX_TERMS_PER_PASS]))
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return m.mentions_by_month(merged)
+    posts = stored(m.split_posts(m.blog_posts(files))[0])
+    found = m.post_industry_mentions(posts, shared_dictionary(_pattern_entries(dictionary, patterns=False)))
+    patterns = (r["industry"] for r in _pattern_entries(dictionary).toLocalIterator())
+    while some := list(islice(patterns, PATTERNS_PER_PASS)):
+        found = found.unionByName(m.post_industry_mentions_regex(posts, some))
+    return m.mentions_by_month(found)
 
 
 def industry_pattern_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary entries with regular-expression syntax that are no valid pattern."""
-    dictionary = m.industry_dictionary(_files(spark, folder).select("file_name"))
-    entries = dictionary.where(F.col("industry").rlike(r"[.^$*+?{}\[\]\\|()]"))
-    rejects = [(r["industry"],) for r in entries.toLocalIterator() if not m.valid_pattern(spark, r["industry"])]
-    return spark.createDataFrame(rejects, "industry string")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([m.mention_pattern(term) is None for term in batch.column(0).to_pylist()], pa.bool_()))
+
+    entries = _pattern_entries(m.industry_dictionary(_files(spark, folder).select("file_name")))
+    return entries.select("industry").mapInArrow(run, "industry string")
 
 
 def blog_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Every output of the blog job: ``industry_dictionary``, ``post_rejects``, ``industry_month_series``."""
+    """Every output of the blog job.
+
+    ``industry_dictionary``, ``post_rejects``, ``industry_month_series`` and
+    ``industry_cross_mentions``, the mentions by the industry of who wrote them.
+    """
     files = _files(spark, folder)
     return {
         "industry_dictionary": m.industry_dictionary(files.select("file_name")),
         "post_rejects": m.split_posts(m.blog_posts(files))[1].select("file_id", "seq", "date_text"),
         "industry_month_series": industry_series_of(files),
+        "industry_cross_mentions": m.mentions_by_owner(files, mentions_of),
     }

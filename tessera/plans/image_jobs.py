@@ -1,10 +1,10 @@
 """The image job: scene archives -> tiles -> features -> LSH candidates -> SVD distances.
 
 Every function takes ``(spark, folder)`` where the folder holds the ``scenes``
-and ``query_tiles`` tables, and returns a lazy DataFrame.  The heavy stage
-(rasters to block sums) reads the raster column once per job: the feature
-table built from it is persisted and shared by the LSH and SVD branches.
-Lookups of a few query tiles read only the scenes that hold them.
+and ``query_tiles`` tables.  The heavy stage, from rasters to features, reads the
+raster column once per job (:func:`measured_tiles`); its small rows are stored and
+shared by the LSH and SVD branches.  Lookups of a few query tiles read only the
+scenes that hold them.
 """
 
 from __future__ import annotations
@@ -14,20 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import lsh, svd
+from tessera.operators import lsh, near_tiles, svd
 from tessera.operators import tiles as t
-from tessera.operators.common import checked_broadcast, kept_for_job
-from tessera.session import shared_checkpoint_dir
+from tessera.operators.common import checked_broadcast, stored, without_ids
 from tessera.sources.scenes import decoded_archives, query_tiles, scene_archives, scenes, tiff_zip_decoder
 
-# Scene id lists up to this size are pushed into the scene scan as a filter, so
+# File name lists up to this size are pushed into the scene scan as a filter, so
 # Parquet row groups of other scenes are skipped (lookups of a few query tiles).
 PUSHED_SCENES = 10_000
-# Longer accepted-scene id lists, up to this size, are broadcast to filter
-# rasters before decoding; beyond it rows are matched by a shuffled semi-join.
+# Ids of superseded scenes broadcast at a time.
 BROADCAST_SCENES = 2_000_000
-# Tile-name tables up to this size are broadcast to the pixel stage.
-BROADCAST_TILES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -71,98 +67,52 @@ def tile_split(spark: SparkSession, folder: str) -> DataFrame:
     return t.tile_grid(scene_ingest(spark, folder))
 
 
-def accepted_rasters(spark: SparkSession, folder: str, scene_ids: DataFrame | None = None) -> DataFrame:
-    """Raster rows to decode: valid rasters of ``scene_ids`` (all accepted scenes by default).
+def measured_tiles(rows: DataFrame, wanted: tuple[str, ...], res: Resolution = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """The accepted tiles of any scene rows with the ``wanted`` measures, and the status of every row.
 
-    A short id list (at most ``PUSHED_SCENES``, read with a bounded fetch)
-    becomes a filter on the scan itself; a longer one a semi-join.
+    Tiles have ``tile, scene_id, tile_no`` and one column for each measure
+    (:data:`tessera.operators.tiles.MEASURES`).  Both come from one stored pass over
+    the rasters, so they can be read again at little cost.
     """
-    rasters = t.valid_rasters(scenes(spark, folder))
-    if scene_ids is None:
-        scene_ids = scene_ingest(spark, folder).select("scene_id")
-    ids = scene_ids.select("scene_id").distinct()
-    few = ids.limit(PUSHED_SCENES + 1).collect()
-    if len(few) <= PUSHED_SCENES:
-        return rasters.where(F.col("scene_id").isin([r["scene_id"] for r in few]))
-    small = checked_broadcast(ids, BROADCAST_SCENES)
-    return rasters.join(small if small is not None else ids, "scene_id", "left_semi")
+    scanned = stored(t.raster_pass(rows, wanted, res.factor, res.chunk))
+    status = t.scene_status(scanned.where("tile_no is null"))
+    tiles = scanned.where("tile_no is not null").select("tile", "scene_id", "tile_no", *wanted)
+    return _without_superseded(tiles, status), status
 
 
-def _named(df: DataFrame, grid: DataFrame) -> DataFrame:
-    """Attach tile names (and drop tiles of superseded rows) by joining on (scene_id, tile_no)."""
-    names = checked_broadcast(grid.select("scene_id", "tile_no", "tile"), BROADCAST_TILES)
-    return df.join(names if names is not None else grid.select("scene_id", "tile_no", "tile"), ["scene_id", "tile_no"])
+def _without_superseded(rows: DataFrame, status: DataFrame) -> DataFrame:
+    return without_ids(rows, status.where("reason = 'superseded'").select("scene_id"), "scene_id", BROADCAST_SCENES)
 
 
-def pixel_table(spark: SparkSession, folder: str, grid: DataFrame | None = None) -> DataFrame:
-    """``tile, scene_id, tile_no, row_in, col_in, r, g, b, ir`` for every pixel of ``grid``'s tiles."""
-    grid = grid if grid is not None else tile_split(spark, folder)
-    pixels = t.scene_pixels(accepted_rasters(spark, folder, grid.select("scene_id").distinct()))
-    return _named(pixels, grid)
+def tile_measure(spark: SparkSession, folder: str, *wanted: str, res: Resolution = DEFAULT) -> DataFrame:
+    """``tile, scene_id, tile_no`` and measures of every accepted tile."""
+    return measured_tiles(scenes(spark, folder), wanted, res)[0]
 
 
 def pixel_intensity(spark: SparkSession, folder: str) -> DataFrame:
     """Intensity of every pixel of every accepted tile."""
-    grid = tile_split(spark, folder)
-    pixels = t.pixel_intensity(t.scene_pixels(accepted_rasters(spark, folder)))
-    return _named(pixels, grid).select("tile", "row_in", "col_in", "intensity")
-
-
-def tile_blocks(spark: SparkSession, folder: str, res: Resolution = DEFAULT, grid: DataFrame | None = None) -> DataFrame:
-    """``tile, scene_id, tile_no, blocks`` for the tiles of ``grid`` (all accepted tiles by default).
-
-    For all tiles the raster column is read once (:func:`tessera.operators.tiles.raster_pass`):
-    the same pass measures every raster for the scene status and sums the
-    tiles of every raster that fits its size; tiles of superseded deliveries
-    are then dropped by the join with the accepted tile names.  For a given
-    grid (a few query tiles) only the scenes holding them are read.
-    """
-    if grid is not None:
-        rasters = accepted_rasters(spark, folder, grid.select("scene_id"))
-        return _named(t.scene_block_sums(rasters, factor=res.factor), grid)
-    return tile_blocks_of(scenes(spark, folder), res)
-
-
-def tile_blocks_of(rows: DataFrame, res: Resolution = DEFAULT) -> DataFrame:
-    """``tile, scene_id, tile_no, blocks`` for all accepted tiles of any scene rows."""
-    scanned = kept_for_job(t.raster_pass(rows, factor=res.factor))
-    lengths = scanned.where(F.col("tile_no").isNull()).select("scene_id", "n_bytes")
-    accepted = t.accepted_scenes(t.scene_status(rows, lengths=lengths))
-    blocks = scanned.where(F.col("tile_no").isNotNull()).select("scene_id", "tile_no", "blocks")
-    return _named(blocks, t.tile_grid(accepted))
-
-
-def tile_features(spark: SparkSession, folder: str, res: Resolution = DEFAULT, grid: DataFrame | None = None) -> DataFrame:
-    """``tile, scene_id, features, signature`` for every accepted tile."""
-    return features_of(tile_blocks(spark, folder, res, grid), res)
-
-
-def features_of(blocks: DataFrame, res: Resolution = DEFAULT) -> DataFrame:
-    """``tile, scene_id, features, signature`` from block sums."""
-    features = blocks.select(
-        "tile", "scene_id", t.ternary_features(F.col("blocks"), res.grid, res.factor * res.factor).alias("features")
-    )
-    return features.select("*", t.signature(F.col("features"), res.n_features, res.chunk).alias("signature"))
-
-
-def persisted_features(spark: SparkSession, folder: str, res: Resolution = DEFAULT) -> DataFrame:
-    """Tile features kept for reuse by the branches of one job (recomputed if an executor is lost)."""
-    return kept_for_job(tile_features(spark, folder, res))
+    outdated = stored(status(spark, folder).where("reason = 'superseded'"))
+    return t.tile_intensities(_without_superseded(scenes(spark, folder), outdated))
 
 
 def block_downscale(spark: SparkSession, folder: str) -> DataFrame:
     """Block sums of every accepted tile at factor 10."""
-    return tile_blocks(spark, folder).select("tile", "blocks")
+    return tile_measure(spark, folder, "blocks").select("tile", "blocks")
 
 
 def ternary_features(spark: SparkSession, folder: str) -> DataFrame:
     """The 4,900 ternary difference features of every accepted tile."""
-    return tile_features(spark, folder).select("tile", "features")
+    return tile_measure(spark, folder, "features").select("tile", F.col("features").cast("array<int>").alias("features"))
 
 
 def tile_signature(spark: SparkSession, folder: str) -> DataFrame:
     """The 128-character signature of every accepted tile."""
-    return tile_features(spark, folder).select("tile", "signature")
+    return tile_measure(spark, folder, "signature").select("tile", "signature")
+
+
+def duplicate_tile_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate tiles of the whole collection, so that one of each can be kept."""
+    return near_tiles.near_duplicate_groups(tile_measure(spark, folder, "features"))
 
 
 # Query lists up to this many tiles are broadcast with their postings.
@@ -191,49 +141,39 @@ def _query_scenes(spark: SparkSession, folder: str, queries: DataFrame, small: b
     return rows.join(F.broadcast(names) if small else names, "file_name", "left_semi")
 
 
-def _query_tiles_in(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
-    """Query tiles that exist among the accepted tiles, with their place in the grid,
-    and whether they are few enough to broadcast."""
+def _query_measures(spark: SparkSession, folder: str, measure: str) -> DataFrame:
+    """``tile, priority`` and a measure of each existing query tile; only scenes of their names are read."""
     queries, small = _queries(spark, folder)
-    grid = t.tile_grid(t.accepted_scenes(t.scene_status(_query_scenes(spark, folder, queries, small))))
-    return grid.join(F.broadcast(queries) if small else queries, "tile"), small
+    found, _ = measured_tiles(_query_scenes(spark, folder, queries, small), (measure,))
+    return found.join(F.broadcast(queries) if small else queries, "tile").select("tile", "priority", measure)
+
+
+def _looked_up(tiles: DataFrame) -> DataFrame:
+    return tiles.select("tile", "priority", F.col("features").cast("array<int>").alias("features"))
+
+
+def _corner_bands(tiles: DataFrame) -> DataFrame:
+    return tiles.select("tile", "priority", *(F.get("corner", F.lit(k)).alias(band) for k, band in enumerate(("r", "g", "b", "ir"))))
 
 
 def feature_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature vector of each existing query tile; only scenes holding one are decoded."""
-    wanted, small = _query_tiles_in(spark, folder)
-    features = tile_features(spark, folder, grid=wanted.select("tile", "scene_id", "tile_no"))
-    names = wanted.select("tile", "priority")
-    return features.join(F.broadcast(names) if small else names, "tile").select("tile", "priority", "features")
-
-
-def tile_corner_pixel(spark: SparkSession, folder: str, tile: int = t.TILE) -> DataFrame:
-    """Band values of the top-left pixel of each existing query tile, read straight from the raster."""
-    wanted, small = _query_tiles_in(spark, folder)
-    rasters = accepted_rasters(spark, folder, wanted.select("scene_id"))
-    located = rasters.join(F.broadcast(wanted) if small else wanted, "scene_id")
-    offset = (
-        (F.col("tile_row") * tile).cast("bigint") * F.col("width") + F.col("tile_col") * tile
-    ) * F.lit(4)
-    return located.select(
-        "tile",
-        "priority",
-        t.byte_at(F.col("raster"), offset).alias("r"),
-        t.byte_at(F.col("raster"), offset + 1).alias("g"),
-        t.byte_at(F.col("raster"), offset + 2).alias("b"),
-        t.byte_at(F.col("raster"), offset + 3).alias("ir"),
-    )
+    """Feature vector of each existing query tile."""
+    return _looked_up(_query_measures(spark, folder, "features"))
+
+
+def tile_corner_pixel(spark: SparkSession, folder: str) -> DataFrame:
+    """Band values of the top-left pixel of each existing query tile."""
+    return _corner_bands(_query_measures(spark, folder, "corner"))
 
 
 # ---------------------------------------------------------------- LSH
 
-def _signatures(spark: SparkSession, folder: str, res: Resolution = DEFAULT) -> DataFrame:
-    return tile_features(spark, folder, res).select("tile", "signature")
+def _signatures(spark: SparkSession, folder: str) -> DataFrame:
+    return tile_measure(spark, folder, "signature")
 
 
-def _postings(spark: SparkSession, folder: str, res: Resolution = DEFAULT, features: DataFrame | None = None) -> DataFrame:
-    sigs = features.select("tile", "signature") if features is not None else _signatures(spark, folder, res)
-    return lsh.postings(sigs, bands=res.bands)
+def _postings(spark: SparkSession, folder: str) -> DataFrame:
+    return lsh.postings(_signatures(spark, folder))
 
 
 def lsh_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,12 +204,12 @@ def lsh_target_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def lsh_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """All ordered pairs of different tiles sharing a bucket in at least one band."""
-    return lsh.candidate_pairs(_postings(spark, folder))
+    return lsh.candidate_pairs(stored(lsh.band_keys(_signatures(spark, folder))))
 
 
 def lsh_candidates_band_text(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate pairs whose band texts agree in at least one band."""
-    return lsh.candidate_pairs(lsh.postings_band_text(_signatures(spark, folder)), key="band_text")
+    return lsh.candidate_pairs(stored(lsh.band_keys(_signatures(spark, folder), buckets=None)))
 
 
 def lsh_candidates_first_target(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,24 +229,17 @@ def similar_tiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_zscore(spark: SparkSession, folder: str) -> DataFrame:
     """Every tile's features standardised per column over all tiles."""
-    features = tile_features(spark, folder).select("tile", "features")
-    return svd.zscore(features, "features").select("tile", "z")
-
-
-def _embedding(spark: SparkSession, features: DataFrame) -> DataFrame:
-    z = svd.zscore(features.select("tile", "features"), "features")
-    return svd.svd_embed(spark, z, "tile", "z")
+    return svd.zscore(tile_measure(spark, folder, "features").select("tile", "features"), "features").select("tile", "z")
 
 
 def svd_embed(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-dimensional (at most) embedding of every tile: rows of the leading left singular vectors."""
-    return _embedding(spark, persisted_features(spark, folder))
+    return svd.svd_embed(tile_measure(spark, folder, "features"), "tile", "features")
 
 
 def svd_embed_grouped(spark: SparkSession, folder: str) -> DataFrame:
     """Per-scene embedding: each scene's tiles z-scored and decomposed on their own."""
-    features = tile_features(spark, folder).select("tile", "scene_id", "features")
-    return svd.svd_embed_grouped(features, "scene_id", "tile", "features")
+    return svd.svd_embed_grouped(tile_measure(spark, folder, "features"), "scene_id", "tile", "features")
 
 
 def _distances(pairs: DataFrame, embedding: DataFrame, left: str, right: str) -> DataFrame:
@@ -318,27 +251,22 @@ def _distances(pairs: DataFrame, embedding: DataFrame, left: str, right: str) ->
     return joined.select("*", F.bround(F.sqrt(squared), 3).alias("dist")).drop("u_a", "u_b")
 
 
-def _ranked_distances(spark: SparkSession, folder: str, res: Resolution) -> DataFrame:
-    return ranked_distances_of(spark, persisted_features(spark, folder, res), query_tiles(spark, folder), res)
-
-
-def ranked_distances_of(spark: SparkSession, features: DataFrame, queries: DataFrame, res: Resolution = DEFAULT) -> DataFrame:
-    """Embedding distances from query tiles to their LSH candidates, given the features of all tiles."""
+def ranked_distances_of(tiles: DataFrame, queries: DataFrame, res: Resolution = DEFAULT) -> DataFrame:
+    """Embedding distances from query tiles to their LSH candidates, given all tiles' ``features`` and ``signature``."""
     small = checked_broadcast(queries, BROADCAST_QUERIES) is not None
-    posts = lsh.postings(features.select("tile", "signature"), bands=res.bands)
-    pairs = lsh.target_candidates(posts, queries, broadcast=small)
-    ranked = _distances(pairs, _embedding(spark, features), "target", "candidate")
+    pairs = lsh.target_candidates(lsh.postings(tiles, bands=res.bands), queries, broadcast=small)
+    ranked = _distances(pairs, svd.svd_embed(tiles, "tile", "features"), "target", "candidate")
     return ranked.select("target", "candidate", "dist").orderBy("dist", "target", "candidate")
 
 
-def similar_tile_distances(spark: SparkSession, folder: str) -> DataFrame:
+def similar_tile_distances(spark: SparkSession, folder: str, res: Resolution = DEFAULT) -> DataFrame:
     """Distance in the SVD embedding from each query tile to each LSH candidate, nearest first."""
-    return _ranked_distances(spark, folder, DEFAULT)
+    return ranked_distances_of(tile_measure(spark, folder, "features", "signature", res=res), query_tiles(spark, folder), res)
 
 
 def similar_tiles_hires(spark: SparkSession, folder: str) -> DataFrame:
     """The same at factor 5: 19,800 features, chunks of 154, 4 bands of 32 characters."""
-    return _ranked_distances(spark, folder, HIGH)
+    return similar_tile_distances(spark, folder, HIGH)
 
 
 def archive_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,40 +298,51 @@ def scene_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_tile_distances(spark: SparkSession, folder: str) -> DataFrame:
     """The image job from archive files to ranked distances between query tiles and their candidates."""
-    features = kept_for_job(features_of(tile_blocks_of(archive_rows(spark, folder))))
-    return ranked_distances_of(spark, features, query_tiles(spark, folder))
+    tiles, _ = measured_tiles(archive_rows(spark, folder), ("features", "signature"))
+    return ranked_distances_of(tiles, query_tiles(spark, folder))
 
 
 def all_candidate_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Embedding distance of every unordered LSH candidate pair over all tiles."""
-    features = persisted_features(spark, folder)
-    pairs = lsh.candidate_pairs(lsh.postings(features.select("tile", "signature")))
-    unordered = pairs.where(F.col("tile") < F.col("candidate"))
-    return _distances(unordered, _embedding(spark, features), "tile", "candidate").select(
-        "tile", "candidate", "n_bands", "dist"
-    )
+    tiles = tile_measure(spark, folder, "features", "signature")
+    pairs = lsh.candidate_pairs(stored(lsh.band_keys(tiles))).where(F.col("tile") < F.col("candidate"))
+    return _distances(pairs, svd.svd_embed(tiles, "tile", "features"), "tile", "candidate").select("tile", "candidate", "n_bands", "dist")
 
 
-def similarity_reports(spark: SparkSession, folder: str, res: Resolution = DEFAULT) -> dict[str, DataFrame]:
-    """Every output of the image job, all built on one feature table.
+def similarity_reports_of(rows: DataFrame, queries: DataFrame, res: Resolution = DEFAULT) -> dict[str, DataFrame]:
+    """Every output of the image job for any scene rows, all from one pass over their rasters.
 
     ``scene_rejects``, ``query_corner_pixels``, ``query_features``,
-    ``similar_tiles`` (candidate sets) and ``similar_tile_distances``.  The
-    feature table is checkpointed into ``spark.checkpoint.dir`` first, so the
-    branches (and the SVD's repeated passes) start from it: an executor lost
-    later costs a re-read of the checkpoint, not a new pass over the rasters.
+    ``similar_tiles`` (candidate sets) and ``similar_tile_distances``.
     """
-    shared_checkpoint_dir(spark)
-    features = tile_features(spark, folder, res).checkpoint()
-    queries, small = _queries(spark, folder)
-    posts = lsh.postings(features.select("tile", "signature"), bands=res.bands)
-    pairs = lsh.target_candidates(posts, queries, broadcast=small)
-    ranked = _distances(pairs, _embedding(spark, features), "target", "candidate")
-    looked_up = features.join(F.broadcast(queries) if small else queries, "tile")
+    tiles, status = measured_tiles(rows, ("corner", "features", "signature"), res)
+    small = checked_broadcast(queries, BROADCAST_QUERIES) is not None
+    looked_up = tiles.join(F.broadcast(queries) if small else queries, "tile")
     return {
-        "scene_rejects": scene_rejects(spark, folder),
-        "query_corner_pixels": tile_corner_pixel(spark, folder),
-        "query_features": looked_up.select("tile", "priority", "features"),
-        "similar_tiles": lsh.candidate_sets(posts, queries, broadcast=small),
-        "similar_tile_distances": ranked.select("target", "candidate", "dist").orderBy("dist", "target", "candidate"),
+        "scene_rejects": t.scene_rejects(status),
+        "query_corner_pixels": _corner_bands(looked_up),
+        "query_features": _looked_up(looked_up),
+        "similar_tiles": lsh.candidate_sets(lsh.postings(tiles, bands=res.bands), queries, broadcast=small),
+        "similar_tile_distances": ranked_distances_of(tiles, queries, res),
     }
+
+
+def similarity_reports(spark: SparkSession, folder: str, res: Resolution = DEFAULT) -> dict[str, DataFrame]:
+    """Every output of the image job over the stored scenes."""
+    return similarity_reports_of(scenes(spark, folder), query_tiles(spark, folder).select("tile", "priority"), res)
+
+
+def archive_reports_of(rows: DataFrame, queries: DataFrame) -> dict[str, DataFrame]:
+    """Every output of the image job for decoded archives, and ``accepted_scenes`` with their rasters.
+
+    The decoded rows are stored first, so each archive is decoded once.
+    """
+    rows = stored(rows)
+    found = similarity_reports_of(rows, queries)
+    rejected = found["scene_rejects"].select("scene_id")
+    return {"accepted_scenes": without_ids(rows, rejected, "scene_id", BROADCAST_SCENES), **found}
+
+
+def archive_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Every output of the image job over the stored archive files."""
+    return archive_reports_of(archive_rows(spark, folder), query_tiles(spark, folder).select("tile", "priority"))

@@ -6,10 +6,16 @@ the session's cluster and writes each of its results as Parquet under
 
 * ``words``: ``word_counts``
 * ``sets``: ``set_difference``, ``exclusive_members``
-* ``blogs``: ``industry_dictionary``, ``post_rejects``, ``industry_month_series``
+* ``blogs``: ``industry_dictionary``, ``post_rejects``, ``industry_month_series``,
+  ``industry_cross_mentions``
 * ``images``: ``scene_rejects``, ``query_corner_pixels``, ``query_features``,
   ``similar_tiles``, ``similar_tile_distances``
 * ``images_hires``: the same at downscale factor 5
+* ``archives``: the same from stored archive files, and ``accepted_scenes`` with
+  their rasters
+
+Jobs over a folder of files instead of a table have functions that take its rows
+(``image_jobs.archive_reports_of``); :func:`write_tables` writes what they return.
 
 An output that already exists is an error: results are never written over.
 """
@@ -33,15 +39,19 @@ JOBS: dict[str, Reports] = {
     },
     "blogs": blog_jobs.blog_reports,
     "images": image_jobs.similarity_reports,
+    "archives": image_jobs.archive_reports,
     "images_hires": lambda spark, folder: image_jobs.similarity_reports(spark, folder, image_jobs.HIGH),
 }
 
 
+def write_tables(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
+    """Write each of ``tables`` as Parquet under ``out``; return the paths."""
+    written = {name: os.path.join(out, name) for name in tables}
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(written[name])
+    return written
+
+
 def write_reports(spark: SparkSession, job: str, tables: str, out: str) -> dict[str, str]:
     """Run ``job`` over the tables in ``tables`` and write each result under ``out``; return the paths."""
-    written = {}
-    for name, df in JOBS[job](spark, tables).items():
-        path = os.path.join(out, name)
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = path
-    return written
+    return write_tables(JOBS[job](spark, tables), out)

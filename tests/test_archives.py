@@ -10,8 +10,10 @@ import zlib
 import numpy as np
 
 from plain_rows import rows
+from test_tiles import features_of, make_scenes, numpy_embedding, postings_of
 from tessera.operators import tiles as tile_ops
 from tessera.plans import blog_jobs, image_jobs
+from tessera.plans.reports import write_tables
 from tessera.sources.blogs import read_blog_folder
 from tessera.sources.scenes import read_scene_archives, tiff_zip_decoder
 
@@ -112,8 +114,9 @@ def test_scene_archives_round_trip(spark, data_dir, tmp_path):
     for _, name, *_ in source:
         assert status[("early", name)] == "superseded" and status[("late", name)] is None
     late = decoded.where("path LIKE '%/late/%' AND raster IS NOT NULL")
-    from_files = sorted(rows(tile_ops.scene_block_sums(late).select("tile_no", "blocks")))
-    from_table = sorted(rows(tile_ops.scene_block_sums(tile_ops.valid_rasters(stored)).select("tile_no", "blocks")))
+    from_files, from_table = (
+        sorted(rows(tile_ops.raster_pass(scenes, ("blocks",)).where("tile_no is not null").select("tile", "blocks"))) for scenes in (late, stored)
+    )
     assert from_files == from_table and from_files
 
 
@@ -164,3 +167,40 @@ def test_damaged_archives():
     assert tiff_zip_decoder()(whole[: len(whole) // 2]) is None
     assert tiff_zip_decoder()(b"") is None
     assert tiff_zip_decoder(any_case=False)(zipped({"a.TIF": tiff_bytes(bytes(140), 7, 5)})) is None
+
+
+def test_archive_folder_to_written_results(spark, tmp_path):
+    """Every result of the image job, written from a folder of archives, against NumPy."""
+    table, images = make_scenes()
+    for k, (path, modified, height, width, raster) in enumerate(zip(*(table[c] for c in ("path", "modified", "height", "width", "raster")))):
+        whole = raster is not None and len(raster) == height * width * 4
+        file = tmp_path / path[1:]
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(zipped({"note.txt": b"made up", **({"image.tif": tiff_bytes(raster, height, width)} if whole else {})}))
+        os.utime(file, (modified.timestamp(),) * 2)
+    queries = [("a.zip-0", 1), ("b.zip-1", 2), ("missing.zip-3", 3), ("c.zip-0", 4)]
+    decoded = read_scene_archives(spark, str(tmp_path / "in"), tiff_zip_decoder())
+    found = image_jobs.archive_reports_of(decoded, spark.createDataFrame(queries, "tile string, priority int"))
+    got = {name: rows(spark.read.parquet(path)) for name, path in write_tables(found, str(tmp_path / "out")).items()}
+
+    accepted = {name: images[name] for name in ("a.zip", "b.zip", "c.zip", "d.zip")}
+    assert sorted((r[2], bytes(r[7])) for r in got["accepted_scenes"]) == sorted((n, i.tobytes()) for n, i in accepted.items())
+    assert sorted(r[2] for r in got["scene_rejects"]) == ["bad_size", "no_raster", "no_raster", "superseded"]
+    tiles = {}
+    for name, image in accepted.items():
+        per_row = image.shape[1] // 500
+        for n in range(image.shape[0] // 500 * per_row):
+            part = image[n // per_row * 500 :, n % per_row * 500 :][:500, :500].astype(np.int64)
+            intensity = (part[..., :3].sum(axis=2) / 3.0 * (part[..., 3] / 100.0)).astype(np.int64)
+            tiles[f"{name}-{n}"] = {"corner": tuple(part[0, 0].tolist()), **features_of(intensity, 10, 38)}
+    wanted = [q for q in queries if q[0] in tiles]
+    assert sorted(got["query_corner_pixels"]) == sorted((*q, *tiles[q[0]]["corner"]) for q in wanted)
+    assert sorted(got["query_features"]) == sorted((*q, tuple(tiles[q[0]]["features"].tolist())) for q in wanted)
+    posts = {t: postings_of(d["signature"], 16) for t, d in tiles.items()}
+    near = {q: sorted(t for t in tiles if t != q and any(a == b for a, b in zip(posts[q], posts[t]))) for q, _ in wanted}
+    assert sorted(got["similar_tiles"]) == sorted((q, p, tuple(near[q])) for q, p in wanted)
+    names = sorted(tiles)
+    u = dict(zip(names, numpy_embedding([tiles[t]["features"] for t in names])[1]))
+    distances = {(q, t): float(np.linalg.norm(u[q] - u[t])) for q in near for t in near[q]}
+    assert {r[:2] for r in got["similar_tile_distances"]} == set(distances)
+    assert all(abs(d - distances[q, t]) <= 0.00051 for q, t, d in got["similar_tile_distances"])

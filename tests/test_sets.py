@@ -14,22 +14,20 @@ from tessera.plans import mapreduce_jobs
 
 SCHEMA = "record_id long, tag string, elements array<string>"
 
-# Made-up records with the awkward cases: NULL and look-alike tags, NULL and
-# empty arrays, NULL elements, repeats inside a record, an element shared by
-# two R records, case and leading-space variants.
+# Made-up records, one awkward case after the other.
 ODD_RECORDS = [
-    (1, "R", ["copper", "zinc", "tin", "cobalt"]),
-    (2, "S", ["tin", "zinc", "silver", "iron"]),
-    (3, "R", ["nickel", "nickel", None, "Copper", " copper"]),
-    (4, "R", ["lime", "plum"]),
-    (5, "R", ["lime"]),
-    (6, "S", None),
-    (7, "S", []),
-    (8, None, ["melon"]),
-    (9, "r", ["grape"]),
-    (10, "S ", ["copper"]),
-    (11, "T", ["iron", "lead"]),
-    (12, "S", [None, "plum"]),
+    (40, "S", ["k1"]),
+    (41, "R", ["k1", "only-here", "k2", "k3", "twice-in-r", "k4", "k5"]),
+    (42, "R", ["twice-in-r"]),
+    (43, "R", ["repeated", "repeated", "repeated"]),
+    (44, "R", ["K1", " k1", None, "é"]),  # neither case nor spaces are ignored
+    (45, "S", [None, "k2", "k2"]),
+    (46, "S", []),
+    (47, "R", None),
+    (48, "T", ["only-here", "in-t"]),  # tags other than R and S don't count
+    (49, "s", ["k3"]),
+    (50, " S", ["k4"]),
+    (51, None, ["k5", "untagged"]),
 ]
 
 
@@ -54,9 +52,9 @@ def python_difference(data):
     return {e for e, tags in held.items() if "R" in tags and "S" not in tags}
 
 
-def test_literal_pair_golden(spark):
+def test_difference_of_two_records(spark):
     got = {e for (e,) in rows(sets.set_difference(records(spark, ODD_RECORDS[:2])))}
-    assert got == {"copper", "cobalt"}
+    assert got == {"only-here", "k2", "k3", "twice-in-r", "k4", "k5"}
 
 
 def test_set_difference_and_grouped(spark):
@@ -74,10 +72,10 @@ def test_exclusive_members_variants(spark):
     per_occurrence = owners(ODD_RECORDS, False)
     got = {e for (e,) in rows(sets.exclusive_members(records(spark)))}
     assert got == {e for e, tags in per_record.items() if tags == ["R"]}
-    assert "lime" not in got  # held by two R records
+    assert "twice-in-r" not in got  # held by two R records
     listed = {e for (e,) in rows(sets.exclusive_members_listed(records(spark)))}
     assert listed == {e for e, tags in per_occurrence.items() if tags == ["R"]}
-    assert "nickel" in got and "nickel" not in listed  # repeated inside one record
+    assert "repeated" in got and "repeated" not in listed  # repeated inside one record
     assert listed <= got <= python_difference(ODD_RECORDS)
 
 

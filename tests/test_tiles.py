@@ -152,12 +152,13 @@ def test_pixels_blocks_features_signature(spark, folder, expected):
 
 
 def test_block_sums_from_pixel_rows_agree(spark, folder, expected):
-    """The aggregate over pixel rows gives the same sums as the in-task NumPy step."""
-    rasters = tile_ops.valid_rasters(spark.read.parquet(f"{folder}/scenes.parquet").where("scene_id = 3"))
-    pixels = tile_ops.pixel_intensity(tile_ops.scene_pixels(rasters))
+    """The aggregate over pixel rows gives the same sums as the pass over the rasters."""
+    scene = spark.read.parquet(f"{folder}/scenes.parquet").where("scene_id = 3")
+    pixels = tile_ops.pixel_intensity(tile_ops.scene_pixels(tile_ops.valid_rasters(scene)))
     for factor in (10, 5):
         by_rows = {n: b for _, n, b in rows(tile_ops.block_sums(pixels, factor=factor))}
-        in_task = {n: b for _, n, b in rows(tile_ops.scene_block_sums(rasters, factor=factor))}
+        passed = tile_ops.raster_pass(scene, ("blocks",), factor).where("tile_no is not null")
+        in_task = {n: b for n, b in rows(passed.select("tile_no", "blocks"))}
         assert by_rows == in_task and set(in_task) == {0, 1}
     assert np.array_equal(np.array(in_task[1]), features_of(expected["b.zip-1"]["intensity"], 5, 154)["blocks"])
 
@@ -178,9 +179,11 @@ def test_lsh_postings_buckets_and_candidates(spark, folder, expected):
         for b, k in enumerate(postings_of(d["signature"], 16)):
             assert posts[(tile, b)] == k
     posts8 = {(t, b): k for t, b, k in rows(ij.lsh_postings_8(spark, folder))}
-    assert posts8[("a.zip-0", 7)] == postings_of(expected["a.zip-0"]["signature"], 8)[7]
-    buckets = rows(ij.lsh_buckets(spark, folder))
-    assert sum(n for _, _, n, _ in buckets) == 16 * len(expected)
+    assert posts8 == {(t, b): k for t, d in expected.items() for b, k in enumerate(postings_of(d["signature"], 8))}
+    held = {}
+    for (t, b), k in posts.items():
+        held.setdefault((b, k), []).append(t)
+    assert sorted(rows(ij.lsh_buckets(spark, folder))) == sorted((b, k, len(ts), tuple(sorted(ts))) for (b, k), ts in held.items())
     tiles = sorted(expected)
     brute = {}
     brute_text = {}
@@ -201,10 +204,12 @@ def test_lsh_postings_buckets_and_candidates(spark, folder, expected):
     assert set(sets_) == {"a.zip-0", "b.zip-1", "c.zip-0"}
     for target, (_, cands) in sets_.items():
         assert list(cands) == sorted(y for (x, y) in brute if x == target)
-    first = set(rows(ij.lsh_candidates_first_target(spark, folder)))
-    assert first <= set(brute)
-    target_buckets = rows(ij.lsh_target_buckets(spark, folder))
-    assert all(any(q in tiles_ for q in ("a.zip-0", "b.zip-1", "c.zip-0")) for _, _, tiles_ in target_buckets)
+    # each bucket with a query tile, and the tile of lowest priority number that owns it
+    wanted = ["a.zip-0", "b.zip-1", "c.zip-0"]
+    hit = {key: [q for q in wanted if q in ts] for key, ts in held.items() if set(wanted) & set(ts)}
+    assert sorted(rows(ij.lsh_target_buckets(spark, folder))) == sorted((b, k, tuple(sorted(held[b, k]))) for b, k in hit)
+    first = rows(ij.lsh_candidates_first_target(spark, folder))
+    assert len(first) > 0 and sorted(first) == sorted({(q[0], t) for key, q in hit.items() for t in held[key] if t != q[0]})
 
 
 def numpy_embedding(feats, k=10, rcond=1e-9):
@@ -287,8 +292,8 @@ def test_candidate_pairs_on_made_up_signatures(spark):
     sigs.append("0" * 128)
     sigs.append("0" * 128)
     df = spark.createDataFrame([(f"t{i:02d}", s) for i, s in enumerate(sigs)], "tile string, signature string")
-    for key, posts in (("bucket", lsh.postings(df)), ("band_text", lsh.postings_band_text(df))):
-        got = sorted(rows(lsh.candidate_pairs(posts, key)))
+    for key, buckets, part in (("bucket", 128, 5), ("bucket", 128, 1000), ("band_text", None, 1000)):
+        got = sorted(rows(lsh.candidate_pairs(lsh.band_keys(df, buckets=buckets).checkpoint(), part_classes=part)))
         brute = []
         for (i, x), (j, y) in itertools.permutations(enumerate(sigs), 2):
             if key == "bucket":
