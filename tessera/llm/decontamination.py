@@ -15,7 +15,7 @@ searched whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.textblocks import ALNUM_WORDS, lists, shared, with_columns, word_blocks
+from tessera.llm.textblocks import ALNUM_WORDS, from_text, lists, shared, with_columns, word_blocks
 from tessera.sources.tables import read_table
 
 WINDOW = 10
@@ -210,9 +210,21 @@ def find_benchmark_passages(
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no passage of the benchmark, with their own columns."""
-    rows = documents.select(F.struct(*documents.columns).alias("row"), "text")
-    return find_benchmark_passages(rows, benchmark).where("n_hit = 0").select("row.*")
+    """The documents whose ``text`` holds no passage of the benchmark, with their own columns.
+
+    Null and empty texts stay.  Without a benchmark all documents stay.
+    """
+    for index in benchmark_parts(benchmark, "item_id", "text", PART_BYTES):
+        load = shared(documents.sparkSession, index)
+
+        def clean(text: pa.Array, load: Callable[[], BenchmarkIndex] = load) -> pa.Array:
+            free = np.ones(len(text), bool)
+            for block in word_blocks(text, ALNUM_WORDS, lower=True):
+                free[block.first_row + block.rows[match_block(load(), block.hashes, block.rows)[1][:, 0]]] = False
+            return pa.array(free)
+
+        documents = documents.where(from_text(clean, T.BooleanType())("text"))
+    return documents
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

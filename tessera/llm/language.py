@@ -31,6 +31,8 @@ STEPS = 60
 LANGUAGE_ROWS = 500
 SAMPLE_ROWS = 20_000
 BLOCK_BYTES = 1 << 20
+#: N-grams whose weights are looked up at once.
+SLICE = 1 << 17
 UNKNOWN = "und"
 AMBIGUOUS_BELOW = 0.6
 
@@ -76,6 +78,15 @@ def gram_features(text: pa.Array) -> Iterator[SparseRows]:
         yield SparseRows(bounds, features, counts / np.repeat(np.diff(offsets), np.diff(bounds)).astype(np.float32))
 
 
+def summed_weights(weights: np.ndarray, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of the weights of each row's n-grams, a slice of them at a time."""
+    sums = np.zeros((len(bounds) - 1, weights.shape[1]))
+    for k in range(0, len(grams), SLICE):
+        a, b = np.searchsorted(bounds, k, side="right") - 1, np.searchsorted(bounds, k + SLICE)
+        sums[a:b] += sum_rows(weights[grams[k : k + SLICE]], np.clip(bounds[a : b + 1] - k, 0, min(SLICE, len(grams) - k)))
+    return sums
+
+
 def codebook(n: int) -> np.ndarray:
     """Codewords of ``n`` languages: every way to part them in two, or for many languages well-spread random ones."""
     if n <= 5:
@@ -134,8 +145,9 @@ def predict_language(documents: DataFrame, code: LanguageCode, text: str = "text
 
     ``score`` is the prediction's share of the likelihood; below 0.6 the text is
     ambiguous.  A text that is null or has no letter of any script is ``und``
-    with score 0, as is every text if no language was learnt.  Columns that bear
-    the new names are replaced.
+    with score 0, as is every text if no language was learnt.  Very long texts are
+    judged as a whole, in slices; repeated rows alike.  Columns that bear the new
+    names are replaced.
     """
     load = shared(documents.sparkSession, code)
     column = documents.columns.index(text)
@@ -146,7 +158,7 @@ def predict_language(documents: DataFrame, code: LanguageCode, text: str = "text
             known = has_letters(data, offsets) & (len(code.languages) > 0)
             if len(code.languages):
                 grams, bounds = gram_rows(data, offsets)
-                sums = sum_rows(code.weights[grams], bounds)
+                sums = summed_weights(code.weights, grams, bounds)
                 place, score = code.decode(sums / np.diff(offsets)[:, None] + code.bias)
                 names.append(np.where(known, code.languages[place], UNKNOWN))
                 scores.append(np.where(known, score, 0.0))

@@ -18,6 +18,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,13 +57,18 @@ BLOCK_ROWS = 1000
 
 def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
     """Turns a text into token ids; the names of special tokens are ordinary text in it."""
-    words, whole = (tiktoken.Encoding("byte_bpe", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, r"\s+"))
+
+    @cache
+    def splitting(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    words = splitting(SPLIT)
 
     def encode(text: str) -> list[int]:
         ids, start = [], 0
         for run in LONG_SPACES.finditer(text) if len(text) >= LONG_SPACE else ():
             end = run.end() - (run.end() < len(text))  # the last space goes with the word after it
-            ids += words.encode_ordinary(text[start : run.start()]) + whole.encode_ordinary(text[run.start() : end])
+            ids += words.encode_ordinary(text[start : run.start()]) + splitting(r"\s+").encode_ordinary(text[run.start() : end])
             start = end
         return ids + words.encode_ordinary(text[start:])
 

@@ -11,17 +11,16 @@ where it stands bare.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.crf import RandomField, Tokens, fit_field, marginals
 from tessera.llm.entities import SAMPLE_DOCUMENTS, SPAN, Span, sampled_tokens, span_report, spans_of
-from tessera.llm.textblocks import WordBlock, shared, with_columns
+from tessera.llm.textblocks import WordBlock, from_text, shared
 from tessera.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -142,20 +141,20 @@ def train_personal_data(documents: DataFrame, key: str = "doc_id", text: str = "
     return fit_field(tokens.features, labels, [tokens.chain, alike(tokens)], 1 + len(KINDS))
 
 
+def text_spans(load: Callable[[], RandomField], text: pa.Array) -> pa.Array:
+    """The spans of each text; ``load`` gives the field."""
+    return spans_of(text, MARKS, describe, worth_a_look, known_personal_data, lambda tokens: tagged(load(), tokens), KINDS)
+
+
 def find_personal_data(documents: DataFrame, field: RandomField, text: str = "text") -> DataFrame:
     """``documents`` with ``spans``: ``kind, start, end, base`` of all personal data, in code points.
 
     Matches of the known patterns have ``base`` set; the field adds others
-    elsewhere.  Null and empty texts have none.  A column named ``spans`` is
-    replaced.
+    elsewhere.  Null and empty texts have none; very long ones are searched whole,
+    repeated rows alike.  A column named ``spans`` is replaced.
     """
     load = shared(documents.sparkSession, field)
-    column = documents.columns.index(text)
-
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [spans_of(batch.column(column), MARKS, describe, worth_a_look, known_personal_data, lambda tokens: tagged(load(), tokens), KINDS)]
-
-    return with_columns(documents, [T.StructField("spans", T.ArrayType(SPAN))], compute)
+    return documents.withColumn("spans", from_text(lambda texts: text_spans(load, texts), T.ArrayType(SPAN))(text))
 
 
 def masked(text: str | None, spans: list[dict]) -> str | None:
@@ -169,15 +168,16 @@ def masked(text: str | None, spans: list[dict]) -> str | None:
 
 
 def mask_personal_data(documents: DataFrame, field: RandomField, text: str = "text") -> DataFrame:
-    """``documents`` with the personal data in ``text`` replaced by its kind; all else stays as it is."""
-    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(text).alias("text"))
+    """``documents`` with the personal data in ``text`` replaced by its kind; all else stays as it is.
+
+    Null texts stay null.  No row is dropped, and an empty table stays empty.
+    """
+    load = shared(documents.sparkSession, field)
 
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        spans = batch.column(2).to_pylist()
-        return [pa.array([masked(t.as_py(), s) if s else t.as_py() for t, s in zip(batch.column(1), spans)], pa.string())]
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.array([masked(t.as_py(), s.as_py()) if len(s) else t.as_py() for t, s in zip(texts, text_spans(load, texts))], pa.string())
 
-    found = with_columns(find_personal_data(rows, field), [T.StructField("masked", T.StringType())], compute)
-    return found.select(*(F.col("masked").alias(c) if c == text else F.col("row")[c].alias(c) for c in documents.columns))
+    return documents.withColumn(text, from_text(compute, T.StringType())(text))
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,17 +14,17 @@ then every document is scored where it is read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.sparse import SAMPLE_ROWS, SparseRows, adam, collect_features, counted, labelled_sample, sigmoid, sum_rows
-from tessera.llm.textblocks import WHITE_SPACE, WordBlock, shared, span_hashes, with_columns, word_blocks
+from tessera.llm.textblocks import WHITE_SPACE, WordBlock, from_text, shared, span_hashes, word_blocks
 from tessera.sources.tables import read_table
 
 WORD_BITS = 15
@@ -35,6 +35,7 @@ N_FEATURES = N_WORDS + CLASSES * N_STATISTICS
 FACTORS = 6
 STEPS = 40
 THRESHOLD = 0.3
+BLOCK_BYTES = 1 << 20
 
 #: Kind of each byte: 0 other, 1 capital, 2 digit, 3 punctuation, 4 white space, 5 outside ASCII.
 KINDS = np.zeros(256, np.uint8)
@@ -101,7 +102,7 @@ def structure(block: WordBlock) -> np.ndarray:
 
 def quality_features(text: pa.Array) -> Iterator[SparseRows]:
     """Features of each text, block by block: hashed words, then one class of each statistic."""
-    for block in word_blocks(text, lower=True):
+    for block in word_blocks(text, lower=True, block_bytes=BLOCK_BYTES):
         bounds, words, counts = counted(block.rows, (block.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), block.n_rows, N_WORDS)
         norms = np.sqrt(np.maximum(sum_rows(counts**2, bounds), 1))
         counts /= np.repeat(norms, np.diff(bounds))
@@ -139,25 +140,32 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
     return fit_machine(rows, (known == "1").astype(np.float32))
 
 
+def quality_score(spark: SparkSession, machine: FactorisationMachine) -> Callable[[str], Column]:
+    """The score of a text column; see :func:`score_quality`."""
+    load = shared(spark, machine)
+
+    def compute(text: pa.Array) -> pa.Array:
+        margins = [load().margins(rows) for rows in quality_features(text)]
+        return pa.array(sigmoid(np.concatenate([np.empty(0), *margins]).astype(np.float64)))
+
+    return from_text(compute, T.DoubleType())
+
+
 def score_quality(documents: DataFrame, machine: FactorisationMachine, text: str = "text") -> DataFrame:
     """``documents`` with ``score``, from 0 to 1: how likely each whole text is a good one.
 
-    A null text is scored as an empty one.  A column named ``score`` is replaced.
+    A null text is scored as an empty one, a very long one as a whole; repeated
+    rows score alike.  A column named ``score`` is replaced.
     """
-    load = shared(documents.sparkSession, machine)
-    column = documents.columns.index(text)
-
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        margins = [load().margins(rows) for rows in quality_features(batch.column(column))]
-        return [pa.array(sigmoid(np.concatenate(margins).astype(np.float64)))]
-
-    return with_columns(documents, [T.StructField("score", T.DoubleType())], compute)
+    return documents.withColumn("score", quality_score(documents.sparkSession, machine)(text))
 
 
 def keep_good(documents: DataFrame, machine: FactorisationMachine, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score at least ``threshold``, with their own columns."""
-    rows = documents.select(F.struct(*documents.columns).alias("row"), "text")
-    return score_quality(rows, machine).where(F.col("score") >= threshold).select("row.*")
+    """The documents whose ``text`` scores at least ``threshold``, with their own columns, whatever their names.
+
+    Repeated rows stay or go together; an empty table stays empty.
+    """
+    return documents.where(quality_score(documents.sparkSession, machine)("text") >= threshold)
 
 
 def held_out(key: str, folds: int, fold: int):

@@ -63,7 +63,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, label: st
             known = known.withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("_place") <= label_rows)
         order = [F.col("_place"), *order]
     chosen = known.orderBy(*order).limit(rows).select("_key", "label")
-    return documents.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("text", "label")
+    texts = documents.select(F.col(key).alias("_key"), "text")
+    return texts.join(F.broadcast(chosen), "_key").select("text", "label")
 
 
 def collect_features(sample: DataFrame, extract: Callable[[pa.Array], Iterator[SparseRows]]) -> tuple[SparseRows, np.ndarray]:

@@ -19,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 4 << 20
@@ -175,6 +176,11 @@ def with_columns(df: DataFrame, fields: list[T.StructField], compute: Callable[[
     return df.mapInArrow(run, schema)
 
 
+def from_text(compute: Callable[[pa.Array], pa.Array], type: T.DataType) -> Callable[[str], Column]:
+    """A function of a text column; only that column goes to Python and only the result comes back."""
+    return F.arrow_udf(compute, type, F.ArrowUDFType.SCALAR)
+
+
 def shared(spark: SparkSession, value: Any) -> Callable[[], Any]:
     """Broadcast ``value``; the function returned gives it in a task.
 
