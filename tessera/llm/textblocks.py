@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 
 BLOCK_BYTES = 4 << 20
 HASH_CHUNK = 1 << 19
+#: Text behind one slice of an index, about.
+SLICE_BYTES = 32 << 20
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
@@ -178,7 +180,11 @@ def with_columns(df: DataFrame, fields: list[T.StructField], compute: Callable[[
 
 def from_text(compute: Callable[[pa.Array], pa.Array], type: T.DataType) -> Callable[[str], Column]:
     """A function of a text column; only that column goes to Python and only the result comes back."""
-    return F.arrow_udf(compute, type, F.ArrowUDFType.SCALAR)
+
+    def apply(text: pa.Array) -> pa.Array:
+        return compute(text)
+
+    return F.arrow_udf(apply, type)
 
 
 def shared(spark: SparkSession, value: Any) -> Callable[[], Any]:
@@ -202,6 +208,27 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
 
 
+def same_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that share a value of the first column, in batches sorted by it, one value after the other."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch.column(0).to_numpy()
+        cuts = np.append(run_starts(values), len(values))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if held and held[0].column(0)[0].as_py() != values[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def slices_for(texts: DataFrame, column: str, shards: int) -> int:
+    """In how many slices to take each of ``shards`` shards of an index of the texts' words, so that a slice fits a task."""
+    size = texts.agg(F.sum(F.octet_length(column))).first()[0] or 0
+    return 1 + size // (shards * SLICE_BYTES)
+
+
 def to_batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
     """An Arrow batch of ``rows``."""
     columns = list(zip(*rows)) or [[] for _ in types]
