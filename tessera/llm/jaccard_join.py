@@ -19,7 +19,9 @@ Documents that share an index entry are candidates.  First each is compared with
 one member of its group; linked documents become components.  Then members of
 one group that are still in different components are compared with each other.
 So large groups of near copies take work in proportion to their size, and no
-link between components is missed.
+link between components is missed.  Documents that share a long passage meet in
+hundreds of groups.  Each knows its smallest groups in several orders; where two have one
+of these in common they are compared there alone.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.textblocks import mix, run_starts, shared, span_hashes, to_batch, word_blocks
+from tessera.llm.textblocks import mix, run_starts, same_first, shared, slices_for, span_hashes, to_batch, word_blocks
 from tessera.operators.common import checked_broadcast
 from tessera.operators.components import connected_components
 from tessera.session import shared_checkpoint_dir
@@ -47,10 +49,12 @@ BROADCAST_SETS = 1_000_000
 #: Columns of a set's sketch, 64 bits each.
 SKETCH = tuple(f"bits_{k}" for k in range(8))
 SEGMENT_SALT = np.uint64(0xA0761D6478BD642F)
+#: Each orders the groups, by their numbers after an exclusive or.
+ORDERS = {f"least_{k}": int(x) for k, x in enumerate(np.random.default_rng(5).integers(-(2**63), 2**63, 12))}
 
 ENTRIES = T.StructType(
     [
-        T.StructField("shard", T.IntegerType()),
+        T.StructField("slice", T.IntegerType()),
         T.StructField("sets", T.BinaryType()),  # uint64 each
         T.StructField("sizes", T.BinaryType()),  # int64 each
         T.StructField("counts", T.BinaryType()),  # int32 each, entries of each set
@@ -221,8 +225,8 @@ def shingle_costs(counts: DataFrame) -> np.ndarray:
     return np.minimum(4 * np.log2(1 + table.ravel()), 255).astype(np.uint8)
 
 
-def indexed_sets(texts: DataFrame, words: int, costs: np.ndarray, shards: int) -> DataFrame:
-    """Index entries of all sets, dealt to shards by key; a set that repeats inside a block is indexed once."""
+def indexed_sets(texts: DataFrame, words: int, costs: np.ndarray, n_slices: int) -> DataFrame:
+    """Index entries of all sets, dealt to slices by key; a set that repeats inside a block is indexed once."""
     load = shared(texts.sparkSession, costs)
     types = [pa.int32(), *[pa.binary()] * 4]
 
@@ -233,7 +237,7 @@ def indexed_sets(texts: DataFrame, words: int, costs: np.ndarray, shards: int) -
                 once[np.unique(sets.names, return_index=True)[1]] = True
                 row, key = index_entries(sets, load())
                 row, key = row[once[row]], key[once[row]]
-                shard = ((key >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+                shard = ((key >> np.uint64(32)) * np.uint64(n_slices) >> np.uint64(32)).astype(np.int64)
                 order = np.argsort(shard * len(once) + row, kind="stable")
                 shard, row, key = shard[order], row[order], key[order]
                 runs = run_starts(shard * len(once) + row)
@@ -250,7 +254,7 @@ def indexed_sets(texts: DataFrame, words: int, costs: np.ndarray, shards: int) -
 
 
 def shard_groups(keys: np.ndarray, names: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """``group, leader, member, close`` of the sets that share a key of one index shard."""
+    """``group, leader, member, close`` of the sets that share a key of one slice."""
     order = np.argsort(keys, kind="stable")
     same = keys[order][1:] == keys[order][:-1]
     order = order[(np.append(same, False) | np.append(False, same))[: len(order)]]
@@ -273,24 +277,18 @@ def shard_groups(keys: np.ndarray, names: np.ndarray, sizes: np.ndarray) -> Iter
 
 
 def candidate_groups(entries: DataFrame) -> DataFrame:
-    """Sets that share an index entry, each beside the first of its group.
+    """Sets that share an index entry, each beside the first of its group; ``entries`` are sorted by slice.
 
     ``close`` says that their sizes allow a link.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns: list[list[np.ndarray]] = [[np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]]
-        for batch in batches:
-            for names, sizes, counts, keys in zip(*(batch.column(k).to_pylist() for k in range(1, 5))):
-                counts = np.frombuffer(counts, np.int32)
-                columns[0].append(np.frombuffer(keys, np.uint64))
-                columns[1].append(np.repeat(np.frombuffer(names, np.uint64), counts))
-                columns[2].append(np.repeat(np.frombuffer(sizes, np.int64), counts))
-        joined = [np.concatenate(c) for c in columns]
-        columns.clear()
-        group, leader, member, close = shard_groups(*joined)
-        arrays = [pa.array(c.view(np.int64)) for c in (group, leader, member)] + [pa.array(close)]
-        yield pa.RecordBatch.from_arrays(arrays, names=GROUPS.names)
+        packed = {"sets": np.uint64, "sizes": np.int64, "counts": np.int32, "keys": np.uint64}
+        for table in same_first(batches):
+            names, sizes, counts, keys = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in packed.items())
+            group, leader, member, close = shard_groups(keys, np.repeat(names, counts), np.repeat(sizes, counts))
+            arrays = [pa.array(c.view(np.int64)) for c in (group, leader, member)] + [pa.array(close)]
+            yield pa.RecordBatch.from_arrays(arrays, names=GROUPS.names)
 
     return entries.mapInArrow(run, GROUPS)
 
@@ -383,8 +381,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     surveyed = survey(rows, words).checkpoint()
     profile = surveyed.where("part is null").withColumn("name", F.when(F.col("id").isNotNull(), F.col("name")))
     costs = shingle_costs(surveyed.where("part is not null"))
-    entries = indexed_sets(rows.where("id is not null").select("text"), words, costs, shards)
-    groups = candidate_groups(entries.repartitionById(shards, F.col("shard"))).checkpoint()
+    entries = indexed_sets(rows.where("id is not null").select("text"), words, costs, shards * slices_for(rows, "text", shards))
+    groups = candidate_groups(entries.repartitionById(shards, F.col("slice") % shards).sortWithinPartitions("slice")).checkpoint()
 
     outline = [F.any_value(c).alias(c) for c in ("n_shingles", *SKETCH)]
     outlines = profile.where("name is not null").groupBy("name").agg(F.min("id").alias("id"), *outline).checkpoint()
@@ -398,8 +396,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     members = groups.select("group", F.col("member").alias("name")).unionByName(groups.select("group", F.col("leader").alias("name"))).distinct()
     apart = members.join(roots.withColumnRenamed("node", "name"), "name", "left").select("group", "name", F.coalesce("root", "name").alias("root"))
     split = apart.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("group")
-    apart = apart.join(split, "group").join(outlines, "name").checkpoint()
-    across = (F.col("x.group") == F.col("y.group")) & (F.col("x.root") < F.col("y.root")) & may_be_similar("x", "y")
+    apart = apart.join(split, "group").checkpoint()
+    least = apart.groupBy("name").agg(*(F.min(F.col("group").bitwiseXOR(F.lit(x))).alias(k) for k, x in ORDERS.items()))
+    apart = apart.join(least.join(outlines, "name"), "name")
+    known = (F.when(F.col(f"x.{k}") == F.col(f"y.{k}"), F.col(f"x.{k}").bitwiseXOR(F.lit(x))) for k, x in ORDERS.items())
+    here = F.coalesce(*known, "x.group") == F.col("x.group")
+    across = (F.col("x.group") == F.col("y.group")) & (F.col("x.root") < F.col("y.root")) & here & may_be_similar("x", "y")
     others = apart.alias("x").join(apart.alias("y"), across).select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"))
     others = others.distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
     if not others.isEmpty():
