@@ -48,7 +48,7 @@ class Tokens:
 
 def shape(word: bytes) -> bytes:
     """Letters and digits by kind, runs of one kind once: ``Ab-123`` gives ``Aa-0``."""
-    return REPEATS.sub(rb"\1", word[:200].translate(SHAPES))[:24]
+    return REPEATS.sub(rb"\1", word.translate(SHAPES))
 
 
 def holding(block: WordBlock, marked: np.ndarray) -> np.ndarray:
@@ -67,7 +67,7 @@ def telling_words(block: WordBlock, marks: np.ndarray | Callable[[WordBlock], np
     rows, first = block.rows[held], block.first_words
     crowd = np.bincount(rows, minlength=block.n_rows)
     raw = block.data
-    text = lambda i, row: raw[block.starts[i] : block.ends[i]][:64].tobytes().lower() if first[row] <= i < first[row + 1] else b""
+    text = lambda i, row: raw[block.starts[i] : block.ends[i]].tobytes().lower() if first[row] <= i < first[row + 1] else b""
     texts, features, bounds = [], [], [0]
     for i, row in zip(held, rows):
         word = raw[block.starts[i] : block.ends[i]].tobytes()

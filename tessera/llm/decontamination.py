@@ -46,10 +46,10 @@ class Suffixes:
 
     length: int
     keys: np.ndarray
-    item: np.ndarray  # first place of each window
-    position: np.ndarray
     holders: np.ndarray  # items holding each window, one window after another
+    holder_places: np.ndarray  # and where, counted over the words of all items
     holder_offsets: np.ndarray
+    item_starts: np.ndarray  # first word of each item in that count
 
 
 @dataclass
@@ -84,9 +84,8 @@ def benchmark_index(item_ids: list[str | None], texts: list[str | None], window:
         keys = suffix_keys(words, np.asarray(bounds)[items] + positions, int(length))
         order = np.argsort(keys, kind="stable")
         distinct, first = np.unique(keys[order], return_index=True)
-        found.append(
-            Suffixes(int(length), distinct, items[order][first], positions[order][first], items[order], np.append(first, len(order)))
-        )
+        starts = np.asarray(bounds)[:-1] + np.arange(len(sizes))  # one apart, so that no match runs into the next item
+        found.append(Suffixes(int(length), distinct, items[order], (starts[items] + positions)[order], np.append(first, len(order)), starts))
     return BenchmarkIndex(vocabulary, np.array(item_ids, object), found)
 
 
@@ -95,6 +94,32 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
 
 
+def longest_matches(known: Suffixes, places: np.ndarray, window: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The longest matches that cover the windows found at ``places``, in order, each as far as it reaches both ways.
+
+    A window may stand in many items.  Going along the document, those places of the benchmark
+    are kept where the text goes on in the same way; when none is left, a match is complete.
+    """
+    found = []
+    new = np.append(True, (np.diff(places) != 1) | (np.diff(rows[places]) != 0))[: len(places)]
+    held = [known.holder_places[known.holder_offsets[w] : known.holder_offsets[w + 1]] for w in window]
+    at = np.empty(0, np.int64)
+    for k in range(len(places) + 1):
+        on = np.empty(0, np.int64) if k == len(places) or new[k] else at[np.isin(at + 1, held[k], assume_unique=True)] + 1
+        if not len(on):
+            if len(at):
+                first, last = k - 1, at
+                # back to where it starts, which may be inside the match before
+                while not new[first] and len(back := last[np.isin(last - 1, held[first - 1], assume_unique=True)] - 1):
+                    first, last = first - 1, back
+                place = int(last.min())
+                item = np.searchsorted(known.item_starts, place, side="right") - 1
+                found.append((places[first], item, place - known.item_starts[item], k - first + known.length - 1))
+            on = held[k] if k < len(places) else on
+        at = on
+    return np.array(found, np.int64).reshape(-1, 4)
+
+
 def match_block(index: BenchmarkIndex, hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Search one block of words.
 
@@ -122,13 +147,8 @@ def match_block(index: BenchmarkIndex, hashes: np.ndarray, rows: np.ndarray) ->
         holders = np.diff(known.holder_offsets)[held[:, 1]]
         items = known.holders[expand(known.holder_offsets[held[:, 1]], holders)]
         pairs.append(np.stack([np.repeat(held[:, 0], holders), items], 1))
-        # hits that follow each other in document and benchmark alike are one longer match
         order = np.argsort(places, kind="stable")
-        places, item, position = places[order], known.item[window[order]], known.position[window[order]]
-        goes_on = (np.diff(places) == 1) & (np.diff(item) == 0) & (np.diff(position) == 1) & (np.diff(rows[places]) == 0)
-        first = np.flatnonzero(np.append(True, ~goes_on)[: len(places)])
-        length = np.diff(np.append(first, len(places))) + known.length - 1
-        matches.append(np.stack([places[first], item[first], position[first], length], 1))
+        matches.append(longest_matches(known, places[order], window[order], rows))
     found = np.concatenate(matches)
     return np.unique(np.concatenate(pairs), axis=0), found[np.argsort(found[:, 0], kind="stable")]
 

@@ -34,9 +34,14 @@ def row_bytes(block, row: int) -> bytes:
 
 
 def sampled_tokens(
-    documents: DataFrame, key: str, text: str, rows: int, marks: np.ndarray | Callable[[WordBlock], np.ndarray], describe: Callable[[bytes], list[bytes]], find: Callable[[bytes], list[Span]], label: Callable[[Tokens, dict[int, list[Span]]], np.ndarray]
+    documents: DataFrame, key: str, text: str, rows: int, marks: np.ndarray | Callable[[WordBlock], np.ndarray], describe: Callable[[bytes], list[bytes]], find: Callable[[bytes], list[Span]], label: Callable[[Tokens, dict[int, list[Span]]], np.ndarray], vary: Callable[[bytes, list[Span]], tuple[bytes, list[Span]]]
 ) -> tuple[Tokens, np.ndarray]:
-    """Telling words of at most ``rows`` documents, labelled by the base patterns."""
+    """Telling words of at most ``rows`` documents, labelled by the base patterns.
+
+    Patterns only know entities that bear their marks.  So that the field doesn't learn the
+    marks alone, documents with entities are also taken as ``vary`` rewrites them:
+    it gives a text in which entities stand without their marks, and their spans.
+    """
     chosen = documents.select(F.col(key).alias("_key")).where("_key is not null").orderBy(F.xxhash64("_key")).limit(rows)
     sample = documents.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(chosen), "_key").select("text")
 
@@ -44,9 +49,14 @@ def sampled_tokens(
         for batch in batches:
             for block in word_blocks(batch.column(0)) if batch.num_rows else ():
                 tokens = telling_words(block, marks, describe)
-                spans = {row: find(row_bytes(block, row)) for row in np.unique(tokens.rows)}
-                packed = cloudpickle.dumps((tokens, label(tokens, spans)))
-                yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], names=["tokens"])
+                texts = {row: row_bytes(block, row) for row in np.unique(tokens.rows)}
+                spans = {row: find(text) for row, text in texts.items()}
+                found = [(tokens, label(tokens, spans))]
+                varied = [vary(texts[row], held) for row, held in spans.items() if held]
+                for other in word_blocks(pa.array([t.decode(errors="replace") for t, _ in varied], pa.string())):
+                    tokens = telling_words(other, marks, describe)
+                    found.append((tokens, label(tokens, {row: held for row, (_, held) in enumerate(varied[other.first_row :])})))
+                yield pa.RecordBatch.from_arrays([pa.array([cloudpickle.dumps(f) for f in found], pa.binary())], names=["tokens"])
 
     parts = [cloudpickle.loads(p) for p in sorted(bytes(r[0]) for r in sample.mapInArrow(run, "tokens binary").collect())]
     labels, n_rows, n_features = [np.empty(0, np.int64)], 0, 0

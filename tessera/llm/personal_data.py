@@ -95,6 +95,20 @@ def label(tokens: Tokens, spans: dict[int, list[Span]]) -> np.ndarray:
     return np.array([next((1 + KINDS.index(k) for k, s, e in spans[row] if s < end and e > start), 0) for row, start, end in held], np.int64)
 
 
+def repeated(text: bytes, spans: list[Span]) -> tuple[bytes, list[Span]]:
+    """``text`` with its entities told again, numbers by their last seven digits, among other numbers of that form."""
+    again, found = bytearray(text), list(spans)
+    for kind, start, end in spans:
+        number, told = digits(text[start:end]), text[start:end]
+        if kind in ("phone", "card"):
+            told = number[-7:-4] + b"-" + number[-4:]
+            again += b" Not %s-%s but " % (number[-3:], number[:4])
+        again += b" then once more "
+        found.append((kind, len(again), len(again) + len(told)))
+        again += told + b" as said."
+    return bytes(again), found
+
+
 def alike(tokens: Tokens) -> np.ndarray:
     """Pairs of distant words of one document that are alike: same last seven digits, or same letters in any case.
 
@@ -137,8 +151,8 @@ def worth_a_look(block: WordBlock) -> np.ndarray:
 
 def train_personal_data(documents: DataFrame, key: str = "doc_id", text: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> RandomField:
     """Fit the field on at most ``sample_documents`` documents."""
-    tokens, labels = sampled_tokens(documents, key, text, sample_documents, MARKS, describe, known_personal_data, label)
-    return fit_field(tokens.features, labels, [tokens.chain, alike(tokens)], 1 + len(KINDS))
+    tokens, labels = sampled_tokens(documents, key, text, sample_documents, MARKS, describe, known_personal_data, label, repeated)
+    return fit_field(tokens.features, labels, [tokens.chain, alike(tokens)], 1 + len(KINDS), steps=300, penalty=1e-5)
 
 
 def text_spans(load: Callable[[], RandomField], text: pa.Array) -> pa.Array:

@@ -81,7 +81,7 @@ def describe(word: bytes) -> list[bytes]:
     core = word.strip(EDGES)
     value = re.split(rb"[:=]", core)[-1]
     kinds = sum(map(bool, (re.search(p, value) for p in (rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[^A-Za-z0-9]"))))
-    changes = len(re.findall(rb"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", value[:200]))
+    changes = len(re.findall(rb"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", value))
     return [
         b"value length %d" % min(len(value) // 4, 12),
         b"distinct %d" % min(len(set(value)) // 3, 8),
@@ -108,6 +108,27 @@ def label(tokens: Tokens, spans: dict[int, list[Span]]) -> np.ndarray:
     return labels
 
 
+#: Names to tell a secret by in a sentence, what may be said of one instead, and letters to write digits with.
+SPOKEN = (b"passphrase", b"password", b"access token", b"secret", b"private key", b"passcode")
+HARMLESS = (b"required", b"optional", b"missing", b"well-known", b"up-to-date", b"safe")
+AS_LETTERS = bytes.maketrans(b"0123456789", b"kQzWxJvHyG")
+
+
+def spoken(text: bytes, spans: list[Span]) -> tuple[bytes, list[Span]]:
+    """Sentences that tell the text's secrets without assignment: as they are, in letters alone, and as a phrase
+    of its words.  Harmless sentences about credentials, and such phrases elsewhere, stand between them."""
+    words = re.findall(rb"[a-z]{4,9}", text)[:60] or [b"word"]
+    told, found = bytearray(), []
+    for k, (_, start, end) in enumerate(spans):
+        value = text[start:end]
+        phrases = [b"-".join(words[(7 * k + 3 * i + j) % len(words)].capitalize() for j in range(2 + k % 3)) for i in range(2)]
+        for i, secret in enumerate((value, value.translate(AS_LETTERS)[: 10 + len(value) % 20], phrases[0])):
+            told += b"The %s is " % SPOKEN[(len(value) + k + i) % len(SPOKEN)]
+            found.append(("secret", len(told), len(told) + len(secret)))
+            told += b"%s and so on. Your %s is %s for %s now. " % (secret, SPOKEN[(k + i) % len(SPOKEN)], HARMLESS[(k + 2 * i) % len(HARMLESS)], phrases[1])
+    return bytes(told), found
+
+
 def tagged(field: RandomField, tokens: Tokens) -> Iterator[tuple[int, Span]]:
     """Row and place of each secret that the field tags, without quotes and punctuation around it."""
     labels = viterbi(field.scores(tokens.features), tokens.chain, field.links[0])
@@ -131,7 +152,7 @@ def worth_a_look(block: WordBlock) -> np.ndarray:
 
 def train_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> RandomField:
     """Fit the field on at most ``sample_documents`` documents."""
-    tokens, labels = sampled_tokens(documents, key, text, sample_documents, candidates, describe, known_values, label)
+    tokens, labels = sampled_tokens(documents, key, text, sample_documents, candidates, describe, known_values, label, spoken)
     return fit_field(tokens.features, labels, [tokens.chain], 3)
 
 
@@ -139,8 +160,8 @@ def find_secrets(documents: DataFrame, field: RandomField, text: str = "text") -
     """``documents`` with ``spans``: ``kind, start, end, base`` of every secret, in code points.
 
     Matches of the known patterns have ``base`` set; the field adds spans of
-    kind ``secret`` elsewhere.  Null and empty texts have none.  A column named
-    ``spans`` is replaced.
+    kind ``secret`` elsewhere.  Null and empty texts have none; very long ones are
+    searched whole, repeated rows alike.  A column named ``spans`` is replaced.
     """
     load = shared(documents.sparkSession, field)
     column = documents.columns.index(text)
