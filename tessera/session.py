@@ -34,7 +34,10 @@ def local_session(
     app_name: str = "tessera",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A local session with the job settings, the UI off and a scratch checkpoint dir."""
+    """A local session with the job settings, the UI off and a scratch checkpoint dir.
+
+    Its Python workers find this package wherever the program was started.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -42,6 +45,7 @@ def local_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
+        .config("spark.executorEnv.PYTHONPATH", os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in {**JOB_SETTINGS, **(extra or {})}.items():
