@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import industry_guesses, trends
 from tessera.operators import mentions as m
 from tessera.operators.common import stored
 from tessera.sources.blogs import blog_files
@@ -131,6 +132,54 @@ def industry_pattern_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return entries.select("industry").mapInArrow(run, "industry string")
 
 
+def _dated_posts(files: DataFrame) -> DataFrame:
+    """Posts with the ``month`` of their date (NULL if it isn't usable), told apart even if file ids repeat."""
+    told_apart = files.select(F.monotonically_increasing_id().alias("file_id"), F.col("file_id").alias("id"), "content")
+    posts = m.blog_posts(told_apart.select(F.struct("file_id", "id").alias("file_id"), "content"))
+    return posts.select("file_id", "seq", "date_text", trends.post_month(F.col("date_text")).alias("month"), "post")
+
+
+def trend_reports_of(files: DataFrame) -> dict[str, DataFrame]:
+    """``industry_trends`` of a whole-file read, and the ``undated_posts`` that are set aside.
+
+    Posts are extracted once and stored for both.
+    """
+    posts = stored(_dated_posts(files))
+    dated = posts.where("month is not null")
+    dictionary = shared_dictionary(m.industry_dictionary(files.select("file_name"), fold_case=True))
+    mentions = m.post_industry_mentions(dated.withColumnRenamed("month", "ym"), dictionary)
+    return {
+        "industry_trends": trends.industry_trends(dated, mentions.select("industry", F.col("ym").alias("month"))),
+        "undated_posts": posts.where("month is null").select("file_id.id", "seq", "date_text").withColumnRenamed("id", "file_id"),
+    }
+
+
+def trend_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Both results of :func:`trend_reports_of` over the stored files."""
+    return trend_reports_of(_files(spark, folder))
+
+
+def industry_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each industry's share of the posts of a month, against the twelve months before."""
+    return trend_reports(spark, folder)["industry_trends"]
+
+
+def undated_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts that the trends set aside because their date names no usable month."""
+    posts = _dated_posts(_files(spark, folder)).where("month is null")
+    return posts.select(F.col("file_id.id").alias("file_id"), "seq", "date_text")
+
+
+def unlisted_industries(spark: SparkSession, folder: str) -> DataFrame:
+    """A guess at the industry of each blogger who lists none, from the words of the posts."""
+    return industry_guesses.unlisted_industries(_files(spark, folder))
+
+
+def industry_guess_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often such guesses are right for bloggers who do list their industry."""
+    return industry_guesses.guess_accuracy(_files(spark, folder))
+
+
 def blog_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Every output of the blog job.
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import lsh, near_tiles, svd
+from tessera.operators import lsh, near_tiles, scene_changes as changes, svd
 from tessera.operators import tiles as t
 from tessera.operators.common import checked_broadcast, stored, without_ids
 from tessera.sources.scenes import decoded_archives, query_tiles, scene_archives, scenes, tiff_zip_decoder
@@ -115,6 +115,31 @@ def duplicate_tile_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_tiles.near_duplicate_groups(tile_measure(spark, folder, "features"))
 
 
+def change_reports_of(scene_rows: DataFrame, archives: DataFrame) -> dict[str, DataFrame]:
+    """``scene_changes`` between successive deliveries of a file name, and ``delivery_rejects``.
+
+    Both arguments are scene rows; ``archives`` are decoded ones, from a table
+    (:func:`archive_rows`) or a folder (:func:`tessera.sources.scenes.read_scene_archives`).
+    Rasters are read once; deliveries without one or with a bad size are the rejects.
+    """
+    passes = [t.raster_pass(rows, ("blocks",)).withColumn("source", F.lit(name)) for name, rows in (("1 scenes", scene_rows), ("2 archives", archives))]
+    scanned = stored(passes[0].unionByName(passes[1]))
+    status = t.scene_status(scanned.where("tile_no is null"), carry=("source",))
+    tiles = scanned.where("tile_no is not null").select("source", "scene_id", "tile_no", "blocks")
+    rejects = status.where("reason in ('no_raster', 'bad_size')").select(F.substring("source", 3, 8).alias("source"), "scene_id", "path", "reason")
+    return {"scene_changes": changes.tile_changes(tiles, changes.delivery_versions(status)), "delivery_rejects": rejects}
+
+
+def change_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Both results of :func:`change_reports_of` over the stored scenes and archive files."""
+    return change_reports_of(scenes(spark, folder), archive_rows(spark, folder))
+
+
+def scene_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in each tile from one delivery of a scene to the next."""
+    return change_reports(spark, folder)["scene_changes"]
+
+
 # Query lists up to this many tiles are broadcast with their postings.
 BROADCAST_QUERIES = 100_000
 
