@@ -36,11 +36,15 @@ def band_texts(signature: Column, bands: int, width: int) -> Column:
     return F.when(F.length(signature) >= F.lit(bands * width), pieces)
 
 
+def bucket_keys(signature: Column, bands: int = 16, sig_len: int = 128, buckets: int | None = BUCKETS) -> Column:
+    """The bucket of each band of a signature, or its exact text without ``buckets``."""
+    texts = band_texts(signature, bands, sig_len // bands)
+    return texts if buckets is None else F.transform(texts, lambda text: additive_bucket(text, buckets))
+
+
 def band_keys(signatures: DataFrame, bands: int = 16, sig_len: int = 128, buckets: int | None = BUCKETS) -> DataFrame:
-    """``tile, keys``: the bucket of each band of a tile's signature, or its exact text without ``buckets``."""
-    texts = band_texts(F.col("signature"), bands, sig_len // bands)
-    keys = texts if buckets is None else F.transform(texts, lambda text: additive_bucket(text, buckets))
-    return signatures.select("tile", keys.alias("keys"))
+    """``tile, keys``: the :func:`bucket_keys` of each tile's signature."""
+    return signatures.select("tile", bucket_keys(F.col("signature"), bands, sig_len, buckets).alias("keys"))
 
 
 def postings(signatures: DataFrame, bands: int = 16, sig_len: int = 128, buckets: int = BUCKETS) -> DataFrame:

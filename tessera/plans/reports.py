@@ -8,14 +8,18 @@ the session's cluster and writes each of its results as Parquet under
 * ``sets``: ``set_difference``, ``exclusive_members``
 * ``blogs``: ``industry_dictionary``, ``post_rejects``, ``industry_month_series``,
   ``industry_cross_mentions``
+* ``trends``: ``industry_trends``, ``undated_posts``
+* ``guesses``: ``unlisted_industries``, ``industry_guess_accuracy``
 * ``images``: ``scene_rejects``, ``query_corner_pixels``, ``query_features``,
   ``similar_tiles``, ``similar_tile_distances``
 * ``images_hires``: the same at downscale factor 5
 * ``archives``: the same from stored archive files, and ``accepted_scenes`` with
   their rasters
+* ``changes``: ``scene_changes``, ``delivery_rejects``
 
 Jobs over a folder of files instead of a table have functions that take its rows
-(``image_jobs.archive_reports_of``); :func:`write_tables` writes what they return.
+(``image_jobs.archive_reports_of``, ``image_jobs.change_reports_of``,
+``blog_jobs.trend_reports_of``); :func:`write_tables` writes what they return.
 
 An output that already exists is an error: results are never written over.
 """
@@ -38,7 +42,13 @@ JOBS: dict[str, Reports] = {
         "exclusive_members": set_jobs.exclusive_members(spark, folder),
     },
     "blogs": blog_jobs.blog_reports,
+    "trends": blog_jobs.trend_reports,
+    "guesses": lambda spark, folder: {
+        "unlisted_industries": blog_jobs.unlisted_industries(spark, folder),
+        "industry_guess_accuracy": blog_jobs.industry_guess_accuracy(spark, folder),
+    },
     "images": image_jobs.similarity_reports,
+    "changes": image_jobs.change_reports,
     "archives": image_jobs.archive_reports,
     "images_hires": lambda spark, folder: image_jobs.similarity_reports(spark, folder, image_jobs.HIGH),
 }

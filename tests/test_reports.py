@@ -17,6 +17,10 @@ SINGLE = {
     "post_rejects": blog_jobs.blog_post_rejects,
     "industry_month_series": blog_jobs.industry_month_series,
     "industry_cross_mentions": blog_jobs.industry_cross_mentions,
+    "industry_trends": blog_jobs.industry_trends,
+    "undated_posts": blog_jobs.undated_posts,
+    "unlisted_industries": blog_jobs.unlisted_industries,
+    "industry_guess_accuracy": blog_jobs.industry_guess_accuracy,
     "scene_rejects": image_jobs.scene_rejects,
     "query_corner_pixels": image_jobs.tile_corner_pixel,
     "query_features": image_jobs.feature_lookup,
@@ -25,7 +29,7 @@ SINGLE = {
 }
 
 
-@pytest.mark.parametrize("job", ["words", "sets", "blogs", "images"])
+@pytest.mark.parametrize("job", ["words", "sets", "blogs", "trends", "guesses", "images"])
 def test_written_results_equal_single_queries(spark, data_dir, tmp_path, job):
     folder = os.path.join(data_dir, "sf0.001")
     written = write_reports(spark, job, folder, str(tmp_path))
