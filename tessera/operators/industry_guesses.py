@@ -3,7 +3,8 @@
 Bloggers who list an industry are the examples.  A word speaks for an industry whose
 bloggers use it at least twice as often as all others do; its weight is the logarithm
 of how much more often.  A blogger gets the industry that the words of the posts speak
-for most.  Words that everybody uses speak for none, so they meet no weights in the
+for most, beyond what they would say in average text: industries with few examples
+have many words by chance.  Words that everybody uses speak for none, so they meet no weights in the
 join, and nothing is held in memory for each industry.
 """
 
@@ -22,6 +23,8 @@ UNLISTED = ("", "xml", "unlisted")
 AVERAGE_WORDS = 1000
 #: A share of all words below which differences mean little.
 RARE = 1e-4
+#: What the words must say for an industry beyond average text, for each word of the posts.
+LEAST_SAID = 0.05
 #: Weights are whole multiples of this, so that sums don't depend on their order.
 UNIT = 1e-6
 #: One in so many examples is kept out of the learning when the accuracy is measured.
@@ -46,7 +49,7 @@ def blogger_words(files: DataFrame) -> DataFrame:
 
 
 def word_weights(examples: DataFrame) -> DataFrame:
-    """``word, industry, weight``: what each word says for the industries it speaks for.
+    """``word, industry, weight, usual``: what each word says for the industries it speaks for, and its share of all words.
 
     ``examples`` are :func:`blogger_words` with an industry.
     """
@@ -56,19 +59,25 @@ def word_weights(examples: DataFrame) -> DataFrame:
     total = examples.agg(F.sum("n").alias("n")).scalar()
     inside = (F.col("n") + AVERAGE_WORDS * F.col("n_word") / total) / (F.col("n_industry") + AVERAGE_WORDS)
     outside = (F.col("n_word") - F.col("n")) / F.greatest(total - F.col("n_industry"), F.lit(1))
-    compared = used.join(by_industry, "industry").join(by_word, "word").select("word", "industry", inside.alias("inside"), outside.alias("outside"))
+    compared = used.join(by_industry, "industry").join(by_word, "word").select("word", "industry", inside.alias("inside"), outside.alias("outside"), (F.col("n_word") / total).alias("usual"))
     weight = F.ln((F.col("inside") + RARE) / (F.col("outside") + RARE)) / UNIT
-    return compared.where("inside >= 2 * outside").select("word", "industry", weight.cast("bigint").alias("weight"))
+    return compared.where("inside >= 2 * outside").select("word", "industry", weight.cast("bigint").alias("weight"), "usual")
 
 
 def guessed_industries(words: DataFrame, examples: DataFrame) -> DataFrame:
     """``file, file_id, industry, confidence`` for every file of ``words``, learnt from ``examples``.
 
     ``confidence`` is the guess's part of all that the words say.  Files whose words
-    speak for no industry get the one with the most examples, with its share of them.
+    say too little (:data:`LEAST_SAID`) get the one with the most examples, with its share of them.
     Ties go to the smaller name.  Without examples there are no rows.
     """
-    said = words.join(word_weights(examples), "word").groupBy("file", "industry").agg(F.sum(F.col("n") * F.col("weight")).alias("score"))
+    weights = stored(word_weights(examples))
+    by_chance = weights.groupBy("industry").agg(F.sum(F.col("weight") * F.col("usual")).cast("bigint").alias("by_chance"))
+    lengths = words.groupBy("file").agg(F.sum("n").alias("n_words"))
+    sums = words.join(weights, "word").groupBy("file", "industry").agg(F.sum(F.col("n") * F.col("weight")).alias("said"))
+    beyond = (F.col("said") - F.col("n_words") * F.col("by_chance")).alias("score")
+    said = sums.join(by_chance, "industry").join(lengths, "file").select("file", "industry", "n_words", beyond)
+    said = said.where(F.col("score") >= F.col("n_words") * int(LEAST_SAID / UNIT))
     best = said.groupBy("file").agg(
         F.min_by("industry", F.struct(-F.col("score"), "industry")).alias("industry"),
         (F.max("score") / F.sum("score")).alias("confidence"),
