@@ -3,9 +3,14 @@
 Each tree splits space at the median along the line between two random sample
 vectors, again and again.  A query goes down all trees from one shared priority
 queue: the subtree whose borders lie nearest comes next, whichever tree it is
-in, until the leaves visited hold a given share of the vectors.  Those leaves'
+in, until the leaves visited hold a certain share of the vectors.  Those leaves'
 vectors are then ranked exactly.
 
+How large that share must be depends on the vectors: a few leaves do where they
+lie in clusters, half of all where they point anywhere.  So it is measured: some
+queries are first compared with every vector, and the share is the smallest that
+gives them the recall asked for.  Leaves grow in number with the table, not in size.
+
 The trees are fitted on a bounded sample and are small whatever the data; every
 vector is indexed.  Leaves and the queries that visit them meet in blocks of
 bounded size.  Nearness is the inner product; an added dimension makes all
@@ -27,10 +32,14 @@ from tessera.session import shared_checkpoint_dir
 from tessera.sources.tables import read_table
 
 TREES = 4
-LEAVES = 64
+FEWEST_LEAVES = 64
 SAMPLE_VECTORS = 8192
-#: Leaves are visited until they hold this share of all vectors, counting each tree's.
-VISITED_SHARE = 1.2
+#: A leaf is drawn from at least so many vectors of the sample.
+LEAF_SAMPLE = 8
+#: Queries compared with every vector, to measure how many leaves the others must visit.
+PROBES = 200
+#: Share of the true neighbours to find.
+RECALL = 0.95
 BLOCK_VECTORS = 4000
 BLOCK_QUERIES = 20_000
 NEIGHBOURS = 20
@@ -87,20 +96,38 @@ def visited_leaves(forest: list[Tree], query: np.ndarray, share: float, enough:
     return found
 
 
+def needed_share(forest: list[Tree], probes: np.ndarray, owners: np.ndarray, leaves: np.ndarray, recall: float) -> float:
+    """The least share to visit so that ``recall`` of some true neighbours are found.
+
+    Neighbour i belongs to the probe ``owners[i]`` and lies in ``leaves[i, t]`` of tree t.
+    """
+    needed = []
+    for owner in np.unique(owners):
+        order = np.array(visited_leaves(forest, probes[owner], np.inf, 0))
+        shares = np.array([forest[t].shares[leaf] for t, leaf in order])
+        before = np.zeros((len(forest), len(forest[0].shares)))
+        before[order[:, 0], order[:, 1]] = np.append(0, np.cumsum(shares)[:-1])
+        needed.append(before[np.arange(len(forest)), leaves[owners == owner]].min(1))
+    # a leaf is visited while those before it hold less than the share
+    return float(np.nextafter(np.quantile(np.concatenate(needed), recall, method="higher"), np.inf)) if needed else 1.0
+
+
 def matrix(vectors: pa.Array) -> np.ndarray:
     """A list column of equal lengths as a matrix."""
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return values.reshape(len(vectors), -1)
 
 
-def usable(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
-    """``id, vector`` of the rows that take part: of the commonest length, finite, without nulls and not zero."""
+def usable(vectors: DataFrame, id_column: str, vector: str, length: int | None = None) -> DataFrame:
+    """``id, vector`` of the rows that take part: of ``length`` or the commonest one, finite, without nulls and not zero."""
     value = F.col("vector")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"))
     rows = rows.where(F.col("id").isNotNull() & F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False)))
-    length = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("vector") == (length["length"] if length else 0))
+    if length is None:
+        commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+        length = commonest["length"] if commonest else 0
+    return rows.where(F.size("vector") == length)
 
 
 def rank_block(vectors: pa.Table, queries: pa.Table, keep: int) -> pa.Table:
@@ -119,13 +146,14 @@ def rank_block(vectors: pa.Table, queries: pa.Table, keep: int) -> pa.Table:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, id_column: str, vector: str, neighbours: int = NEIGHBOURS, share: float = VISITED_SHARE, sample_vectors: int = SAMPLE_VECTORS
+    vectors: DataFrame, queries: DataFrame, id_column: str, vector: str, neighbours: int = NEIGHBOURS, recall: float = RECALL, sample_vectors: int = SAMPLE_VECTORS
 ) -> DataFrame:
     """``query_id, rank, id_column, score``: the nearest of ``vectors`` found for each of ``queries``.
 
     Both tables hold ``id_column`` and ``vector``.  ``score`` is the inner
     product in double precision; ties go to the smaller id, and a query is not
-    its own neighbour.  A larger ``share`` finds more of the true neighbours.
+    its own neighbour.  ``recall`` is the share of true neighbours to find, as
+    measured on :data:`PROBES` of the queries.
 
     Rows without an id take no part, nor do vectors that are null, zero, of an
     unusual length or hold a null or non-finite number.  A query for which
@@ -140,35 +168,70 @@ def nearest_neighbours(
     distinct = firsts.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     longest, n_vectors = distinct.agg(F.max(square), F.count("*")).first()
-    asked = usable(queries, id_column, vector).distinct()
-    n_queries = asked.count()
     longest = longest or 0.0
 
     def lengthened(found: np.ndarray) -> np.ndarray:
         return np.column_stack([found, np.sqrt(np.maximum(longest - (found**2).sum(1), 0))])
 
     sample = [r["vector"] for r in distinct.select("vector").orderBy(F.xxhash64("vector")).limit(sample_vectors).collect()]
+    asked = usable(queries, id_column, vector, len(sample[0]) if sample else 0).distinct()
+    n_queries = asked.count()
     draw = np.random.default_rng(5)
     points = lengthened(np.array(sample, np.float64).reshape(len(sample), -1)) if sample else np.zeros((0, 1))
-    load = shared(spark, [Tree(points, LEAVES, draw) for _ in range(TREES)])
+    leaves = FEWEST_LEAVES
+    while leaves * BLOCK_VECTORS < n_vectors and 2 * leaves * LEAF_SAMPLE <= sample_vectors:
+        leaves *= 2
+    forest = [Tree(points, leaves, draw) for _ in range(TREES)]
+    load = shared(spark, forest)
     # a query may be one of the vectors; of a larger table the sample holds a part
     enough = -(-(neighbours + 1) * len(sample) // n_vectors) if n_vectors > len(sample) else neighbours + 1
-    vector_blocks = 1 + n_vectors // (LEAVES * BLOCK_VECTORS)
+    vector_blocks = 1 + n_vectors // (leaves * BLOCK_VECTORS)
     query_blocks = 1 + n_queries // BLOCK_QUERIES
 
+    chosen = asked.orderBy(F.xxhash64("id"), "id").limit(PROBES).collect()
+    probe_ids, probes = np.array([r["id"] for r in chosen], np.int64), np.array([r["vector"] for r in chosen], np.float64)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The probes' nearest vectors of one task, with their leaves in all trees."""
+        best, held = np.empty((len(probes), 0)), np.empty((len(probes), 0, TREES), np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            vectors, ids = matrix(batch.column(0)), batch.column(1)
+            bounds = ids.offsets.to_numpy()
+            scores = probes @ vectors.T
+            scores[(probe_ids[:, None] == ids.values.to_numpy()[bounds[:-1]]) & (np.diff(bounds) == 1)] = -np.inf  # itself
+            top = np.argsort(-scores, axis=1)[:, :neighbours]
+            rows, place = np.unique(top, return_inverse=True)
+            found = np.stack([tree.leaf_of(lengthened(vectors[rows])) for tree in load()], axis=1)[place.reshape(top.shape)]
+            best, held = np.append(best, np.take_along_axis(scores, top, 1), 1), np.append(held, found, 1)
+            order = np.argsort(-best, axis=1)[:, :neighbours]
+            best, held = np.take_along_axis(best, order, 1), np.take_along_axis(held, order[:, :, None], 1)
+        probe, place = np.nonzero(best > -np.inf)
+        columns = [pa.array(probe), pa.array(best[probe, place]), pa.array(list(held[probe, place]), pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["probe", "score", "leaves"])
+
+    share = 1.0
+    if chosen and n_vectors:
+        nearest = Window.partitionBy("probe").orderBy(F.desc("score"))
+        true = distinct.select("vector", "ids").mapInArrow(compare, "probe bigint, score double, leaves array<bigint>")
+        true = true.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours).select("probe", "leaves").collect()
+        owners, places = np.array([r["probe"] for r in true], np.int64), np.array([r["leaves"] for r in true], np.int64).reshape(-1, TREES)
+        share = needed_share(forest, np.column_stack([probes, np.zeros(len(probes))]), owners, places, recall)
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 points = lengthened(matrix(batch.column(0)))
                 for t, tree in enumerate(load()):
-                    leaves = t * LEAVES + tree.leaf_of(points)
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves)], names=["vector", "ids", "leaf"])
+                    places = t * leaves + tree.leaf_of(points)
+                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places)], names=["vector", "ids", "leaf"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 points = matrix(batch.column(1))
-                found = [[t * LEAVES + leaf for t, leaf in visited_leaves(load(), np.append(p, 0.0), share, enough)] for p in points]
+                found = [[t * leaves + leaf for t, leaf in visited_leaves(load(), np.append(p, 0.0), share, enough)] for p in points]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], names=["query_id", "vector", "leaves"])
 
     kind = distinct.schema["vector"].dataType.simpleString()

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tessera.llm.neighbours import nearest_neighbours
+from tessera.llm.neighbours import Tree, nearest_neighbours, needed_share
 
 
 def test_neighbours(spark):
@@ -33,3 +33,19 @@ def test_small_tables_give_all_neighbours(spark):
         table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "id long, vector array<double>")
         found = nearest_neighbours(table, table, "id", "vector").groupBy("query_id").count().collect()
         assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(n), n - 1)
+
+
+def test_clustered_vectors_need_few_leaves():
+    """The share to visit follows the vectors: what it leaves out is what the recall allows."""
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(100, 24)) * 6
+    needed = {}
+    for name, vectors in (("clustered", centres[np.arange(4000) % 100] + draw.normal(size=(4000, 24))), ("scattered", draw.normal(size=(4000, 24)))):
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        forest = [Tree(vectors, 64, draw) for _ in range(4)]
+        probes = vectors[:50]
+        nearest = np.argsort(-probes @ vectors.T, axis=1)[:, 1:11]
+        owners, leaves = np.repeat(np.arange(50), 10), np.stack([tree.leaf_of(vectors[nearest.ravel()]) for tree in forest], axis=1)
+        needed[name] = needed_share(forest, probes, owners, leaves, 0.95)
+        assert needed_share(forest, probes, owners, leaves, 0.5) <= needed[name] <= needed_share(forest, probes, owners, leaves, 1.0)
+    assert needed["clustered"] < needed["scattered"] / 4
