@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.crf import Tokens, telling_words
-from tessera.llm.sparse import SparseRows
+from tessera.llm.sparse import SparseRows, texts_of
 from tessera.llm.textblocks import WordBlock, lists, word_blocks
 
 SAMPLE_DOCUMENTS = 8000
@@ -41,9 +41,10 @@ def sampled_tokens(
     Patterns only know entities that bear their marks.  So that the field doesn't learn the
     marks alone, documents with entities are also taken as ``vary`` rewrites them:
     it gives a text in which entities stand without their marks, and their spans.
+    Documents that share a key count as one.
     """
-    chosen = documents.select(F.col(key).alias("_key")).where("_key is not null").orderBy(F.xxhash64("_key")).limit(rows)
-    sample = documents.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(chosen), "_key").select("text")
+    chosen = documents.select(F.col(key).alias("_key")).where("_key is not null").distinct().orderBy(F.xxhash64("_key")).limit(rows)
+    sample = texts_of(documents, chosen, key, text).select("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

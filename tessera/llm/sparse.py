@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 5000
+#: A label's keys are sampled in so many parts at first, then in fewer, then together.
+SAMPLE_PARTS = (4096, 64, 1)
 
 
 def sum_rows(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -48,23 +50,30 @@ def counted(rows: np.ndarray, features: np.ndarray, n_rows: int, n_features: int
     return np.searchsorted(row, np.arange(n_rows + 1)), feature, np.diff(np.append(first, len(keys))).astype(np.float32)
 
 
+def texts_of(documents: DataFrame, chosen: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """The few rows of ``chosen`` with the ``text`` of their ``_key``: one row each, however many documents bear the key."""
+    texts = documents.select(F.col(key).alias("_key"), F.col(text).alias("text"))
+    return texts.join(F.broadcast(chosen), "_key").groupBy(*chosen.columns).agg(F.min("text").alias("text"))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, label: str, rows: int, label_rows: int | None = None) -> DataFrame:
     """At most ``rows`` labelled documents, chosen by a hash of their key, as ``text, label``.
 
     With ``label_rows``, every label has at most so many, and the first of each
     label come before the second of any.  Only the keys and labels are sorted; the texts are then looked up.
+    Rows that repeat a key and its label count once.
     """
-    known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("label"))
+    known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("label")).distinct()
     order = [F.xxhash64("_key"), F.col("_key"), F.col("label")]
     if label_rows is not None:
         # first within parts of each label, so that no task sorts all rows of a common one
-        known = known.withColumn("_part", F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(16)))
-        for group in (["label", "_part"], ["label"]):
-            known = known.withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("_place") <= label_rows)
+        known = known.withColumn("_part", F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(SAMPLE_PARTS[0])))
+        for parts in SAMPLE_PARTS:
+            group = Window.partitionBy("label", F.pmod("_part", F.lit(parts)))
+            known = known.withColumn("_place", F.row_number().over(group.orderBy(*order))).where(F.col("_place") <= label_rows)
         order = [F.col("_place"), *order]
     chosen = known.orderBy(*order).limit(rows).select("_key", "label")
-    texts = documents.select(F.col(key).alias("_key"), "text")
-    return texts.join(F.broadcast(chosen), "_key").select("text", "label")
+    return texts_of(documents, chosen, key).select("text", "label")
 
 
 def collect_features(sample: DataFrame, extract: Callable[[pa.Array], Iterator[SparseRows]]) -> tuple[SparseRows, np.ndarray]:
