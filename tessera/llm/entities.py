@@ -41,7 +41,7 @@ def sampled_tokens(
     Patterns only know entities that bear their marks.  So that the field doesn't learn the
     marks alone, documents with entities are also taken as ``vary`` rewrites them:
     it gives a text in which entities stand without their marks, and their spans.
-    Documents that share a key count as one.
+    Keys that many documents share are left out.
     """
     chosen = documents.select(F.col(key).alias("_key")).where("_key is not null").distinct().orderBy(F.xxhash64("_key")).limit(rows)
     sample = texts_of(documents, chosen, key, text).select("text")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 5000
 #: A label's keys are sampled in so many parts at first, then in fewer, then together.
 SAMPLE_PARTS = (4096, 64, 1)
+#: A key that more documents bear is left out of samples.
+MOST_COPIES = 10
 
 
 def sum_rows(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -51,9 +53,11 @@ def counted(rows: np.ndarray, features: np.ndarray, n_rows: int, n_features: int
 
 
 def texts_of(documents: DataFrame, chosen: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """The few rows of ``chosen`` with the ``text`` of their ``_key``: one row each, however many documents bear the key."""
+    """The few rows of ``chosen`` with every ``text`` of their ``_key``, except for keys with over :data:`MOST_COPIES` documents."""
     texts = documents.select(F.col(key).alias("_key"), F.col(text).alias("text"))
-    return texts.join(F.broadcast(chosen), "_key").groupBy(*chosen.columns).agg(F.min("text").alias("text"))
+    copies = texts.select("_key").join(F.broadcast(chosen), "_key", "left_semi").groupBy("_key").count()
+    chosen = chosen.join(copies.where(F.col("count") <= MOST_COPIES).select("_key"), "_key")
+    return texts.join(F.broadcast(chosen), "_key")
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, label: str, rows: int, label_rows: int | None = None) -> DataFrame:
@@ -61,7 +65,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, label: st
 
     With ``label_rows``, every label has at most so many, and the first of each
     label come before the second of any.  Only the keys and labels are sorted; the texts are then looked up.
-    Rows that repeat a key and its label count once.
+    Rows that repeat a key and its label count once, and keys that many documents share are left out.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("label")).distinct()
     order = [F.xxhash64("_key"), F.col("_key"), F.col("label")]
