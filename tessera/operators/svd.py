@@ -38,6 +38,8 @@ TOLERANCE = 1e-11
 #: Vectors kept between passes, in blocks; then the best of them start over.
 MAX_BLOCKS = 12
 PIECE = 1 << 16
+#: Numbers that a task turns into doubles at a time.
+BLOCK = 1 << 21
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -45,14 +47,27 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
+def blocks(batches: Iterator[pa.RecordBatch], place: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few rows of ``batches`` at a time, with the :func:`matrix` of their column ``place``.
+
+    Doubles take eight times the room of small features, and what is made from them more.
+    """
+    for batch in batches:
+        if batch.num_rows:
+            n = max(1, BLOCK // max(1, len(batch.column(place)[0])))
+            for start in range(0, batch.num_rows, n):
+                part = batch.slice(start, n)
+                yield part, matrix(part.column(place))
+
+
 def summed(rows: DataFrame, column: str, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum over all rows of what ``of`` makes from the vectors of each batch.
+    """Sum over all rows of what ``of`` makes from the vectors of each block.
 
-    Each task adds up its own batches; its sum is cut into pieces, which are added up apart.
+    Each task adds up its own blocks; its sum is cut into pieces, which are added up apart.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(of(matrix(batch.column(0))).ravel() for batch in batches if batch.num_rows)
+        total = sum(of(x).ravel() for _, x in blocks(batches, 0))
         if not np.isscalar(total):
             pieces = [total[k : k + PIECE].tobytes() for k in range(0, len(total), PIECE)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces)], names=["piece", "held"])
@@ -98,11 +113,10 @@ def _row_vectors(df: DataFrame, col: str, of: Callable[[np.ndarray], np.ndarray]
     place = df.columns.index(col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = of(matrix(batch.column(place)))
-                ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, found.ravel())], names=schema.names)
+        for part, x in blocks(batches, place):
+            found = of(x)
+            ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(ends, found.ravel())], names=schema.names)
 
     return df.mapInArrow(run, schema)
 

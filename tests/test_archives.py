@@ -15,7 +15,7 @@ from tessera.operators import tiles as tile_ops
 from tessera.plans import blog_jobs, image_jobs
 from tessera.plans.reports import write_tables
 from tessera.sources.blogs import read_blog_folder
-from tessera.sources.scenes import read_scene_archives, tiff_zip_decoder
+from tessera.sources.scenes import decoded_archives, read_scene_archives, tiff_zip_decoder
 
 
 def tiff_bytes(raster: bytes, height: int, width: int, order: str = "<", deflate: bool = False, strips: int = 2) -> bytes:
@@ -86,6 +86,25 @@ def test_decoder_layouts():
     assert decode(zipped({"a.tif": three})) == (7, 5, b"")
 
 
+def memory_telling_decoder():
+    """A made-up decoder of small archives with large rasters; the height tells the MB that its process holds."""
+
+    def decode(content: bytes) -> tuple[int, int, bytes]:
+        with open("/proc/self/statm") as sizes:
+            pages = int(sizes.read().split()[1])
+        return pages * os.sysconf("SC_PAGE_SIZE") >> 20, 1, b"\x01" * (16 << 20)
+
+    return decode
+
+
+def test_archives_leave_before_the_next_is_decoded(spark):
+    """A task holds the raster of one archive, not those of a batch."""
+    columns = "id archive_id", "concat('/in/', id, '.zip') path", "timestamp_ntz'2020-01-01' modified", "9L length", "binary('made up') content"
+    decoded = decoded_archives(spark.range(0, 40, 1, 1).selectExpr(*columns), memory_telling_decoder())
+    held = [r["height"] for r in decoded.select("height").collect()]
+    assert len(held) == 40 and max(held) - held[0] < 200
+
+
 def test_scene_archives_round_trip(spark, data_dir, tmp_path):
     """Archives written from the stored rasters decode to the same rows and block sums."""
     folder = os.path.join(data_dir, "sf0.001")

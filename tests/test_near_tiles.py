@@ -94,3 +94,10 @@ def test_ids_are_left_out_range_by_range(spark):
         found = without_ids(many, gone, "id", limit)
         assert sorted(r.id for r in found.collect()) == [k for k in range(1000) if k % 3]
         assert "Exchange hashpartitioning" not in found._jdf.queryExecution().toString()
+
+
+def test_vectors_become_doubles_a_few_at_a_time(spark):
+    """3,000 vectors of a task take 15 MB as bytes, but 118 MB as doubles."""
+    tiles = spark.range(0, 3000, 1, 1).selectExpr("array_repeat(tinyint(1), 4900) features")
+    n, n_large = svd.summed(tiles, "features", lambda x: np.array([len(x), x.nbytes > 32e6], float))
+    assert (n, n_large) == (3000, 0)
