@@ -1,12 +1,14 @@
 """Changes between successive deliveries of a scene against NumPy on made-up rasters."""
 
+import os
 from datetime import datetime
 
 import numpy as np
 
 from plain_rows import rows
+from test_archives import tiff_bytes, zipped
 from tessera.plans import image_jobs
-from tessera.sources.scenes import SCENE_SCHEMA
+from tessera.sources.scenes import SCENE_SCHEMA, decoded_archives, tiff_zip_decoder
 
 
 def deliveries():
@@ -73,3 +75,20 @@ def test_changes_between_deliveries(spark):
 def test_no_deliveries(spark):
     none = scene_rows(spark, [], 0)
     assert rows(image_jobs.change_reports_of(none, none)["scene_changes"]) == []
+
+
+def test_changes_of_well_compressed_archives(spark, tmp_path):
+    """40 made-up deliveries of a few kB, each with a flat raster of 16 MB: a task doesn't hold them together."""
+    decode, noted = tiff_zip_decoder(), str(tmp_path / "held")
+
+    def noting(content):
+        with open("/proc/self/statm") as sizes, open(noted, "a") as held:
+            held.write(f"{int(sizes.read().split()[1]) * os.sysconf('SC_PAGE_SIZE') >> 20}\n")
+        return decode(content)
+
+    files = [(k, f"/in/{k}/flat.zip", datetime(2020, 1, 1), 9, zipped({"a.tif": tiff_bytes(bytes([k]) * 16_000_000, 2000, 2000, deflate=True)})) for k in range(40)]
+    table = spark.createDataFrame(files, "archive_id long, path string, modified timestamp_ntz, length long, content binary").coalesce(1)
+    found = rows(image_jobs.change_reports_of(scene_rows(spark, [], 0), decoded_archives(table, noting))["scene_changes"])
+    assert sorted(r[:4] for r in found) == [("flat.zip", k, r, c) for k in range(2, 41) for r in range(4) for c in range(4)]
+    held = [int(mb) for mb in open(noted)]
+    assert len(held) == 40 and max(held) - held[0] < 200
