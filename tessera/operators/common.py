@@ -9,16 +9,32 @@ from pyspark.sql import functions as F
 
 from tessera.session import shared_checkpoint_dir
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def stored(df: DataFrame) -> DataFrame:
+
+def stored(df: DataFrame, batch_bytes: int | None = None) -> DataFrame:
     """``df`` written to the checkpoint folder, for the branches of a job that read it more than once.
 
     Nothing is cached on executors.  The files belong to the table returned: Spark
     removes them once it is no longer referenced if
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+
+    ``batch_bytes`` is for heavy rows such as rasters: Python steps get them in Arrow batches
+    that end at this size.  The session's own setting is back when the table is stored.
     """
     shared_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    if batch_bytes is None:
+        return df.checkpoint()
+    conf = df.sparkSession.conf
+    before = conf.get(BATCH_BYTES, None)
+    conf.set(BATCH_BYTES, str(batch_bytes))
+    try:
+        return df.checkpoint()
+    finally:
+        if before is None:
+            conf.unset(BATCH_BYTES)
+        else:
+            conf.set(BATCH_BYTES, before)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:

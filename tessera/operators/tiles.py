@@ -15,11 +15,12 @@ vectorised steps.  So a tile leaves the scan as one small row.  Pixel rows
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -204,38 +205,49 @@ def tile_measures(raster: pa.Buffer, height: int, width: int, wanted: tuple[str,
             yield found
 
 
-def raster_pass(scenes: DataFrame, wanted: tuple[str, ...], factor: int = FACTOR, chunk: int = CHUNK, tile: int = TILE) -> DataFrame:
+def raster_pass(
+    scenes: DataFrame, wanted: tuple[str, ...], factor: int = FACTOR, chunk: int = CHUNK, tile: int = TILE,
+    opener: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None,
+) -> DataFrame:
     """One read of the raster column for the scenes' status and the ``wanted`` :data:`MEASURES` of their tiles.
 
     Each scene gives one row with its own columns, the length of its raster as
     ``n_bytes`` (null without one) and null tile columns; each tile of a raster
     that fits its size gives one with ``scene_id, tile_no, tile`` and the measures.
     Tiles of superseded deliveries are among them.
+
+    With an ``opener`` the scenes are files that it turns into rows with rasters
+    (:func:`tessera.sources.scenes.archive_opener`); their rasters never leave the Python
+    process that opens them.
     """
-    n_bytes = F.octet_length("raster")
-    fits = F.col("raster").isNotNull() & _size_ok(F.col("height"), F.col("width"), n_bytes, tile)
-    prepared = scenes.select(*SCENE_COLUMNS, n_bytes.cast("bigint").alias("n_bytes"), F.when(fits, F.col("raster")).alias("raster"))
-    tile_fields = [T.StructField("tile_no", T.IntegerType()), T.StructField("tile", T.StringType())]
+    prepared = scenes if opener else scenes.select(*SCENE_COLUMNS, "raster")
+    sizes = {side: T.StructField(side, T.IntegerType()) for side in ("height", "width")}
+    given = {field.name: field for field in prepared.schema.fields}
+    tile_fields = [T.StructField("n_bytes", T.LongType()), T.StructField("tile_no", T.IntegerType()), T.StructField("tile", T.StringType())]
     measures = [T.StructField(name, MEASURES[name][0]) for name in wanted]
-    schema = T.StructType([*prepared.schema.fields[:-1], *tile_fields, *measures])
+    schema = T.StructType([*((sizes | given)[name] for name in SCENE_COLUMNS), *tile_fields, *measures])
+
+    def fits(height: int | None, width: int | None, n_bytes: int) -> bool:
+        sides = (height or 0, width or 0)
+        return min(sides) > 0 and not any(side % tile for side in sides) and n_bytes == sides[0] * sides[1] * 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
+        for batch in opener(batches) if opener else batches:
+            n, rasters = batch.num_rows, batch.column("raster")
+            batch = batch.select(SCENE_COLUMNS)
+            n_bytes = pc.binary_length(rasters).cast(pa.int64())
             blank = [pa.nulls(n, t) for t in (pa.int32(), pa.string(), *(MEASURES[name][1] for name in wanted))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *blank], names=schema.names)
-            for k, raster in enumerate(batch.column(n_meta)):
-                if raster.is_valid:
-                    row = batch.slice(k, 1)
-                    name = row.column(2)[0].as_py()
-                    found = list(tile_measures(raster.as_buffer(), row.column(4)[0].as_py(), row.column(5)[0].as_py(), wanted, factor, chunk, tile))
-                    none = [pa.nulls(len(found), column.type) for column in batch.columns[1:-1]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, n_bytes, *blank], names=schema.names)
+            for k, raster in enumerate(rasters):
+                scene_id, name, height, width = (batch.column(c)[k].as_py() for c in ("scene_id", "file_name", "height", "width"))
+                if raster.is_valid and fits(height, width, n_bytes[k].as_py()):
+                    found = list(tile_measures(raster.as_buffer(), height, width, wanted, factor, chunk, tile))
+                    none = [pa.nulls(len(found), column.type) for column in (*batch.columns[1:], n_bytes)]
                     numbers = [pa.array(range(len(found)), pa.int32()), pa.array([f"{name}-{i}" for i in range(len(found))])]
                     taken = [pa.array([f[m] for f in found], MEASURES[m][1]) for m in wanted]
-                    ids = pa.array([row.column(0)[0].as_py()] * len(found), pa.int64())
+                    ids = pa.array([scene_id] * len(found), pa.int64())
                     yield pa.RecordBatch.from_arrays([ids, *none, *numbers, *taken], names=schema.names)
 
-    n_meta = len(prepared.columns) - 1
     return prepared.mapInArrow(run, schema)
 
 

@@ -9,6 +9,7 @@ scenes that hold them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from tessera.operators import lsh, near_tiles, scene_changes as changes, svd
 from tessera.operators import tiles as t
 from tessera.operators.common import checked_broadcast, stored, without_ids
-from tessera.sources.scenes import decoded_archives, query_tiles, scene_archives, scenes, tiff_zip_decoder
+from tessera.sources.scenes import archive_files, archive_opener, decoded_archives, query_tiles, scene_archives, scenes, tiff_zip_decoder
 
 # File name lists up to this size are pushed into the scene scan as a filter, so
 # Parquet row groups of other scenes are skipped (lookups of a few query tiles).
 PUSHED_SCENES = 10_000
 # Ids of superseded scenes broadcast at a time.
 BROADCAST_SCENES = 2_000_000
+# Bytes of rasters or archives that a raster pass is handed at a time: a few scenes, or one large one.
+RASTER_BATCH = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -67,14 +70,17 @@ def tile_split(spark: SparkSession, folder: str) -> DataFrame:
     return t.tile_grid(scene_ingest(spark, folder))
 
 
-def measured_tiles(rows: DataFrame, wanted: tuple[str, ...], res: Resolution = DEFAULT) -> tuple[DataFrame, DataFrame]:
+def measured_tiles(
+    rows: DataFrame, wanted: tuple[str, ...], res: Resolution = DEFAULT, opener: Callable | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The accepted tiles of any scene rows with the ``wanted`` measures, and the status of every row.
 
     Tiles have ``tile, scene_id, tile_no`` and one column for each measure
     (:data:`tessera.operators.tiles.MEASURES`).  Both come from one stored pass over
-    the rasters, so they can be read again at little cost.
+    the rasters, so they can be read again at little cost.  ``opener`` is for rows of
+    files that are opened in that pass (:func:`tessera.operators.tiles.raster_pass`).
     """
-    scanned = stored(t.raster_pass(rows, wanted, res.factor, res.chunk))
+    scanned = stored(t.raster_pass(rows, wanted, res.factor, res.chunk, opener=opener), RASTER_BATCH)
     status = t.scene_status(scanned.where("tile_no is null"))
     tiles = scanned.where("tile_no is not null").select("tile", "scene_id", "tile_no", *wanted)
     return _without_superseded(tiles, status), status
@@ -115,15 +121,17 @@ def duplicate_tile_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_tiles.near_duplicate_groups(tile_measure(spark, folder, "features"))
 
 
-def change_reports_of(scene_rows: DataFrame, archives: DataFrame) -> dict[str, DataFrame]:
+def change_reports_of(scene_rows: DataFrame, archives: DataFrame, opener: Callable | None = None) -> dict[str, DataFrame]:
     """``scene_changes`` between successive deliveries of a file name, and ``delivery_rejects``.
 
     Both arguments are scene rows; ``archives`` are decoded ones, from a table
-    (:func:`archive_rows`) or a folder (:func:`tessera.sources.scenes.read_scene_archives`).
+    (:func:`archive_rows`) or a folder (:func:`tessera.sources.scenes.read_scene_archives`),
+    or with an ``opener`` files that are opened where their rasters are measured.
     Rasters are read once; deliveries without one or with a bad size are the rejects.
     """
-    passes = [t.raster_pass(rows, ("blocks",)).withColumn("source", F.lit(name)) for name, rows in (("1 scenes", scene_rows), ("2 archives", archives))]
-    scanned = stored(passes[0].unionByName(passes[1]))
+    stored_scenes = t.raster_pass(scene_rows, ("blocks",)).withColumn("source", F.lit("1 scenes"))
+    delivered = t.raster_pass(archives, ("blocks",), opener=opener).withColumn("source", F.lit("2 archives"))
+    scanned = stored(stored_scenes.unionByName(delivered), RASTER_BATCH)
     status = t.scene_status(scanned.where("tile_no is null"), carry=("source",))
     tiles = scanned.where("tile_no is not null").select("source", "scene_id", "tile_no", "blocks")
     rejects = status.where("reason in ('no_raster', 'bad_size')").select(F.substring("source", 3, 8).alias("source"), "scene_id", "path", "reason")
@@ -132,7 +140,7 @@ def change_reports_of(scene_rows: DataFrame, archives: DataFrame) -> dict[str, D
 
 def change_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Both results of :func:`change_reports_of` over the stored scenes and archive files."""
-    return change_reports_of(scenes(spark, folder), archive_rows(spark, folder))
+    return change_reports_of(scenes(spark, folder), *_unopened_archives(spark, folder))
 
 
 def scene_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,6 +307,11 @@ def archive_rows(spark: SparkSession, folder: str) -> DataFrame:
     return decoded_archives(scene_archives(spark, folder), tiff_zip_decoder(any_case=False))
 
 
+def _unopened_archives(spark: SparkSession, folder: str) -> tuple[DataFrame, Callable]:
+    """The stored archive files and the opener that gives :func:`archive_rows` of them."""
+    return archive_files(scene_archives(spark, folder)), archive_opener(tiff_zip_decoder(any_case=False))
+
+
 def archive_status(rows: DataFrame, tile: int = t.TILE) -> DataFrame:
     """Every decoded archive with its size, tiles, a digest of its pixels and whether the jobs accept it."""
     status = t.scene_status(rows.withColumn("raster_md5", F.md5("raster")), carry=("raster_md5",))
@@ -323,7 +336,8 @@ def scene_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_tile_distances(spark: SparkSession, folder: str) -> DataFrame:
     """The image job from archive files to ranked distances between query tiles and their candidates."""
-    tiles, _ = measured_tiles(archive_rows(spark, folder), ("features", "signature"))
+    files, opener = _unopened_archives(spark, folder)
+    tiles, _ = measured_tiles(files, ("features", "signature"), opener=opener)
     return ranked_distances_of(tiles, query_tiles(spark, folder))
 
 

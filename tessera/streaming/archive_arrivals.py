@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import tiles as t
 from tessera.operators.closest_tiles import closest_tiles, comparable
 from tessera.operators.common import stored
-from tessera.plans.image_jobs import tile_measure
+from tessera.plans.image_jobs import RASTER_BATCH, tile_measure
 from tessera.session import shared_checkpoint_dir, table_path
-from tessera.sources.scenes import Decoder, decoded_archives, scene_archives, tiff_zip_decoder
+from tessera.sources.scenes import Decoder, archive_files, archive_opener, scene_archives, tiff_zip_decoder
 from tessera.streaming.arrivals import checkpoint_folder
 
 MATCHES = "archive_id long, tile_no int, tile string, n_candidates long, match string, n_diff int"
@@ -51,7 +51,7 @@ def arriving_archive_rows(spark: SparkSession, folder: str) -> DataFrame:
 def match_archives(archives: DataFrame, collection: DataFrame, decoder: Decoder, matches: str, rejects: str) -> None:
     """Write the tile matches and the rejects of a batch of archives to two folders, in place of what they hold."""
     spark = archives.sparkSession
-    scanned = stored(t.raster_pass(decoded_archives(archives, decoder), ("features", "signature")))
+    scanned = stored(t.raster_pass(archive_files(archives), ("features", "signature"), opener=archive_opener(decoder)), RASTER_BATCH)
     status = t.scene_status(scanned.where("tile_no is null"))
     refused = status.where("reason in ('no_raster', 'bad_size')").select(F.col("scene_id").alias("archive_id"), "path", "reason")
     refused.write.mode("overwrite").parquet(rejects)

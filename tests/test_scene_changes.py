@@ -8,7 +8,7 @@ import numpy as np
 from plain_rows import rows
 from test_archives import tiff_bytes, zipped
 from tessera.plans import image_jobs
-from tessera.sources.scenes import SCENE_SCHEMA, decoded_archives, tiff_zip_decoder
+from tessera.sources.scenes import SCENE_SCHEMA, archive_files, archive_opener, decoded_archives, tiff_zip_decoder
 
 
 def deliveries():
@@ -92,3 +92,30 @@ def test_changes_of_well_compressed_archives(spark, tmp_path):
     assert sorted(r[:4] for r in found) == [("flat.zip", k, r, c) for k in range(2, 41) for r in range(4) for c in range(4)]
     held = [int(mb) for mb in open(noted)]
     assert len(held) == 40 and max(held) - held[0] < 200
+
+
+def test_changes_of_archives_opened_a_few_at_a_time(spark, tmp_path):
+    """40 made-up archives of 1 MB in one task: it gets a few at a time, and measures them in the process that opens them."""
+    rng, noted, setting = np.random.default_rng(3), str(tmp_path / "given"), "spark.sql.execution.arrow.maxBytesPerBatch"
+    images = [rng.integers(0, 256, (500, 500, 4), dtype=np.uint8) for _ in range(40)]
+    given = [(1, k, f"{k % 8}.zip", 1 + k // 8, image) for k, image in enumerate(images)] + [(1, 40, "0.zip", 9, None)]
+    files = [
+        (k, f"/in/{k}/{name}", datetime(2020, 1, day), 9, b"no archive" if image is None else zipped({"a.tif": tiff_bytes(image.tobytes(), 500, 500)}))
+        for _, k, name, day, image in given
+    ]
+    table = spark.createDataFrame(files, "archive_id long, path string, modified timestamp_ntz, length long, content binary").coalesce(1)
+    opened = archive_opener(tiff_zip_decoder())
+
+    def noting(batches):
+        for batch in batches:
+            with open(noted, "a") as sizes:
+                sizes.write(f"{batch.nbytes}\n")
+            yield from opened([batch])
+
+    before = spark.conf.get(setting)
+    reports = image_jobs.change_reports_of(scene_rows(spark, [], 0), archive_files(table), noting)
+    assert sorted(rows(reports["scene_changes"])) == plain_changes(given)
+    assert [(r[0], r[1], r[3]) for r in rows(reports["delivery_rejects"])] == [("archives", 40, "no_raster")]
+    sizes = [int(size) for size in open(noted)]
+    assert sum(sizes) > 40_000_000 and max(sizes) < 8_000_000
+    assert spark.conf.get(setting) == before
